@@ -68,6 +68,9 @@ def sessionize(
     tiebreak: list[str] | None = None,
     chunk_unit: str = "hour",
     timeline: bool = False,
+    positions: bool = False,
+    previous: bool = False,
+    running_counts: dict[str, Column] | None = None,
     keep_internal: bool = False,
 ) -> DataFrame:
     """Label every event row with its gap, session, ride count and booking flag.
@@ -76,8 +79,14 @@ def sessionize(
     ``minute_diff_between_events``, ``running_ride_count``, ``sess_count`` and
     ``succesful_booking``; with ``timeline=True`` also ``preceeding_event`` and
     ``event_interval``.  ``chunk_unit`` is the ``date_trunc`` unit that splits
-    an entity's history into independently processed pieces.
+    an entity's history into independently processed pieces.  ``positions``
+    adds ``pos_in_session`` (zero-based row index within the session) and
+    ``previous`` adds ``prev_event_name`` (name of the previous row of the same
+    session, NULL on a session's first row) with ``has_previous``.
+    ``running_counts`` maps output names to boolean columns; each output counts
+    the entity's rows so far (this one included) where the column is true.
     """
+    running_counts = running_counts or {}
     order = entity_order(events, ts, tiebreak)
     input_cols = list(events.columns)
     name = F.col("event_name")
@@ -91,7 +100,7 @@ def sessionize(
     before = w.rowsBetween(Window.unboundedPreceding, -1)
 
     cols = {
-        "_first_in_chunk": F.row_number().over(w) == 1,
+        "_rn": F.row_number().over(w),
         "_prev_ts": F.lag(ts).over(w),
         "_ride": F.coalesce(name.contains(RIDE_DONE_SUBSTRING).cast("int"), F.lit(0)),
         "_book": _booking_flag(name),
@@ -100,16 +109,23 @@ def sessionize(
         anchor = F.struct(name.alias("event_name"), F.col(ts).alias("ts"))
         cols["_local_a"] = F.last(F.when(name.isin(*START_ANCHORS), anchor), ignorenulls=True).over(before)
         cols["_local_b"] = F.last(F.when(name.isin(*DONE_ANCHORS), anchor), ignorenulls=True).over(before)
+    if previous:
+        cols["_prev_name_local"] = F.lag("event_name").over(w)
+    for i, flag in enumerate(running_counts.values()):
+        cols[f"_cnt{i}"] = F.coalesce(flag.cast("int"), F.lit(0))
     x = x.withColumns(cols)
+    x = x.withColumn("_first_in_chunk", F.col("_rn") == 1)
     x = x.withColumn("_gap", F.when(~F.col("_first_in_chunk"), gap_minute(F.col(ts), F.col("_prev_ts"))))
     x = x.withColumn("_brk", F.when(F.col("_gap") >= gap_minutes, 1).otherwise(0))
     x = x.withColumns(
         {
             "_piece": F.sum("_brk").over(run),
             "_rides": F.sum("_ride").over(run),
+            **{f"_cnt{i}_run": F.sum(f"_cnt{i}").over(run) for i in range(len(running_counts))},
         }
     )
-    x = x.withColumn("_piece_book", F.max("_book").over(Window.partitionBy(*part, "_piece")))
+    piece_w = Window.partitionBy(*part, "_piece")
+    x = x.withColumns({"_piece_book": F.max("_book").over(piece_w), "_piece_rn0": F.min("_rn").over(piece_w)})
 
     # One summary row per chunk; the grouping keys contain the row partitioning,
     # so this aggregate runs without another exchange.
@@ -121,7 +137,12 @@ def sessionize(
         F.max("_piece").alias("c_breaks"),
         F.max(F.when(F.col("_piece") == 0, F.col("_book"))).alias("c_first_book"),
         F.max_by("_piece_book", "_piece").alias("c_last_book"),
+        F.count(F.lit(1)).alias("c_rows"),
+        *[F.sum(f"_cnt{i}").alias(f"c_cnt{i}") for i in range(len(running_counts))],
+        F.max(F.when(F.col("_brk") == 1, F.col("_rn"))).alias("c_last_break_rn"),
     ]
+    if previous:
+        aggs.append(F.max_by(name, order_struct).alias("c_last_name"))
     if timeline:
         anchor = F.struct(name.alias("event_name"), F.col(ts).alias("ts"))
         aggs += [
@@ -145,7 +166,11 @@ def sessionize(
         "c_sess_offset": F.sum(F.col("_c_brk0") + F.col("c_breaks")).over(crun) - F.col("c_breaks"),
         "c_ride_offset": F.sum("c_rides").over(crun) - F.col("c_rides"),
         "c_entity_first_chunk": F.col("_c_prev_last").isNull(),
+        "c_row_offset": F.sum("c_rows").over(crun) - F.col("c_rows"),
+        **{f"c_cnt{i}_offset": F.sum(f"c_cnt{i}").over(crun) - F.col(f"c_cnt{i}") for i in range(len(running_counts))},
     }
+    if previous:
+        ccols["c_prev_last_name"] = F.lag("c_last_name").over(wc)
     if timeline:
         ccols["c_prev_a"] = F.last("c_last_a", ignorenulls=True).over(cbefore)
         ccols["c_prev_b"] = F.last("c_last_b", ignorenulls=True).over(cbefore)
@@ -159,17 +184,30 @@ def sessionize(
         *part,
         F.explode(
             F.array(
-                F.struct(F.col("c_sess_offset").alias("gid"), F.col("c_first_book").alias("flag")),
-                F.struct((F.col("c_sess_offset") + F.col("c_breaks")).alias("gid"), F.col("c_last_book").alias("flag")),
+                F.struct(
+                    F.col("c_sess_offset").alias("gid"),
+                    F.col("c_first_book").alias("flag"),
+                    F.col("c_row_offset").alias("start"),
+                ),
+                F.struct(
+                    (F.col("c_sess_offset") + F.col("c_breaks")).alias("gid"),
+                    F.col("c_last_book").alias("flag"),
+                    (F.col("c_row_offset") + F.coalesce(F.col("c_last_break_rn"), F.lit(1)) - 1).alias("start"),
+                ),
             )
         ).alias("p"),
     )
-    pieces = pieces.withColumn("booked", F.max("p.flag").over(Window.partitionBy(*_EK, F.col("p.gid"))))
+    gid_w = Window.partitionBy(*_EK, F.col("p.gid"))
+    pieces = pieces.withColumns({"booked": F.max("p.flag").over(gid_w), "sess_start": F.min("p.start").over(gid_w)})
     piece_flags = pieces.groupBy(*part).agg(
         F.min_by("booked", "p.gid").alias("c_first_booked"),
         F.max_by("booked", "p.gid").alias("c_last_booked"),
+        F.min_by("sess_start", "p.gid").alias("c_first_sess_start"),
     )
-    chunk_cols = ["c_gap0", "c_sess_offset", "c_ride_offset", "c_breaks", "c_entity_first_chunk"]
+    chunk_cols = ["c_gap0", "c_sess_offset", "c_ride_offset", "c_breaks", "c_entity_first_chunk", "c_row_offset"]
+    chunk_cols += [f"c_cnt{i}_offset" for i in range(len(running_counts))]
+    if previous:
+        chunk_cols.append("c_prev_last_name")
     if timeline:
         chunk_cols += ["c_prev_a", "c_prev_b", "c_entity_first"]
     chunk_info = chunks.select(*part, *chunk_cols).join(piece_flags, part, "inner")
@@ -197,6 +235,22 @@ def sessionize(
             .when(name == RIDE_DONE_OK, anchor_b)
         )
         out["_anchor"] = anchor
+    for i, out_name in enumerate(running_counts):
+        out[out_name] = (F.col(f"c_cnt{i}_offset") + F.col(f"_cnt{i}_run")).cast("bigint")
+    if positions:
+        entity_pos = F.col("c_row_offset") + F.col("_rn") - 1
+        out["pos_in_session"] = F.when(
+            F.col("_piece") == 0, entity_pos - F.col("c_first_sess_start")
+        ).otherwise(F.col("_rn") - F.col("_piece_rn0")).cast("bigint")
+    if previous:
+        starts_session = (F.col("c_entity_first_chunk") & F.col("_first_in_chunk")) | (
+            F.coalesce(F.col("_gap"), F.col("c_gap0")) >= gap_minutes
+        )
+        out["has_previous"] = ~starts_session
+        out["prev_event_name"] = F.when(
+            ~starts_session,
+            F.when(F.col("_first_in_chunk"), F.col("c_prev_last_name")).otherwise(F.col("_prev_name_local")),
+        )
     y = y.withColumns(out)
     result_cols = input_cols + [USER_KEY, DEVICE_KEY] + list(out)
     if timeline:

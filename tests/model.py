@@ -65,7 +65,13 @@ def sessions(rows, gap=15, extra=()):
             n = d["event_name"]
             hit = n is not None and any(b in n for b in BOOK)
             booked[d["sess_count"]] = booked.get(d["sess_count"], False) or hit
-        for d in labelled:
+        pos = 0
+        for i, d in enumerate(labelled):
             d["succesful_booking"] = "Y" if booked[d["sess_count"]] else "N"
+            same = i > 0 and labelled[i - 1]["sess_count"] == d["sess_count"]
+            pos = pos + 1 if same else 0
+            d["pos_in_session"] = pos
+            d["has_previous"] = same
+            d["prev_event_name"] = labelled[i - 1]["event_name"] if same else None
         out.extend(labelled)
     return out

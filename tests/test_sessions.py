@@ -8,7 +8,7 @@ from tests.fixtures import GOLDEN, event, frame, golden_rows
 from tests.model import sessions as model_sessions
 
 OUT = ["minute_diff_between_events", "running_ride_count", "sess_count", "succesful_booking",
-       "preceeding_event", "event_interval"]
+       "preceeding_event", "event_interval", "pos_in_session", "has_previous", "prev_event_name"]
 
 
 def _rows(df):
@@ -63,7 +63,8 @@ def random_rows(seed, n=300):
 def test_matches_model(spark, seed, chunk_unit):
     rows = random_rows(seed)
     want = model_sessions(rows)
-    got = _rows(sessionize(frame(spark, rows).repartition(5), timeline=True, chunk_unit=chunk_unit))
+    got = _rows(sessionize(frame(spark, rows).repartition(5), timeline=True, positions=True, previous=True,
+                           chunk_unit=chunk_unit))
 
     def key(r):
         return tuple(str(r[c]) for c in ["anonymous_id", "business_zoned", "context_device_id", "event_name",
