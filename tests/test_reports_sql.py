@@ -1,14 +1,17 @@
-"""Every report job equals its SQL statement, on the sample tables and the odd-rows tables."""
+"""Every job that SQL can state equals its SQL, on the sample tables and the odd-rows tables."""
 
 import os
 
 import pytest
 
-from ridelens.plans import activity_jobs, session_jobs
+from ridelens.plans import activity_jobs, load_jobs, maintenance_jobs, session_jobs
+from ridelens.plans.maintenance_sql import MAINTENANCE_SQL
 from ridelens.plans.report_sql import REPORT_SQL
 from tests.compare import diff, duck, duck_rows, same_rows, spark_rows
 
-JOBS = {name: getattr(session_jobs, name, None) or getattr(activity_jobs, name) for name in REPORT_SQL}
+ALL_SQL = {**REPORT_SQL, **MAINTENANCE_SQL}
+MODULES = (session_jobs, activity_jobs, load_jobs, maintenance_jobs)
+JOBS = {name: next(getattr(m, name) for m in MODULES if hasattr(m, name)) for name in ALL_SQL}
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -16,8 +19,8 @@ def folder(request, data_root):
     return os.path.join(data_root, request.param)
 
 
-@pytest.mark.parametrize("name", sorted(REPORT_SQL))
-def test_report_matches_sql(spark, folder, name):
+@pytest.mark.parametrize("name", sorted(ALL_SQL))
+def test_job_matches_sql(spark, folder, name):
     got = spark_rows(JOBS[name](spark, folder))
-    want = duck_rows(duck(folder), REPORT_SQL[name])
+    want = duck_rows(duck(folder), ALL_SQL[name])
     assert same_rows(got, want), diff(got, want)
