@@ -57,6 +57,15 @@ UPDATE_ROWS_SQL = _WINNERS.format(ops="'update'")
 DELETE_ROWS_SQL = _WINNERS.format(ops="'delete'")
 APPLY_EVENT_FIXES_SQL = _WINNERS.format(ops="'update', 'delete'")
 
+STREAM_DEDUPE_SQL = f"SELECT DISTINCT {_COLS}, {ROW_HASH_EXPR} AS col_hash FROM mobile_events"
+
+STREAM_BOOKING_COUNTS_SQL = """
+SELECT business_zoned, date_trunc('hour', created_at) AS window_start, count(*) AS events,
+  CAST(sum(CASE WHEN contains(event_name, 'Ride Started') OR contains(event_name, 'Ride Done')
+    OR contains(event_name, 'Rating Screen') THEN 1 ELSE 0 END) AS BIGINT) AS booking_events
+FROM mobile_events GROUP BY ALL
+"""
+
 # Query name -> SQL.
 MAINTENANCE_SQL = {
     "row_hash": ROW_HASH_SQL,
@@ -66,4 +75,6 @@ MAINTENANCE_SQL = {
     "update_rows": UPDATE_ROWS_SQL,
     "delete_rows": DELETE_ROWS_SQL,
     "apply_event_fixes": APPLY_EVENT_FIXES_SQL,
+    "stream_dedupe": STREAM_DEDUPE_SQL,
+    "stream_booking_counts": STREAM_BOOKING_COUNTS_SQL,
 }

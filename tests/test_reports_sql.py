@@ -4,13 +4,13 @@ import os
 
 import pytest
 
-from ridelens.plans import activity_jobs, load_jobs, maintenance_jobs, session_jobs
+from ridelens.plans import activity_jobs, load_jobs, maintenance_jobs, session_jobs, stream_jobs
 from ridelens.plans.maintenance_sql import MAINTENANCE_SQL
 from ridelens.plans.report_sql import REPORT_SQL
 from tests.compare import diff, duck, duck_rows, same_rows, spark_rows
 
 ALL_SQL = {**REPORT_SQL, **MAINTENANCE_SQL}
-MODULES = (session_jobs, activity_jobs, load_jobs, maintenance_jobs)
+MODULES = (session_jobs, activity_jobs, load_jobs, maintenance_jobs, stream_jobs)
 JOBS = {name: next(getattr(m, name) for m in MODULES if hasattr(m, name)) for name in ALL_SQL}
 
 
