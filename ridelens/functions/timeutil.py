@@ -31,3 +31,13 @@ def gap_minute(later: Column, earlier: Column) -> Column:
     """
     secs = seconds_between(later, earlier)
     return F.floor((secs + F.lit(0.5).cast("decimal(2,1)")) / F.lit(60)).cast("int")
+
+
+def time_chunk(ts: Column, seconds: int) -> Column:
+    """Index of the ``seconds``-long slice of time holding ``ts``, never NULL.
+
+    Computed on the NTZ value itself, so it does not depend on the session
+    time zone; NULL times fall into one slice of their own.
+    """
+    since_epoch = seconds_between(ts, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.coalesce(F.floor(since_epoch / F.lit(seconds)).cast("bigint"), F.lit(-(2**62)).cast("bigint"))

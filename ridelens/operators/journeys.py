@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ridelens.functions.keys import DEVICE_KEY, ENC_DEVICE, ENC_USER, USER_KEY, encode_key, encoded_keys, entity_keys, entity_order
 from ridelens.functions.text import matches_any
-from ridelens.functions.timeutil import seconds_double
+from ridelens.functions.timeutil import seconds_double, time_chunk
 from ridelens.operators.sessions import sessionize
 from ridelens.operators.summaries import order_struct
 from ridelens.schema import (
@@ -183,7 +183,7 @@ def rating_after_ride(events: DataFrame, tiebreak: list[str] | None = None) -> D
 
 def next_in_entity(
     rows: DataFrame, value: Column, out: str, ts: str = "created_at", tiebreak: list[str] | None = None,
-    chunk_unit: str = "hour",
+    chunk_seconds: int = 3600,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the entity's next row in entity order (NULL on the last).
 
@@ -192,7 +192,7 @@ def next_in_entity(
     per-chunk table, so a very active entity is spread over many tasks.
     """
     order = entity_order(rows, ts, tiebreak)
-    x = encoded_keys(entity_keys(rows)).withColumn("_chunk", F.date_trunc(chunk_unit, F.col(ts)))
+    x = encoded_keys(entity_keys(rows)).withColumn("_chunk", time_chunk(F.col(ts), chunk_seconds))
     part = [ENC_USER, ENC_DEVICE, "_chunk"]
     w = Window.partitionBy(*part).orderBy(*order)
     x = x.withColumns({"_v": value, "_last_in_chunk": F.lead(F.lit(1)).over(w).isNull()})

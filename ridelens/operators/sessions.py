@@ -27,17 +27,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ridelens.functions.keys import (
-    DEVICE_KEY,
-    ENC_DEVICE,
-    ENC_USER,
-    USER_KEY,
-    encoded_keys,
-    entity_keys,
-    entity_order,
-)
+from ridelens.functions.keys import DEVICE_KEY, ENC_DEVICE, ENC_USER, USER_KEY, encode_key, entity_order
 from ridelens.functions.text import matches_any
-from ridelens.functions.timeutil import gap_minute
+from ridelens.functions.timeutil import gap_minute, time_chunk
 from ridelens.schema import (
     APP_OPENED,
     BOOKING_SUBSTRINGS,
@@ -66,7 +58,7 @@ def sessionize(
     gap_minutes: int = SESSION_GAP_MINUTES,
     ts: str = "created_at",
     tiebreak: list[str] | None = None,
-    chunk_unit: str = "hour",
+    chunk_seconds: int = 3600,
     timeline: bool = False,
     positions: bool = False,
     previous: bool = False,
@@ -78,8 +70,8 @@ def sessionize(
     Returns the input columns plus ``anonymous_key``, ``device_key``,
     ``minute_diff_between_events``, ``running_ride_count``, ``sess_count`` and
     ``succesful_booking``; with ``timeline=True`` also ``preceeding_event`` and
-    ``event_interval``.  ``chunk_unit`` is the ``date_trunc`` unit that splits
-    an entity's history into independently processed pieces.  ``positions``
+    ``event_interval``.  ``chunk_seconds`` is the length of the time slices
+    that split an entity's history into independently processed pieces.  ``positions``
     adds ``pos_in_session`` (zero-based row index within the session) and
     ``previous`` adds ``prev_event_name`` (name of the previous row of the same
     session, NULL on a session's first row) with ``has_previous``.
@@ -91,8 +83,15 @@ def sessionize(
     input_cols = list(events.columns)
     name = F.col("event_name")
 
-    x = encoded_keys(entity_keys(events))
-    x = x.withColumn(CHUNK, F.date_trunc(chunk_unit, F.col(ts)))
+    # Encoded keys straight from the raw columns, so the rows and the chunk
+    # summary read the same columns and share one exchange of the rows.
+    x = events.withColumns(
+        {
+            ENC_USER: encode_key(F.lower(F.col("anonymous_id"))),
+            ENC_DEVICE: encode_key(F.lower(F.col("context_device_id"))),
+            CHUNK: time_chunk(F.col(ts), chunk_seconds),
+        }
+    )
 
     part = _EK + [CHUNK]
     w = Window.partitionBy(*part).orderBy(*order)
@@ -143,6 +142,10 @@ def sessionize(
     ]
     if previous:
         aggs.append(F.max_by(name, order_struct).alias("c_last_name"))
+    unordered = [c for c in input_cols if c not in order]
+    if unordered:
+        # Referencing every input column keeps both branches' exchanges identical.
+        aggs.append(F.first(F.struct(*[F.col(c) for c in unordered])).alias("_c_unused"))
     if timeline:
         anchor = F.struct(name.alias("event_name"), F.col(ts).alias("ts"))
         aggs += [
@@ -180,8 +183,15 @@ def sessionize(
     # Sessions crossing chunk edges: a chunk's first piece has session id
     # c_sess_offset and its last piece c_sess_offset + c_breaks.  OR the flags
     # of all pieces sharing a session id.
+    chunk_cols = ["c_gap0", "c_sess_offset", "c_ride_offset", "c_breaks", "c_entity_first_chunk", "c_row_offset"]
+    chunk_cols += [f"c_cnt{i}_offset" for i in range(len(running_counts))]
+    if previous:
+        chunk_cols.append("c_prev_last_name")
+    if timeline:
+        chunk_cols += ["c_prev_a", "c_prev_b", "c_entity_first"]
     pieces = chunks.select(
         *part,
+        *chunk_cols,
         F.explode(
             F.array(
                 F.struct(
@@ -199,20 +209,18 @@ def sessionize(
     )
     gid_w = Window.partitionBy(*_EK, F.col("p.gid"))
     pieces = pieces.withColumns({"booked": F.max("p.flag").over(gid_w), "sess_start": F.min("p.start").over(gid_w)})
-    piece_flags = pieces.groupBy(*part).agg(
+    # Back to one row per chunk, carrying the chunk columns through the pieces,
+    # so the chunk summary is computed once.
+    chunk_info = pieces.groupBy(*part).agg(
+        *[F.first(c).alias(c) for c in chunk_cols],
         F.min_by("booked", "p.gid").alias("c_first_booked"),
         F.max_by("booked", "p.gid").alias("c_last_booked"),
         F.min_by("sess_start", "p.gid").alias("c_first_sess_start"),
     )
-    chunk_cols = ["c_gap0", "c_sess_offset", "c_ride_offset", "c_breaks", "c_entity_first_chunk", "c_row_offset"]
-    chunk_cols += [f"c_cnt{i}_offset" for i in range(len(running_counts))]
-    if previous:
-        chunk_cols.append("c_prev_last_name")
-    if timeline:
-        chunk_cols += ["c_prev_a", "c_prev_b", "c_entity_first"]
-    chunk_info = chunks.select(*part, *chunk_cols).join(piece_flags, part, "inner")
 
-    y = x.join(chunk_info, part, "inner")
+    y = x.join(chunk_info, part, "inner").withColumns(
+        {USER_KEY: F.lower(F.col("anonymous_id")), DEVICE_KEY: F.lower(F.col("context_device_id"))}
+    )
 
     booked = (
         F.when(F.col("_piece") == 0, F.col("c_first_booked"))

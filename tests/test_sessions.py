@@ -15,10 +15,10 @@ def _rows(df):
     return [r.asDict() for r in df.collect()]
 
 
-@pytest.mark.parametrize("chunk_unit", ["hour", "minute", "day"])
-def test_golden_rows(spark, chunk_unit):
+@pytest.mark.parametrize("chunk_seconds", [3600, 60, 86400])
+def test_golden_rows(spark, chunk_seconds):
     df = frame(spark, golden_rows())
-    got = sessionize(df, timeline=True, chunk_unit=chunk_unit)
+    got = sessionize(df, timeline=True, chunk_seconds=chunk_seconds)
     by_time = {(r["anonymous_id"], r["context_device_id"], r["created_at"]): r for r in _rows(got)}
     assert len(by_time) == len(GOLDEN)
     for g in GOLDEN:
@@ -59,12 +59,12 @@ def random_rows(seed, n=300):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-@pytest.mark.parametrize("chunk_unit", ["minute", "hour"])
-def test_matches_model(spark, seed, chunk_unit):
+@pytest.mark.parametrize("chunk_seconds", [60, 3600])
+def test_matches_model(spark, seed, chunk_seconds):
     rows = random_rows(seed)
     want = model_sessions(rows)
     got = _rows(sessionize(frame(spark, rows).repartition(5), timeline=True, positions=True, previous=True,
-                           chunk_unit=chunk_unit))
+                           chunk_seconds=chunk_seconds))
 
     def key(r):
         return tuple(str(r[c]) for c in ["anonymous_id", "business_zoned", "context_device_id", "event_name",
