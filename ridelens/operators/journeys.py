@@ -52,66 +52,93 @@ def booking_funnel(events: DataFrame, steps: tuple[str, ...] = FUNNEL_STEPS, tie
 
     A session reaches step k when it has a step-k row strictly after the row
     by which it reached step k-1; the earliest such row is taken, which is
-    the best any choice can do.  Each step joins only the rows of that step
-    with the sessions that reached the previous one.
+    the best any choice can do.  Only the funnel rows are kept (session key,
+    step number, position in session), partitioned by session and checkpointed
+    once; each step is then a join of that step's rows with the sessions that
+    reached the previous step, and a grouping.
     """
-    labelled = _with_session_enc(sessionize(events, tiebreak=tiebreak))
-    labelled = labelled.withColumn("_o", order_struct(labelled, tiebreak=tiebreak)).select(
-        *_SESSION_ENC, "event_name", "_o"
+    from ridelens.runtime import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(events.sparkSession)
+    labelled = _with_session_enc(sessionize(events, positions=True, tiebreak=tiebreak))
+    step_no = F.coalesce(*[F.when(F.col("event_name") == n, F.lit(i)) for i, n in enumerate(steps, start=1)])
+    rows = (
+        labelled.select(*_SESSION_ENC, step_no.alias("_step"), "pos_in_session")
+        .filter(F.col("_step").isNotNull())
+        .repartition(*_SESSION_ENC)
+        .checkpoint()
     )
     reached = None
     counts = []
     for i, step in enumerate(steps, start=1):
-        rows = labelled.filter(F.col("event_name") == step)
+        r = rows.filter(F.col("_step") == i)
         if reached is not None:
-            rows = rows.join(reached, _SESSION_ENC, "inner").filter(F.col("_o") > F.col("_reached_at")).drop("_reached_at")
-        reached = rows.groupBy(*_SESSION_ENC).agg(F.min("_o").alias("_reached_at"))
-        counts.append(reached.agg(F.count(F.lit(1)).alias("sessions")).select(
-            F.lit(i).alias("step"), F.lit(step).alias("event_name"), "sessions"
-        ))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    first = F.max(F.when(F.col("step") == 1, F.col("sessions"))).over(Window.partitionBy(F.lit(1)))
-    return out.withColumn("share", F.when(first > 0, F.col("sessions") / first)).orderBy("step")
+            r = r.join(reached, _SESSION_ENC, "inner").filter(F.col("pos_in_session") > F.col("_at"))
+        reached = r.groupBy(*_SESSION_ENC).agg(F.min("pos_in_session").alias("_at")).checkpoint()
+        counts.append((i, step, reached.count()))
+    first = counts[0][2]
+    data = [(i, step, n, (n / first) if first > 0 else None) for i, step, n in counts]
+    return events.sparkSession.createDataFrame(data, "step int, event_name string, sessions bigint, share double")
+
+
+# Sessions up to this many events carry their path from the first pass; longer
+# ones are fingerprinted like all others and fetched in full only if they rank.
+PATH_HEAD = 1000
 
 
 def session_paths(events: DataFrame, top: int = 20, tiebreak: list[str] | None = None) -> DataFrame:
     """The ``top`` most frequent event sequences of sessions.
 
     Each session is fingerprinted by order-aware sums of 64-bit hashes of
-    (position, name) pairs plus its length, all distributive aggregates, so no
-    session is ever collected to count paths.  Only the sessions representing
-    the winning fingerprints (and those tied with the last winner) are turned
-    into arrays, to rank ties by path and to print the result.
+    (position, name) pairs plus its length, all distributive aggregates, and
+    collects at most its first ``PATH_HEAD`` events.  Paths are counted per
+    fingerprint; ranking uses the collected path, which is the whole path for
+    all but very long sessions.  When a long session's path ranks (or ties at
+    the cut), the rows of those few sessions are fetched to order them exactly.
     """
+    from ridelens.runtime import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(events.sparkSession)
     labelled = _with_session_enc(sessionize(events, positions=True, tiebreak=tiebreak))
+    labelled = labelled.select(*_SESSION_ENC, "pos_in_session", "event_name")
     elem = encode_key(F.col("event_name"))
     h1 = F.xxhash64(F.col("pos_in_session"), elem).cast("decimal(20,0)")
     h2 = F.xxhash64(F.lit("second"), elem, F.col("pos_in_session")).cast("decimal(20,0)")
-    per_session = labelled.groupBy(*_SESSION_ENC).agg(
-        F.count(F.lit(1)).alias("_len"), F.sum(h1).alias("_h1"), F.sum(h2).alias("_h2")
+    head = F.collect_list(
+        F.when(F.col("pos_in_session") < PATH_HEAD, F.struct("pos_in_session", "event_name"))
     )
-    prints = per_session.groupBy("_len", "_h1", "_h2").agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.min(F.struct(*_SESSION_ENC)).alias("_rep"),
-    )
-    # The count of the top-th fingerprint (a single number) bounds the candidates.
-    cutoff_row = prints.orderBy(F.col("sessions").desc()).limit(top).agg(F.min("sessions").alias("c")).first()
-    cutoff = cutoff_row["c"] if cutoff_row and cutoff_row["c"] is not None else 0
-    cands = prints.filter(F.col("sessions") >= cutoff).select(
-        "sessions", *[F.col(f"_rep.{c}").alias(c) for c in _SESSION_ENC]
-    )
-    rows = labelled.select(*_SESSION_ENC, "pos_in_session", "event_name").join(cands, _SESSION_ENC, "inner")
-    paths = rows.groupBy(*_SESSION_ENC, "sessions").agg(
-        F.array_sort(F.collect_list(F.struct("pos_in_session", "event_name"))).alias("_p")
+    per_session = labelled.groupBy(*_SESSION_ENC).agg(
+        F.count(F.lit(1)).alias("_len"), F.sum(h1).alias("_h1"), F.sum(h2).alias("_h2"), head.alias("_head")
     )
-    paths = paths.select("sessions", F.transform("_p", lambda e: e["event_name"]).alias("path"))
-    ranked = paths.withColumn(
-        "rank",
-        F.row_number().over(Window.partitionBy(F.lit(1)).orderBy(F.col("sessions").desc(), F.col("path").asc())),
+    prints = (
+        per_session.groupBy("_len", "_h1", "_h2")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.min(F.struct(*_SESSION_ENC)).alias("_rep"),
+            F.first("_head").alias("_head"),
+        )
+        .withColumn("path", F.transform(F.array_sort("_head"), lambda e: e["event_name"]))
+        .withColumn("_long", F.col("_len") > PATH_HEAD)
+        .drop("_head")
+        .checkpoint()
     )
-    return ranked.filter(F.col("rank") <= top).select(F.col("rank").cast("int"), "path", "sessions")
+    order = [F.col("sessions").desc(), F.col("path").asc()]
+    cut = prints.orderBy(*order).limit(top).agg(F.min("sessions").alias("c")).first()["c"]
+    if cut is None:
+        return events.sparkSession.createDataFrame([], "rank int, path array<string>, sessions bigint")
+    cands = prints.filter(F.col("sessions") >= cut)
+    long_reps = cands.filter(F.col("_long")).select(*[F.col(f"_rep.{c}").alias(c) for c in _SESSION_ENC])
+    if long_reps.limit(1).count() > 0:
+        full = labelled.join(long_reps, _SESSION_ENC, "left_semi").groupBy(*_SESSION_ENC).agg(
+            F.transform(
+                F.array_sort(F.collect_list(F.struct("pos_in_session", "event_name"))), lambda e: e["event_name"]
+            ).alias("_full")
+        )
+        keyed = cands.select("*", *[F.col(f"_rep.{c}").alias(c) for c in _SESSION_ENC])
+        cands = keyed.join(full, _SESSION_ENC, "left").withColumn("path", F.coalesce("_full", "path"))
+    ranked = cands.select("sessions", "path").orderBy(*order).limit(top)
+    w = Window.partitionBy(F.lit(1)).orderBy(*order)
+    return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "path", "sessions")
 
 
 def gap_threshold_sweep(
@@ -167,6 +194,12 @@ def gap_threshold_sweep(
 def rating_after_ride(events: DataFrame, tiebreak: list[str] | None = None) -> DataFrame:
     """Per zone: completed rides, and those followed by a rating screen in the same session."""
     labelled = _with_session_enc(sessionize(events, positions=True, tiebreak=tiebreak))
+    wanted = F.col("event_name").contains(RATING_SUBSTRING) | (F.col("event_name") == RIDE_DONE_OK)
+    labelled = (
+        labelled.filter(wanted)
+        .select(*_SESSION_ENC, "event_name", "business_zoned", "pos_in_session")
+        .repartition(*_SESSION_ENC)
+    )
     last_rating = (
         labelled.filter(F.col("event_name").contains(RATING_SUBSTRING))
         .groupBy(*_SESSION_ENC)
