@@ -25,22 +25,25 @@ HASH_FIELDS = [
     "created_at",
 ]
 
-_NEEDS_QUOTES = r'[\s,()"\\]'
+# Characters that force a field into double quotes: white space, comma,
+# parentheses, double quote and backslash.
+QUOTE_TRIGGERS = " \t\n\x0b\x0c\r,()\"\\"
 
 
 def record_field(col: Column) -> Column:
-    """One field of the record text; never NULL."""
+    """One field of the record text; never NULL.
+
+    Plain string functions (no regular expressions) keep this cheap: a value
+    needs quotes when deleting the trigger characters shortens it.
+    """
     text = col.cast("string")
     quoted = F.concat(
         F.lit('"'),
-        F.regexp_replace(F.regexp_replace(text, r"\\", r"\\\\"), '"', '""'),
+        F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('""')),
         F.lit('"'),
     )
-    return (
-        F.when(text.isNull(), F.lit(""))
-        .when((text == "") | text.rlike(_NEEDS_QUOTES), quoted)
-        .otherwise(text)
-    )
+    needs = (text == "") | (F.length(F.translate(text, QUOTE_TRIGGERS, "")) != F.length(text))
+    return F.when(text.isNull(), F.lit("")).when(needs, quoted).otherwise(text)
 
 
 def record_text(fields: list[str] | None = None) -> Column:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from ridelens.functions.hashing import with_row_hash
@@ -19,7 +20,7 @@ from ridelens.sinks import tables
 from ridelens.sources import payloads
 from ridelens.sources.delimited import FIELD_NAMES, normalize_nulls, read_delimited_lines
 from ridelens.sources.fixed_width import read_fixed_width as _cut_fixed
-from ridelens.sources.parquet import load_events, read_table
+from ridelens.sources.parquet import load_events, read_table, spread
 
 HASHED = EVENT_COLUMNS + ["col_hash"]
 
@@ -38,7 +39,7 @@ class LoadResult:
 
 def parsed_export_lines(lines: DataFrame) -> DataFrame:
     """Export lines split into text fields with NULL markers turned into NULL (keeps line_no)."""
-    return normalize_nulls(read_delimited_lines(lines, keep_line_no=True))
+    return normalize_nulls(read_delimited_lines(spread(lines), keep_line_no=True))
 
 
 def conform_rows(parsed: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -55,7 +56,7 @@ def conform_rejects_rows(parsed: DataFrame, keep: tuple[str, ...] = ("line_id",
 
 def legacy_fields(lines: DataFrame) -> DataFrame:
     """Fixed-width lines cut into fields with NULL markers turned into NULL."""
-    return normalize_nulls(_cut_fixed(lines))
+    return normalize_nulls(_cut_fixed(spread(lines)))
 
 
 # --- loaders -------------------------------------------------------------------------------
@@ -63,21 +64,34 @@ def legacy_fields(lines: DataFrame) -> DataFrame:
 
 def _load(checked: DataFrame, keep: tuple[str, ...], target: str | None, quarantine_path: str | None,
           field_count: str | None) -> LoadResult:
-    """Validate text rows, write rejects to quarantine and append accepted, hashed rows."""
-    ok, bad = validate.split_valid(checked, field_count)
+    """Validate text rows, write rejects to quarantine and append accepted, hashed rows.
+
+    The validated rows are kept (memory, then disk) only while the quarantine
+    and the append are written, so the input is parsed once for both; lost
+    blocks are recomputed from the input.
+    """
+    x = checked.withColumn("_reason", validate.reject_reason(checked, field_count))
+    writes = quarantine_path is not None or target is not None
+    if writes:
+        x = x.persist(StorageLevel.MEMORY_AND_DISK)
+    ok, bad = x.filter(F.col("_reason").isNull()), x.filter(F.col("_reason").isNotNull())
     accepted = with_row_hash(validate.typed_events(ok, keep=keep)).select(*HASHED, *keep)
     counts = {}
-    if quarantine_path is not None:
-        obs = Observation("rejected")
-        bad.select(*keep, F.col("_reason").alias("reason")).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(
-            "errorifexists"
-        ).parquet(quarantine_path)
-        counts["rejected"] = obs.get["rows"]
-    if target is not None:
-        tables.ensure_table(checked.sparkSession, target)
-        obs = Observation("accepted")
-        tables.append(accepted.select(*HASHED).observe(obs, F.count(F.lit(1)).alias("rows")), target)
-        counts["accepted"] = obs.get["rows"]
+    try:
+        if quarantine_path is not None:
+            obs = Observation("rejected")
+            bad.select(*keep, F.col("_reason").alias("reason")).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(
+                "errorifexists"
+            ).parquet(quarantine_path)
+            counts["rejected"] = obs.get["rows"]
+        if target is not None:
+            tables.ensure_table(checked.sparkSession, target)
+            obs = Observation("accepted")
+            tables.append(accepted.select(*HASHED).observe(obs, F.count(F.lit(1)).alias("rows")), target)
+            counts["accepted"] = obs.get["rows"]
+    finally:
+        if writes:
+            x.unpersist()
     return LoadResult(accepted, quarantine_path, counts)
 
 
@@ -99,6 +113,7 @@ def load_api_bodies(responses: DataFrame, target: str | None = None, quarantine_
 
 def load_parquet_rows(events: DataFrame, target: str | None = None, quarantine_path: str | None = None) -> LoadResult:
     """Load typed event rows from Parquet: check limits and times, quarantine, hash, append."""
+    events = spread(events)
     x = events.select(*EVENT_COLUMNS).withColumn("_reason", validate.check_typed(events))
     ok = x.filter(F.col("_reason").isNull()).drop("_reason")
     bad = x.filter(F.col("_reason").isNotNull())
@@ -116,7 +131,7 @@ def load_parquet_rows(events: DataFrame, target: str | None = None, quarantine_p
 
 def stored_hashes(stored: DataFrame) -> DataFrame:
     """The col_hash of every stored row, computed where the table has none."""
-    return with_row_hash(stored.select(*[c for c in HASHED if c in stored.columns])).select("col_hash")
+    return with_row_hash(spread(stored).select(*[c for c in HASHED if c in stored.columns])).select("col_hash")
 
 
 def rows_not_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -137,20 +152,24 @@ def incremental_append(batch: DataFrame, stored: DataFrame, target: str) -> tupl
 
     ``stored`` is the table the batch is matched against; rows already in the
     target folder count as stored too, so a rerun, or a restart after a stop,
-    appends nothing twice.
+    appends nothing twice.  Batch and appended row counts are observed during
+    the append itself.
     """
     spark = batch.sparkSession
     tables.ensure_table(spark, target)
     existing = stored.select(*EVENT_COLUMNS).unionByName(
         tables.read_appended(spark, target, EVENT_COLUMNS)
     )
-    new = rows_not_stored(batch.select(*HASHED), existing).dropDuplicates(["col_hash"])
-    obs_batch = Observation("batch")
-    batch.observe(obs_batch, F.count(F.lit(1)).alias("rows")).select("col_hash").write.format("noop").mode(
-        "overwrite"
-    ).save()
-    obs_new = Observation("appended")
-    folder = tables.append(new.observe(obs_new, F.count(F.lit(1)).alias("rows")), target)
+    rows = batch.select(*HASHED).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        obs_batch = Observation("batch")
+        counted = rows.observe(obs_batch, F.count(F.lit(1)).alias("rows"))
+        seen = stored_hashes(existing).join(rows.select("col_hash").distinct(), "col_hash", "left_semi").distinct()
+        new = counted.join(seen, "col_hash", "left_anti").dropDuplicates(["col_hash"])
+        obs_new = Observation("appended")
+        folder = tables.append(new.observe(obs_new, F.count(F.lit(1)).alias("rows")), target)
+    finally:
+        rows.unpersist()
     appended = obs_new.get["rows"]
     counts = {"batch_rows": obs_batch.get["rows"], "appended": appended}
     counts["already_stored"] = counts["batch_rows"] - appended
@@ -197,13 +216,13 @@ def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def row_hash(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored row with its content hash."""
-    return with_row_hash(load_events(spark, folder).select(*EVENT_COLUMNS)).select(*HASHED)
+    return with_row_hash(spread(load_events(spark, folder)).select(*EVENT_COLUMNS)).select(*HASHED)
 
 
 def hash_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Stored table with col_hash filled where missing, written as a new version and read back."""
     out = new_run_dir(spark, "hash_backfill")
-    return tables.write_version(with_row_hash(load_events(spark, folder)).select(*HASHED), out)
+    return tables.write_version(with_row_hash(spread(load_events(spark, folder))).select(*HASHED), out)
 
 
 def load_event_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -243,8 +262,10 @@ def new_rows(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Append new distinct export rows to a target holding the stored table's rows; returns them."""
     run = new_run_dir(spark, "incremental_load")
-    res = load_export_lines(read_table(spark, folder, "event_lines"), None, f"{run}/quarantine")
-    appended, _ = incremental_append(res.accepted, load_events(spark, folder), f"{run}/appended")
+    lines = read_table(spark, folder, "event_lines")
+    load_export_lines(lines, None, f"{run}/quarantine")
+    batch = load_export_lines(lines).accepted
+    appended, _ = incremental_append(batch, load_events(spark, folder), f"{run}/appended")
     return appended
 
 

@@ -19,21 +19,38 @@ from ridelens.schema import EVENT_SCHEMA
 HASHED_EVENT_SCHEMA = T.StructType(list(EVENT_SCHEMA.fields) + [T.StructField("col_hash", T.StringType(), True)])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
     return fs.exists(hpath)
 
 
-def ensure_table(spark: SparkSession, path: str, schema: T.StructType = HASHED_EVENT_SCHEMA) -> None:
-    """Create an empty table with ``schema`` at ``path`` if nothing is there yet."""
-    if not _exists(spark, path):
-        spark.createDataFrame([], schema).write.parquet(os.path.join(path, "load_id=initial"))
+def _load_folders(spark: SparkSession, path: str) -> list[str]:
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.getPath().getName().startswith("load_id=")]
+
+
+def ensure_table(spark: SparkSession, path: str) -> None:
+    """Create the table folder at ``path`` if it is absent (loads add sub-folders)."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        fs.mkdirs(hpath)
 
 
-def read_appended(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """All rows of an append-only table (every load folder)."""
+def read_appended(
+    spark: SparkSession, path: str, columns: list[str] | None = None, schema: T.StructType = HASHED_EVENT_SCHEMA
+) -> DataFrame:
+    """All rows of an append-only table (every committed load folder); empty if none yet."""
+    if not _load_folders(spark, path):
+        empty = spark.createDataFrame([], schema)
+        return empty.select(*(columns or empty.columns))
     df = spark.read.option("basePath", path).parquet(path)
     return df.select(*(columns or [c for c in df.columns if c != "load_id"]))
 

@@ -24,13 +24,19 @@ def strip_one_cr(line: Column) -> Column:
 
 
 def split_fields(line: Column, sep: str = ";") -> Column:
-    """Split a line at ``sep`` outside double quotes and unquote each field."""
-    pattern = f"{sep}(?=(?:[^\"]*\"[^\"]*\")*[^\"]*\\z)"
-    parts = F.split(line, pattern, -1)
+    """Split a line at ``sep`` outside double quotes and unquote each field.
+
+    The line is prefixed with the separator and scanned once for
+    ``sep`` + (quoted field | unquoted run), which is linear in the line length.
+    A quoted field loses its quotes and each doubled quote inside becomes one.
+    """
+    token = f'{sep}("(?:[^"]|"")*"|[^{sep}]*)'
+    parts = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(token), 1)
     return F.transform(
         parts,
         lambda f: F.when(
-            f.rlike('(?s)^".*"\\z'), F.regexp_replace(F.regexp_extract(f, '(?s)^"(.*)"\\z', 1), '""', '"')
+            f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
+            F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(f),
     )
 
