@@ -77,4 +77,9 @@ MAINTENANCE_SQL = {
     "apply_event_fixes": APPLY_EVENT_FIXES_SQL,
     "stream_dedupe": STREAM_DEDUPE_SQL,
     "stream_booking_counts": STREAM_BOOKING_COUNTS_SQL,
+    "run_sql_scripts": ROW_HASH_SQL,
+    "adhoc_sql": """
+SELECT business_zoned, event_name, count(*) AS events, count(DISTINCT lower(anonymous_id)) AS users
+FROM mobile_events GROUP BY business_zoned, event_name
+""",
 }
