@@ -16,11 +16,16 @@ _BOOKING = (
     "OR contains(event_name, 'Rating Screen'))"
 )
 
-# Rows of the event table with gap minute, running ride count, session number and booking flag.
-SESSION_ROWS_CTE = f"""
-WITH keyed AS (
+
+def session_rows_ctes(source: str = "mobile_events", order: str = _ENTITY_ORDER) -> str:
+    """CTE definitions (without WITH) labelling the rows of ``source`` with sessions."""
+    return _SESSION_CTES.replace("__SOURCE__", source).replace("__ORDER__", order)
+
+
+_SESSION_CTES = """
+keyed AS (
   SELECT *, lower(anonymous_id) AS anonymous_key, lower(context_device_id) AS device_key
-  FROM mobile_events
+  FROM __SOURCE__
 ),
 gapped AS (
   SELECT *,
@@ -29,9 +34,9 @@ gapped AS (
       AS minute_diff_between_events,
     CAST(sum(CASE WHEN contains(event_name, 'Ride Done') THEN 1 ELSE 0 END)
       OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_ride_count,
-    CASE WHEN {_BOOKING} THEN 1 ELSE 0 END AS is_booking
+    CASE WHEN """ + _BOOKING + """ THEN 1 ELSE 0 END AS is_booking
   FROM keyed
-  WINDOW w AS (PARTITION BY anonymous_key, device_key ORDER BY {_ENTITY_ORDER})
+  WINDOW w AS (PARTITION BY anonymous_key, device_key ORDER BY __ORDER__)
 ),
 sessioned AS (
   SELECT *,
@@ -57,6 +62,9 @@ sessions AS (
 )
 """
 
+# Rows of the event table with gap minute, running ride count, session number and booking flag.
+SESSION_ROWS_CTE = "WITH " + session_rows_ctes()
+
 BOOKING_SESSIONS_SQL = SESSION_ROWS_CTE + """
 SELECT anonymous_id, business_zoned, context_app_version, context_device_id, context_os_name, event_name,
   received_at, created_at, minute_diff_between_events, running_ride_count, sess_count, succesful_booking

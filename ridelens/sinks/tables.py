@@ -103,6 +103,8 @@ def export_csv(df: DataFrame, path: str, order: list[str]) -> DataFrame:
         .option("escape", '"')
         .option("emptyValue", '""')
         .option("nullValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return read_export_csv(spark, path, df.schema)
@@ -113,15 +115,19 @@ def read_export_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     text_schema = T.StructType(
         [T.StructField("_c0", T.LongType())] + [T.StructField(f.name, T.StringType()) for f in schema.fields]
     )
+    # A quoted empty field is an empty string and an unquoted one is NULL; the
+    # reader maps both to NULL unless quoted-empty reads as a marker first.
+    marker = "\u0000"
     raw = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
+        .option("emptyValue", marker)
         .schema(text_schema)
         .csv(path)
     )
     cols = [F.col("_c0").alias("row_index")]
     for f in schema.fields:
-        c = F.col(f.name)
+        c = F.when(F.col(f.name) == marker, F.lit("")).otherwise(F.col(f.name))
         cols.append(c.try_cast(f.dataType).alias(f.name) if not isinstance(f.dataType, T.StringType) else c)
     return raw.select(*cols)

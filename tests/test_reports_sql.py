@@ -5,11 +5,12 @@ import os
 import pytest
 
 from ridelens.plans import activity_jobs, load_jobs, maintenance_jobs, session_jobs, sql_jobs, stream_jobs
+from ridelens.plans.load_sql import LOAD_SQL
 from ridelens.plans.maintenance_sql import MAINTENANCE_SQL
 from ridelens.plans.report_sql import REPORT_SQL
 from tests.compare import diff, duck, duck_rows, same_rows, spark_rows
 
-ALL_SQL = {**REPORT_SQL, **MAINTENANCE_SQL}
+ALL_SQL = {**REPORT_SQL, **MAINTENANCE_SQL, **LOAD_SQL}
 MODULES = (session_jobs, activity_jobs, load_jobs, maintenance_jobs, stream_jobs, sql_jobs)
 JOBS = {name: next(getattr(m, name) for m in MODULES if hasattr(m, name)) for name in ALL_SQL}
 
