@@ -149,8 +149,11 @@ def sessionize(
     if timeline:
         anchor = F.struct(name.alias("event_name"), F.col(ts).alias("ts"))
         aggs += [
-            F.max_by(F.when(name.isin(*START_ANCHORS), anchor), F.when(name.isin(*START_ANCHORS), order_struct)).alias("c_last_a"),
-            F.max_by(F.when(name.isin(*DONE_ANCHORS), anchor), F.when(name.isin(*DONE_ANCHORS), order_struct)).alias("c_last_b"),
+            # The chunk's latest marker is the last row's own marker or the one
+            # carried to it; reading the carried windows here also keeps both
+            # branches' exchange inputs identical.
+            F.max_by(F.coalesce(F.when(name.isin(*START_ANCHORS), anchor), F.col("_local_a")), order_struct).alias("c_last_a"),
+            F.max_by(F.coalesce(F.when(name.isin(*DONE_ANCHORS), anchor), F.col("_local_b")), order_struct).alias("c_last_b"),
             F.min_by(anchor, order_struct).alias("c_first_row"),
         ]
     chunks = x.groupBy(*part).agg(*aggs)
