@@ -98,23 +98,23 @@ def _cut(start: int, end: int) -> str:
 
 
 FIXED_CTE = """
-WITH cut AS (
+WITH fx_cut AS (
   SELECT line_id, source_file, line_no,
 """ + ",\n".join(f"    {_cut(s, e)} AS {c}" for c, (s, e) in zip(_FIELDS, _SPANS)) + """
   FROM fixed_lines WHERE NOT regexp_full_match(line, '\\s*')
 ),
-normalized AS (
+fx_normalized AS (
   SELECT line_id, source_file, line_no,
 """ + ",\n".join(f"    CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END AS {c}" for c in _FIELDS) + """,
     8 AS field_count
-  FROM cut
+  FROM fx_cut
 ),
-checked AS (SELECT *, """ + _REASON + """ AS reason FROM normalized),
-accepted AS (SELECT line_id, """ + _TYPED + """ FROM checked WHERE reason IS NULL)
+fx_checked AS (SELECT *, """ + _REASON + """ AS reason FROM fx_normalized),
+fx_accepted AS (SELECT line_id, """ + _TYPED + """ FROM fx_checked WHERE reason IS NULL)
 """
 
-READ_FIXED_WIDTH_SQL = FIXED_CTE + "SELECT line_id, source_file, line_no, " + ", ".join(_FIELDS) + " FROM cut"
-LOAD_FIXED_WIDTH_FILE_SQL = FIXED_CTE + f"SELECT {_COLS}, {ROW_HASH_EXPR} AS col_hash, line_id FROM accepted"
+READ_FIXED_WIDTH_SQL = FIXED_CTE + "SELECT line_id, source_file, line_no, " + ", ".join(_FIELDS) + " FROM fx_cut"
+LOAD_FIXED_WIDTH_FILE_SQL = FIXED_CTE + f"SELECT {_COLS}, {ROW_HASH_EXPR} AS col_hash, line_id FROM fx_accepted"
 
 WRITE_CLUSTERED_SQL = f"SELECT {_COLS}, {ROW_HASH_EXPR} AS col_hash, CAST(created_at AS DATE) AS event_date FROM mobile_events"
 
@@ -180,3 +180,118 @@ LOAD_SQL = {
     "export_csv": EXPORT_CSV_SQL,
     "daily_zone_report": DAILY_ZONE_REPORT_SQL,
 }
+
+
+def _json_time(path: str) -> str:
+    return f"regexp_replace(replace(json_extract_string(e, '{path}'), 'T', ' '), 'Z$', '')"
+
+
+# Latest response per request, its body without leading white space, and why it cannot be decoded.
+PAYLOAD_CTE = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY fetched_at DESC, body DESC) AS r FROM api_responses
+  ) WHERE r = 1
+),
+classified AS (
+  SELECT *, regexp_replace(body, '^\\s+', '') AS b FROM latest
+),
+reasoned AS (
+  SELECT *,
+    CASE WHEN status <> 200 THEN 'status'
+         WHEN b = '' THEN 'empty'
+         WHEN left(b, 1) IN ('{', '[') AND NOT json_valid(b) THEN 'bad_json'
+         WHEN left(b, 1) NOT IN ('{', '[') AND coalesce(content_type, '') NOT IN ('text/csv', 'text/plain')
+           THEN 'unknown_format' END AS reason
+  FROM classified
+),
+ok AS (SELECT * FROM reasoned WHERE reason IS NULL),
+json_elems AS (
+  SELECT request_id, unnest(from_json(json_extract(b, '$.batch'), '["JSON"]')) AS e FROM ok
+  WHERE left(b, 1) = '{' AND list_contains(json_keys(b), 'batch')
+  UNION ALL
+  SELECT request_id, CAST(b AS JSON) AS e FROM ok WHERE left(b, 1) = '{' AND NOT list_contains(json_keys(b), 'batch')
+  UNION ALL
+  SELECT request_id, unnest(from_json(b, '["JSON"]')) AS e FROM ok WHERE left(b, 1) = '['
+),
+json_rows AS (
+  SELECT request_id,
+    json_extract_string(e, '$.anonymousId') AS anonymous_id,
+    json_extract_string(e, '$.properties.business_zone') AS business_zoned,
+    json_extract_string(e, '$.context.app.version') AS context_app_version,
+    json_extract_string(e, '$.context.device.id') AS context_device_id,
+    json_extract_string(e, '$.context.os.name') AS context_os_name,
+    json_extract_string(e, '$.event') AS event_name,
+    """ + _json_time("$.receivedAt") + """ AS received_at,
+    """ + _json_time("$.createdAt") + """ AS created_at,
+    8 AS field_count
+  FROM json_elems
+),
+text_lines AS (
+  SELECT request_id, content_type, generate_subscripts(string_split(b, chr(10)), 1) AS pos,
+    unnest(string_split(b, chr(10))) AS line
+  FROM ok WHERE left(b, 1) NOT IN ('{', '[')
+),
+csv_split AS (
+  SELECT request_id,
+    list_transform(regexp_extract_all(';' || regexp_replace(line, '\\r$', ''), ';("(?:[^"]|"")*"|[^;]*)', 1),
+      lambda f: CASE WHEN starts_with(f, '"') AND ends_with(f, '"') AND length(f) >= 2
+                THEN replace(substring(f, 2, length(f) - 2), '""', '"') ELSE f END) AS f
+  FROM text_lines WHERE content_type = 'text/csv' AND pos > 1 AND regexp_replace(line, '\\r$', '') <> ''
+),
+csv_rows AS (
+  SELECT request_id, f[1] AS anonymous_id, f[2] AS business_zoned, f[3] AS context_app_version,
+    f[4] AS context_device_id, f[5] AS context_os_name, f[6] AS event_name, f[7] AS received_at, f[8] AS created_at,
+    CAST(len(f) AS INTEGER) AS field_count
+  FROM csv_split
+),
+fixed_rows AS (
+  SELECT request_id,
+""" + ",\n".join(f"    {_cut(s, e)} AS {c}" for c, (s, e) in zip(_FIELDS, _SPANS)) + """,
+    8 AS field_count
+  FROM text_lines WHERE content_type = 'text/plain' AND NOT regexp_full_match(line, '\\s*')
+),
+text_rows AS (
+  SELECT request_id,
+""" + ",\n".join(f"    CASE WHEN {c} IN ({_TOKENS}) THEN NULL ELSE {c} END AS {c}" for c in _FIELDS) + """,
+    field_count
+  FROM (SELECT * FROM csv_rows UNION ALL SELECT * FROM fixed_rows)
+),
+decoded AS (SELECT * FROM json_rows UNION ALL SELECT * FROM text_rows),
+api_checked AS (SELECT *, """ + _REASON + """ AS reason FROM decoded),
+api_accepted AS (SELECT request_id, """ + _TYPED + """ FROM api_checked WHERE reason IS NULL)
+"""
+
+DECODE_PAYLOADS_SQL = PAYLOAD_CTE + "SELECT request_id, " + ", ".join(_FIELDS) + " FROM decoded"
+PAYLOAD_QUARANTINE_SQL = PAYLOAD_CTE + "SELECT request_id, status, fetched_at, reason FROM reasoned WHERE reason IS NOT NULL"
+LOAD_API_PAYLOADS_SQL = PAYLOAD_CTE + f"SELECT {_COLS}, {ROW_HASH_EXPR} AS col_hash, request_id FROM api_accepted"
+
+LOAD_SQL.update(
+    {
+        "decode_payloads": DECODE_PAYLOADS_SQL,
+        "payload_quarantine": PAYLOAD_QUARANTINE_SQL,
+        "load_api_payloads": LOAD_API_PAYLOADS_SQL,
+    }
+)
+
+
+def _strip_with(cte: str) -> str:
+    return cte.strip()[len("WITH "):]
+
+
+_ROW_STRUCT = "{" + ", ".join(f"'{c}': {c}" for c in _FIELDS) + "}"
+_ALL_ROWS = (
+    DELIMITED_CTE.rstrip() + ",\n" + _strip_with(FIXED_CTE) + ",\n" + _strip_with(PAYLOAD_CTE) + f""",
+every AS (
+  SELECT {_COLS}, {ROW_HASH_EXPR} AS col_hash, 'stored' AS src FROM mobile_events
+  UNION ALL SELECT {_COLS}, col_hash, 'export' FROM hashed
+  UNION ALL SELECT {_COLS}, {ROW_HASH_EXPR}, 'legacy' FROM fx_accepted
+  UNION ALL SELECT {_COLS}, {ROW_HASH_EXPR}, 'api' FROM api_accepted
+)
+SELECT arg_min_null({_ROW_STRUCT}, col_hash) AS r, col_hash, list_sort(list(DISTINCT src)) AS sources
+FROM every GROUP BY col_hash
+"""
+)
+LOAD_ALL_SOURCES_SQL = "SELECT " + ", ".join(f"r.{c} AS {c}" for c in _FIELDS) + ", col_hash, sources FROM (" + _ALL_ROWS + ")"
+
+LOAD_SQL["load_all_sources"] = LOAD_ALL_SOURCES_SQL
