@@ -38,16 +38,26 @@ def apply_event_fixes(spark: SparkSession, folder: str) -> DataFrame:
     return tables.write_version(out, new_run_dir(spark, "apply_event_fixes"))
 
 
-def write_clustered_table(events: DataFrame, path: str, table: str, buckets: int) -> DataFrame:
+def write_clustered_table(events: DataFrame, path: str, table: str, buckets: int,
+                          rows_per_file: int = 5_000_000) -> DataFrame:
     """Write events partitioned by event date, bucketed and sorted by entity, with col_hash.
 
-    Rows are first hash-partitioned on the bucket keys into ``buckets``
-    partitions, which is the bucket assignment itself, so each task writes one
-    file per bucket and date.  A Parquet Bloom filter on ``col_hash`` serves
-    point lookups by hash.
+    Rows are routed to tasks by (event date, bucket, split): a small count
+    per (date, bucket) decides how many files that group needs for
+    ``rows_per_file``, and a hash of the row picks one of them.  A very active
+    entity therefore fills several files and tasks instead of one, while small
+    groups stay one file per bucket and date.  A Parquet Bloom filter on
+    ``col_hash`` serves point lookups by hash.
     """
     x = entity_keys(with_row_hash(events.select(*EVENT_COLUMNS))).withColumn("event_date", F.to_date("created_at"))
-    x = x.repartition(buckets, USER_KEY, DEVICE_KEY)
+    x = x.withColumn("_bucket", F.expr(f"pmod(hash({USER_KEY}, {DEVICE_KEY}), {buckets})"))
+    sizes = x.groupBy("event_date", "_bucket").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("int").alias("_splits")
+    )
+    x = x.join(sizes, ["event_date", "_bucket"]).withColumn(
+        "_split", F.pmod(F.xxhash64("col_hash"), F.col("_splits"))
+    )
+    x = x.repartition("event_date", "_bucket", "_split").drop("_bucket", "_splits", "_split")
     (
         x.write.mode("errorifexists")
         .option("path", path)

@@ -96,7 +96,7 @@ def export_csv(df: DataFrame, path: str, order: list[str]) -> DataFrame:
             frac = F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
             c = F.when(F.date_format(c, "SSSSSS") == "000000", whole).otherwise(frac)
         text.append(c.cast("string").alias(f.name))
-    out = x.select(idx, *text).withColumnRenamed("row_index", "_c0")
+    out = x.select(idx, *text).withColumnRenamed("row_index", "")
     (
         out.write.mode("overwrite")
         .option("header", True)
