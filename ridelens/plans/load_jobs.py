@@ -209,6 +209,11 @@ def decode_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return payloads.decode_events(read_table(spark, folder, "api_responses")).select("request_id", *FIELD_NAMES)
 
 
+def api_event_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field of the export API's JSON events as columns, with the batch's page and send time."""
+    return payloads.event_details(read_table(spark, folder, "api_responses"))
+
+
 def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """API responses that yield no events, with the reason."""
     return payloads.quarantine(read_table(spark, folder, "api_responses"))

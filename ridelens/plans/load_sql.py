@@ -295,3 +295,31 @@ FROM every GROUP BY col_hash
 LOAD_ALL_SOURCES_SQL = "SELECT " + ", ".join(f"r.{c} AS {c}" for c in _FIELDS) + ", col_hash, sources FROM (" + _ALL_ROWS + ")"
 
 LOAD_SQL["load_all_sources"] = LOAD_ALL_SOURCES_SQL
+
+API_EVENT_DETAILS_SQL = PAYLOAD_CTE + """,
+details AS (
+  SELECT request_id, json_extract_string(b, '$.sentAt') AS sent_at, TRY_CAST(json_extract(b, '$.page') AS BIGINT) AS page,
+    unnest(from_json(json_extract(b, '$.batch'), '["JSON"]')) AS e
+  FROM ok WHERE left(b, 1) = '{' AND list_contains(json_keys(b), 'batch')
+  UNION ALL
+  SELECT request_id, NULL, NULL, CAST(b AS JSON) FROM ok WHERE left(b, 1) = '{' AND NOT list_contains(json_keys(b), 'batch')
+  UNION ALL
+  SELECT request_id, NULL, NULL, unnest(from_json(b, '["JSON"]')) FROM ok WHERE left(b, 1) = '['
+)
+SELECT request_id, sent_at AS "sentAt", page,
+  json_extract_string(e, '$.anonymousId') AS "anonymousId",
+  json_extract_string(e, '$.event') AS "event",
+  json_extract_string(e, '$.context.app.version') AS "context.app.version",
+  json_extract_string(e, '$.context.device.id') AS "context.device.id",
+  json_extract_string(e, '$.context.os.name') AS "context.os.name",
+  json_extract_string(e, '$.context.locale') AS "context.locale",
+  json_extract_string(e, '$.properties.business_zone') AS "properties.business_zone",
+  json_extract_string(e, '$.properties.vehicle_id') AS "properties.vehicle_id",
+  TRY_CAST(json_extract(e, '$.properties.battery_level') AS DOUBLE) AS "properties.battery_level",
+  from_json(json_extract(e, '$.properties.tags'), '["VARCHAR"]') AS "properties.tags",
+  json_extract_string(e, '$.receivedAt') AS "receivedAt",
+  json_extract_string(e, '$.createdAt') AS "createdAt"
+FROM details
+"""
+
+LOAD_SQL["api_event_details"] = API_EVENT_DETAILS_SQL
