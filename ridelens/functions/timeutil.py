@@ -41,3 +41,13 @@ def time_chunk(ts: Column, seconds: int) -> Column:
     """
     since_epoch = seconds_between(ts, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return F.coalesce(F.floor(since_epoch / F.lit(seconds)).cast("bigint"), F.lit(-(2**62)).cast("bigint"))
+
+
+def hour_start(ts: Column) -> Column:
+    """``ts`` truncated to the hour, as a timestamp without time zone (no zone involved)."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
+def week_start(ts: Column) -> Column:
+    """Monday on or before the date of ``ts``."""
+    return F.date_sub(F.next_day(F.to_date(ts), "Mon"), 7)

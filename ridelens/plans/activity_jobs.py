@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from ridelens.functions.keys import DEVICE_KEY, ENC_DEVICE, ENC_USER, USER_KEY, encoded_keys, entity_keys
 from ridelens.functions.text import fold_spelling
-from ridelens.functions.timeutil import seconds_double
+from ridelens.functions.timeutil import hour_start, seconds_double, week_start
 from ridelens.operators.identity import identity_clusters as _identity_clusters
 from ridelens.schema import EVENT_COLUMNS, RIDE_STARTED_FAILED, RIDE_STARTED_OK
 from ridelens.sources.parquet import load_events
@@ -28,7 +28,7 @@ def weekly_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly cohorts by first week seen and how many members are active each later week."""
     ev = load_events(spark, folder).filter(F.col("anonymous_id").isNotNull())
     active = ev.select(
-        F.lower("anonymous_id").alias("u"), F.to_date(F.date_trunc("week", "created_at")).alias("week")
+        F.lower("anonymous_id").alias("u"), week_start(F.col("created_at")).alias("week")
     ).distinct()
     cohorts = active.groupBy("u").agg(F.min("week").alias("cohort_week"))
     sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
@@ -145,7 +145,7 @@ def event_name_counts(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Events and distinct entities per hour and event name."""
     ev = _keyed(spark, folder)
-    return ev.groupBy(F.date_trunc("hour", "created_at").alias("hour"), "event_name").agg(
+    return ev.groupBy(hour_start(F.col("created_at")).alias("hour"), "event_name").agg(
         F.count(F.lit(1)).alias("events"), F.countDistinct(ENC_USER, ENC_DEVICE).alias("entities")
     )
 
