@@ -65,14 +65,17 @@ def sessions_per_entity(summary: DataFrame) -> DataFrame:
 
 def session_length_histogram(summary: DataFrame) -> DataFrame:
     """Sessions by number of events, with booked share and lower-median duration."""
+    from ridelens.operators.quantiles import exact_quantiles
+
     s = summary.withColumn(
         "_minutes", (F.col("session_end") - F.col("session_start")).cast("decimal(20,6)").cast("double") / 60.0
     )
     out = s.groupBy("event_count").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum(F.when(F.col("booked") == "Y", 1).otherwise(0)).cast("bigint").alias("booked_sessions"),
-        lower_quantile("_minutes", 0.5).alias("median_minutes"),
     )
+    medians = exact_quantiles(s, ["event_count"], "_minutes", {"median_minutes": 0.5})
+    out = out.join(medians.drop("n"), "event_count", "left")
     return out.select(
         "event_count",
         "sessions",

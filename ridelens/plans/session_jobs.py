@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ridelens.functions.keys import DEVICE_KEY, USER_KEY
 from ridelens.functions.timeutil import interval_seconds
 from ridelens.operators import journeys, summaries
-from ridelens.operators.quantiles import relative_quantiles
+from ridelens.operators.quantiles import exact_quantiles, relative_quantiles
 from ridelens.operators.sessions import sessionize
 from ridelens.schema import EVENT_COLUMNS, RIDE_DONE_OK, RIDE_STARTED_OK, APP_OPENED
 from ridelens.sources.parquet import load_events
@@ -156,12 +156,15 @@ def _timeline_values(events: DataFrame, name: str, anchor: str) -> DataFrame:
 def time_to_book_by_zone(spark: SparkSession, folder: str) -> DataFrame:
     """Seconds from app open to successful ride start, summarised per city."""
     v = _timeline_values(load_events(spark, folder), RIDE_STARTED_OK, APP_OPENED)
-    return v.groupBy("business_zoned").agg(
+    stats = v.groupBy("business_zoned").agg(
         F.count(F.lit(1)).alias("starts"),
         F.min("_seconds").alias("min_seconds"),
         F.max("_seconds").alias("max_seconds"),
         F.avg("_seconds").alias("mean_seconds"),
-        summaries.lower_quantile("_seconds", 0.5).cast("double").alias("median_seconds"),
+    )
+    medians = exact_quantiles(v, ["business_zoned"], "_seconds", {"median_seconds": 0.5}).drop("n")
+    return stats.join(medians, stats["business_zoned"].eqNullSafe(medians["business_zoned"]), "left").select(
+        stats["business_zoned"], "starts", "min_seconds", "max_seconds", "mean_seconds", "median_seconds"
     )
 
 
