@@ -21,11 +21,6 @@ def order_struct(df: DataFrame, ts: str = "created_at", tiebreak: list[str] | No
     return F.struct(*[F.col(c) for c in entity_order(df, ts, tiebreak)])
 
 
-def lower_quantile(col: str, q: float) -> Column:
-    """Exact lower quantile: smallest v with at least a fraction q of values <= v."""
-    return F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY `{col}`)")
-
-
 def session_summary(
     labelled: DataFrame,
     first_row_cols: tuple[str, ...] = (),

@@ -18,7 +18,8 @@ from ridelens.runtime import new_run_dir
 from ridelens.schema import EVENT_COLUMNS
 from ridelens.sinks import tables
 from ridelens.sources import payloads
-from ridelens.sources.delimited import FIELD_NAMES, normalize_nulls, read_delimited_lines
+from ridelens.sources import delimited
+from ridelens.sources.delimited import FIELD_NAMES, read_delimited_lines
 from ridelens.sources.fixed_width import read_fixed_width as _cut_fixed
 from ridelens.sources.parquet import load_events, read_table, spread
 
@@ -39,7 +40,7 @@ class LoadResult:
 
 def parsed_export_lines(lines: DataFrame) -> DataFrame:
     """Export lines split into text fields with NULL markers turned into NULL (keeps line_no)."""
-    return normalize_nulls(read_delimited_lines(spread(lines), keep_line_no=True))
+    return delimited.normalize_nulls(read_delimited_lines(spread(lines), keep_line_no=True))
 
 
 def conform_rows(parsed: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -56,7 +57,7 @@ def conform_rejects_rows(parsed: DataFrame, keep: tuple[str, ...] = ("line_id",
 
 def legacy_fields(lines: DataFrame) -> DataFrame:
     """Fixed-width lines cut into fields with NULL markers turned into NULL."""
-    return normalize_nulls(_cut_fixed(spread(lines)))
+    return delimited.normalize_nulls(_cut_fixed(spread(lines)))
 
 
 # --- loaders -------------------------------------------------------------------------------
@@ -184,9 +185,9 @@ def read_delimited(spark: SparkSession, folder: str) -> DataFrame:
     return read_delimited_lines(read_table(spark, folder, "event_lines"))
 
 
-def normalize_nulls_job(spark: SparkSession, folder: str) -> DataFrame:
+def normalize_nulls(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed export lines with missing-value markers turned into NULL."""
-    return normalize_nulls(read_delimited_lines(read_table(spark, folder, "event_lines")))
+    return delimited.normalize_nulls(read_delimited_lines(read_table(spark, folder, "event_lines")))
 
 
 def conform(spark: SparkSession, folder: str) -> DataFrame:
