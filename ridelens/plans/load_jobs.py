@@ -177,6 +177,30 @@ def incremental_append(batch: DataFrame, stored: DataFrame, target: str) -> tupl
     return spark.read.parquet(folder).select(*HASHED), counts
 
 
+def load_new_export_rows(lines: DataFrame, stored: DataFrame, target: str, quarantine_path: str) -> tuple[DataFrame, dict]:
+    """Validate export lines once: quarantine the rejects, append the new distinct rows to ``target``.
+
+    Returns the appended rows and the counts (lines rejected, batch rows,
+    rows already stored, rows appended).
+    """
+    checked = parsed_export_lines(lines)
+    x = checked.withColumn("_reason", validate.reject_reason(checked, "field_count")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        obs = Observation("rejected")
+        x.filter(F.col("_reason").isNotNull()).select("line_id", F.col("_reason").alias("reason")).observe(
+            obs, F.count(F.lit(1)).alias("rows")
+        ).write.mode("errorifexists").parquet(quarantine_path)
+        ok = x.filter(F.col("_reason").isNull())
+        batch = with_row_hash(validate.typed_events(ok)).select(*HASHED)
+        appended, counts = incremental_append(batch, stored, target)
+        counts["rejected"] = obs.get["rows"]
+    finally:
+        x.unpersist()
+    return appended, counts
+
+
 # --- (spark, folder) jobs -------------------------------------------------------------------
 
 
@@ -268,10 +292,9 @@ def new_rows(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Append new distinct export rows to a target holding the stored table's rows; returns them."""
     run = new_run_dir(spark, "incremental_load")
-    lines = read_table(spark, folder, "event_lines")
-    load_export_lines(lines, None, f"{run}/quarantine")
-    batch = load_export_lines(lines).accepted
-    appended, _ = incremental_append(batch, load_events(spark, folder), f"{run}/appended")
+    appended, _ = load_new_export_rows(
+        read_table(spark, folder, "event_lines"), load_events(spark, folder), f"{run}/appended", f"{run}/quarantine"
+    )
     return appended
 
 
