@@ -92,6 +92,10 @@ def sessionize(
             CHUNK: time_chunk(F.col(ts), chunk_seconds),
         }
     )
+    # The one shuffle of the rows, placed before any derived column so that the
+    # row branch and the chunk branch read identical exchange output whatever
+    # columns the caller keeps; Spark then runs it once and reuses it.
+    x = x.repartition(ENC_USER, ENC_DEVICE, CHUNK)
 
     part = _EK + [CHUNK]
     w = Window.partitionBy(*part).orderBy(*order)
