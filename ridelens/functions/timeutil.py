@@ -33,6 +33,10 @@ def gap_minute(later: Column, earlier: Column) -> Column:
     return F.floor((secs + F.lit(0.5).cast("decimal(2,1)")) / F.lit(60)).cast("int")
 
 
+# Slice index given to rows without a time.
+NULL_CHUNK = -(2**40)
+
+
 def time_chunk(ts: Column, seconds: int) -> Column:
     """Index of the ``seconds``-long slice of time holding ``ts``, never NULL.
 
@@ -40,7 +44,7 @@ def time_chunk(ts: Column, seconds: int) -> Column:
     time zone; NULL times fall into one slice of their own.
     """
     since_epoch = seconds_between(ts, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
-    return F.coalesce(F.floor(since_epoch / F.lit(seconds)).cast("bigint"), F.lit(-(2**62)).cast("bigint"))
+    return F.coalesce(F.floor(since_epoch / F.lit(seconds)).cast("bigint"), F.lit(NULL_CHUNK).cast("bigint"))
 
 
 def hour_start(ts: Column) -> Column:
