@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ridelens.functions.keys import DEVICE_KEY, ENC_DEVICE, ENC_USER, USER_KEY, encode_key, encoded_keys, entity_keys, entity_order
+from ridelens.functions.keys import DEVICE_KEY, ENC_DEVICE, ENC_USER, USER_KEY, encode_key, entity_keys, entity_order
 from ridelens.functions.text import matches_any
 from ridelens.functions.timeutil import seconds_double, time_chunk
-from ridelens.operators.sessions import sessionize
+from ridelens.operators.sessions import CHUNK, sessionize, split_busy_chunks
 from ridelens.operators.summaries import order_struct
 from ridelens.schema import (
     APP_OPENED,
@@ -216,27 +216,35 @@ def rating_after_ride(events: DataFrame, tiebreak: list[str] | None = None) -> D
 
 def next_in_entity(
     rows: DataFrame, value: Column, out: str, ts: str = "created_at", tiebreak: list[str] | None = None,
-    chunk_seconds: int = 3600,
+    chunk_seconds: int = 3600, max_chunk_rows: int | None = 10_000_000,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the entity's next row in entity order (NULL on the last).
 
-    Computed per (entity, hour) chunk with ``lead``; the last row of a chunk
-    takes the first value of the entity's next non-empty chunk from a small
-    per-chunk table, so a very active entity is spread over many tasks.
+    Computed per (entity, time slice) chunk with ``lead``, busy slices cut
+    finer as in :func:`sessionize`; the last row of a chunk takes the first
+    value of the entity's next chunk from a small per-chunk table, so a very
+    active entity is spread over many tasks.
     """
     order = entity_order(rows, ts, tiebreak)
-    x = encoded_keys(entity_keys(rows)).withColumn("_chunk", time_chunk(F.col(ts), chunk_seconds))
-    part = [ENC_USER, ENC_DEVICE, "_chunk"]
+    x = entity_keys(rows).withColumns(
+        {
+            ENC_USER: encode_key(F.col(USER_KEY)),
+            ENC_DEVICE: encode_key(F.col(DEVICE_KEY)),
+            "_base": time_chunk(F.col(ts), chunk_seconds),
+        }
+    )
+    x = split_busy_chunks(x, ts, chunk_seconds, max_chunk_rows)
+    part = [ENC_USER, ENC_DEVICE, CHUNK]
     w = Window.partitionBy(*part).orderBy(*order)
     x = x.withColumns({"_v": value, "_last_in_chunk": F.lead(F.lit(1)).over(w).isNull()})
     x = x.withColumn("_next_local", F.lead("_v").over(w))
     chunks = x.groupBy(*part).agg(F.min_by("_v", F.struct(*[F.col(c) for c in order])).alias("_c_first"))
     chunks = chunks.withColumn(
-        "_c_next_first", F.lead("_c_first").over(Window.partitionBy(ENC_USER, ENC_DEVICE).orderBy("_chunk"))
+        "_c_next_first", F.lead("_c_first").over(Window.partitionBy(ENC_USER, ENC_DEVICE).orderBy(CHUNK))
     ).select(*part, "_c_next_first")
     x = x.join(chunks, part, "inner")
     x = x.withColumn(out, F.when(F.col("_last_in_chunk"), F.col("_c_next_first")).otherwise(F.col("_next_local")))
-    return x.drop("_v", "_last_in_chunk", "_next_local", "_c_next_first", "_chunk", ENC_USER, ENC_DEVICE)
+    return x.drop("_v", "_last_in_chunk", "_next_local", "_c_next_first", CHUNK, ENC_USER, ENC_DEVICE)
 
 
 def open_conversion(events: DataFrame, tiebreak: list[str] | None = None) -> DataFrame:

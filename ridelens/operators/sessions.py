@@ -52,7 +52,7 @@ DONE_ANCHORS = (RIDE_STARTED_OK, RIDE_DONE_OK)
 _SLICES = 2**20
 
 
-def _split_busy_chunks(x: DataFrame, ts: str, chunk_seconds: int, max_chunk_rows: int | None) -> DataFrame:
+def split_busy_chunks(x: DataFrame, ts: str, chunk_seconds: int, max_chunk_rows: int | None) -> DataFrame:
     """Add CHUNK: the time slice of a row, with busy (entity, slice) pairs cut finer.
 
     Rows are counted per entity and slice (partial counts combine on the map
@@ -125,7 +125,7 @@ def sessionize(
             "_base": time_chunk(F.col(ts), chunk_seconds),
         }
     )
-    x = _split_busy_chunks(x, ts, chunk_seconds, max_chunk_rows)
+    x = split_busy_chunks(x, ts, chunk_seconds, max_chunk_rows)
     # The one shuffle of the rows, placed before any derived column so that the
     # row branch and the chunk branch read identical exchange output whatever
     # columns the caller keeps; Spark then runs it once and reuses it.

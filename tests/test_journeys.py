@@ -49,3 +49,24 @@ def test_funnel_counts_ordered_steps(spark):
     ]
     got = [(r["step"], r["sessions"], r["share"]) for r in journeys.booking_funnel(frame(spark, rows)).collect()]
     assert got == [(1, 2, 1.0), (2, 1, 0.5), (3, 1, 0.5), (4, 1, 0.5)]
+
+
+@pytest.mark.parametrize("max_chunk_rows", [None, 2])
+def test_next_in_entity_matches_sorting(spark, max_chunk_rows):
+    from pyspark.sql import functions as F
+
+    rows = random_rows(9, n=250)
+    got = journeys.next_in_entity(frame(spark, rows), F.col("event_name"), "_next", chunk_seconds=600,
+                                  max_chunk_rows=max_chunk_rows)
+    by = collections.defaultdict(list)
+    for r in rows:
+        k = tuple(None if r[c] is None else r[c].lower() for c in ("anonymous_id", "context_device_id"))
+        by[k].append(r)
+    want = []
+    for rs in by.values():
+        rs.sort(key=order_key)
+        for i, r in enumerate(rs):
+            want.append((r["created_at"], r["received_at"], r["anonymous_id"], r["event_name"],
+                         rs[i + 1]["event_name"] if i + 1 < len(rs) else None))
+    cols = ["created_at", "received_at", "anonymous_id", "event_name", "_next"]
+    assert sorted((tuple(r[c] for c in cols) for r in got.collect()), key=repr) == sorted(want, key=repr)
