@@ -53,8 +53,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     cur = _norm(edges.select("src", "dst")).checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(cur)).checkpoint()
-        # Settled when the edge set no longer changes.
-        changed = nxt.exceptAll(cur).limit(1).count() + cur.exceptAll(nxt).limit(1).count()
+        # Settled when the edge set no longer changes: one outer join finds any
+        # edge present on one side only (both sides are duplicate-free).
+        diff = cur.withColumn("_a", F.lit(1)).join(nxt.withColumn("_b", F.lit(1)), ["src", "dst"], "full_outer")
+        changed = diff.filter(F.col("_a").isNull() | F.col("_b").isNull()).limit(1).count()
         cur = nxt
         if changed == 0:
             break
