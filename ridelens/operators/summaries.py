@@ -58,21 +58,28 @@ def sessions_per_entity(summary: DataFrame) -> DataFrame:
     )
 
 
-def session_length_histogram(summary: DataFrame) -> DataFrame:
-    """Sessions by number of events, with booked share and lower-median duration."""
+def session_length_histogram(summary: DataFrame, group_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Sessions by number of events, with booked share and lower-median duration.
+
+    ``group_cols`` split the histogram further (for example by the city a
+    session is attributed to); NULL group values form their own group.
+    """
     from ridelens.operators.quantiles import exact_quantiles
 
+    keys = [*group_cols, "event_count"]
     s = summary.withColumn(
         "_minutes", (F.col("session_end") - F.col("session_start")).cast("decimal(20,6)").cast("double") / 60.0
     )
-    out = s.groupBy("event_count").agg(
+    out = s.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum(F.when(F.col("booked") == "Y", 1).otherwise(0)).cast("bigint").alias("booked_sessions"),
     )
-    medians = exact_quantiles(s, ["event_count"], "_minutes", {"median_minutes": 0.5})
-    out = out.join(medians.drop("n"), "event_count", "left")
+    medians = exact_quantiles(s, keys, "_minutes", {"median_minutes": 0.5}).drop("n")
+    medians = medians.select(*[F.col(k).alias(f"_m_{k}") for k in keys], "median_minutes")
+    on = [out[k].eqNullSafe(medians[f"_m_{k}"]) for k in keys]
+    out = out.join(medians, on, "left")
     return out.select(
-        "event_count",
+        *keys,
         "sessions",
         "booked_sessions",
         (F.col("booked_sessions") / F.col("sessions")).alias("booked_share"),

@@ -120,6 +120,14 @@ SELECT event_count, count(*) AS sessions,
 FROM sessions GROUP BY ALL
 """
 
+SESSION_LENGTH_HISTOGRAM_BY_ZONE_SQL = SESSION_ROWS_CTE + """
+SELECT first_zone AS business_zoned, event_count, count(*) AS sessions,
+  CAST(sum(CASE WHEN booked = 'Y' THEN 1 ELSE 0 END) AS BIGINT) AS booked_sessions,
+  sum(CASE WHEN booked = 'Y' THEN 1 ELSE 0 END) / count(*) AS booked_share,
+  quantile_disc((epoch_us(session_end) - epoch_us(session_start)) / 6e7, 0.5) AS median_minutes
+FROM sessions GROUP BY ALL
+"""
+
 BOOKING_RATE_BY_APP_VERSION_SQL = SESSION_ROWS_CTE + """
 SELECT first_version AS context_app_version, count(*) AS sessions,
   CAST(sum(CASE WHEN booked = 'Y' THEN 1 ELSE 0 END) AS BIGINT) AS booked_sessions,
@@ -411,6 +419,7 @@ REPORT_SQL = {
     "session_summary": SESSION_SUMMARY_SQL,
     "sessions_per_entity": SESSIONS_PER_ENTITY_SQL,
     "session_length_histogram": SESSION_LENGTH_HISTOGRAM_SQL,
+    "session_length_histogram_by_zone": SESSION_LENGTH_HISTOGRAM_BY_ZONE_SQL,
     "booking_rate_by_app_version": BOOKING_RATE_BY_APP_VERSION_SQL,
     "booking_rate_by_zone_day": BOOKING_RATE_BY_ZONE_DAY_SQL,
     "gap_threshold_sweep": GAP_THRESHOLD_SWEEP_SQL,

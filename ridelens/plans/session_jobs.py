@@ -96,6 +96,17 @@ def _summary_with_first(events: DataFrame, cols: tuple[str, ...]) -> DataFrame:
     return summaries.session_summary(sessionize(events), first_row_cols=cols)
 
 
+def session_length_histogram_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Session length histogram per city of the session's first event.
+
+    Lets analysts compare cities whose riders use the app differently: the
+    number of sessions of each length, the share that booked a ride and the
+    lower-median duration in minutes.
+    """
+    s = _summary_with_first(load_events(spark, folder), ("business_zoned",))
+    return summaries.session_length_histogram(s, ("business_zoned",))
+
+
 def booking_rate_by_app_version(spark: SparkSession, folder: str) -> DataFrame:
     """Share of booked sessions per app version of the session's first event."""
     s = _summary_with_first(load_events(spark, folder), ("context_app_version",))
