@@ -57,7 +57,8 @@ sessions AS (
     count(*) AS event_count,
     CASE WHEN max(is_booking) = 1 THEN 'Y' ELSE 'N' END AS booked,
     arg_min_null(business_zoned, rn) AS first_zone,
-    arg_min_null(context_app_version, rn) AS first_version
+    arg_min_null(context_app_version, rn) AS first_version,
+    arg_min_null(context_os_name, rn) AS first_os
   FROM labelled GROUP BY ALL
 )
 """
@@ -135,6 +136,13 @@ SELECT first_version AS context_app_version, count(*) AS sessions,
 FROM sessions GROUP BY ALL
 """
 
+BOOKING_RATE_BY_OS_SQL = SESSION_ROWS_CTE + """
+SELECT first_os AS context_os_name, count(*) AS sessions,
+  CAST(sum(CASE WHEN booked = 'Y' THEN 1 ELSE 0 END) AS BIGINT) AS booked_sessions,
+  sum(CASE WHEN booked = 'Y' THEN 1 ELSE 0 END) / count(*) AS booking_rate
+FROM sessions GROUP BY ALL
+"""
+
 BOOKING_RATE_BY_ZONE_DAY_SQL = SESSION_ROWS_CTE + """
 SELECT first_zone AS business_zoned, CAST(session_start AS DATE) AS session_date, count(*) AS sessions,
   CAST(sum(CASE WHEN booked = 'Y' THEN 1 ELSE 0 END) AS BIGINT) AS booked_sessions,
@@ -421,6 +429,7 @@ REPORT_SQL = {
     "session_length_histogram": SESSION_LENGTH_HISTOGRAM_SQL,
     "session_length_histogram_by_zone": SESSION_LENGTH_HISTOGRAM_BY_ZONE_SQL,
     "booking_rate_by_app_version": BOOKING_RATE_BY_APP_VERSION_SQL,
+    "booking_rate_by_os": BOOKING_RATE_BY_OS_SQL,
     "booking_rate_by_zone_day": BOOKING_RATE_BY_ZONE_DAY_SQL,
     "gap_threshold_sweep": GAP_THRESHOLD_SWEEP_SQL,
     "event_transitions": EVENT_TRANSITIONS_SQL,

@@ -113,6 +113,16 @@ def booking_rate_by_app_version(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.booking_rate(s, ["context_app_version"])
 
 
+def booking_rate_by_os(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of booked sessions per operating system of the session's first event.
+
+    Compares platforms the way the app-version report compares releases, so a
+    booking problem limited to one platform shows up on its own line.
+    """
+    s = _summary_with_first(load_events(spark, folder), ("context_os_name",))
+    return summaries.booking_rate(s, ["context_os_name"])
+
+
 def booking_rate_by_zone_day(spark: SparkSession, folder: str) -> DataFrame:
     """Share of booked sessions per city (of the first event) and start date."""
     s = _summary_with_first(load_events(spark, folder), ("business_zoned",))
