@@ -157,8 +157,10 @@ def identify_languages(documents: DataFrame) -> DataFrame:
 
 def keep_identified(documents: DataFrame) -> DataFrame:
     """Drop documents in no recognizable language; fill in the language of those that lack it."""
-    found = identify_languages(documents).filter(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*documents.columns)
+    rows = documents.select("doc_id", "text", "lang", F.struct(*documents.columns).alias("row"))
+    found = identify_languages(rows).filter(F.col("lang_pred") != UNKNOWN)
+    lang = F.coalesce("lang", "lang_pred").alias("lang")
+    return found.select(*[lang if c == "lang" else F.col("row")[c].alias(c) for c in documents.columns])
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

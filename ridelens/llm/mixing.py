@@ -20,6 +20,8 @@ from ridelens.sources.parquet import read_table
 MARGINS = ("source", "lang", "topic")
 #: Stands for all values of a column that have no target of their own.
 REST = "(rest)"
+#: So many values of a column, the largest by tokens, are told apart; the others count together.
+VALUES = 50
 #: Length of a document's word profile.
 PROFILE = 64
 
@@ -41,9 +43,11 @@ def with_topics(documents: DataFrame, topics: int) -> DataFrame:
     )
     if rows.isEmpty():
         return rows.drop("profile").withColumn("topic", F.lit("0"))
-    means = rows.groupBy("lang").agg(F.array(*[F.avg(F.col("profile")[i]) for i in range(PROFILE)]).alias("mean"))
-    means = means.withColumnRenamed("lang", "mean_lang")
-    centred = rows.join(means, F.col("lang").eqNullSafe(F.col("mean_lang"))).select(
+    # At most `VALUES` languages have a mean of their own, so the means can be broadcast.
+    own = F.when(F.col("lang").isin(list(largest(rows, "lang"))), F.col("lang")).otherwise(REST)
+    rows = rows.withColumn("group", own)
+    means = rows.groupBy("group").agg(F.array(*[F.avg(F.col("profile")[i]) for i in range(PROFILE)]).alias("mean"))
+    centred = rows.join(F.broadcast(means), "group").select(
         "doc_id",
         "source",
         "lang",
@@ -59,18 +63,22 @@ def with_topics(documents: DataFrame, topics: int) -> DataFrame:
     )
 
 
-def flattened_shares(rows: DataFrame, column: str, power: float, values: int = 50) -> dict[str, float]:
-    """Targets for the ``values`` largest values of a column: their share of tokens to a power.
+def largest(rows: DataFrame, column: str) -> dict[str, int]:
+    """The tokens of a column's `VALUES` largest values."""
+    sums = rows.groupBy(F.col(column).alias("value")).agg(F.sum("tokens").alias("tokens"))
+    top = sums.filter("value IS NOT NULL AND tokens > 0").orderBy(F.desc("tokens"), "value").limit(VALUES)
+    return {r["value"]: r["tokens"] for r in top.collect()}
+
+
+def flattened_shares(rows: DataFrame, column: str, power: float) -> dict[str, float]:
+    """Targets for a column's largest values: their share of tokens to a power.
 
     A power below 1 gives small ones more weight; all other values together
     count as one more.
     """
-    sums = rows.groupBy(F.col(column).alias("value")).agg(F.sum("tokens").alias("tokens"))
-    total = rows.agg(F.sum("tokens")).first()[0] or 0
-    top = sums.filter("value IS NOT NULL AND tokens > 0").orderBy(F.desc("tokens"), "value").limit(values).collect()
-    shares = {r["value"]: (r["tokens"] / total) ** power for r in top}
-    rest = total - sum(r["tokens"] for r in top)
-    return shares | ({REST: (rest / total) ** power} if rest > 0 else {})
+    found, total = largest(rows, column), rows.agg(F.sum("tokens")).first()[0] or 0
+    rest = total - sum(found.values())
+    return {value: (n / total) ** power for value, n in (found | ({REST: rest} if rest else {})).items()}
 
 
 def rake(tokens: np.ndarray, codes: np.ndarray, targets: list[np.ndarray], keep: float) -> np.ndarray:

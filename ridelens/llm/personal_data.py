@@ -87,7 +87,10 @@ def stretches(text: str) -> list[tuple[int, int]]:
 
 
 def features(span: str, before: str, after: str) -> list[float]:
-    """What a candidate span looks like as a whole, and whether it cuts through a word."""
+    """What a candidate span looks like as a whole, and whether it cuts through a word.
+
+    The second to fifth tell, in the order of `KINDS`, which kinds it can be at all.
+    """
     digits, parts = _digits(span), span.split(".")
     name, at, host = span.partition("@")
     address = bool(at) and bool(LOCAL_PART.match(name)) and bool(DOMAIN.fullmatch(host))
@@ -108,7 +111,7 @@ def features(span: str, before: str, after: str) -> list[float]:
     ]
 
 
-N_FEATURES = 12
+N_FEATURES, POSSIBLE = 12, slice(1, 5)
 
 
 def candidates(text: str) -> tuple[int, list[tuple[int, int, int, int]], np.ndarray]:
@@ -121,8 +124,15 @@ def candidates(text: str) -> tuple[int, list[tuple[int, int, int, int]], np.ndar
         for j in range(i + 1, min(i + MAX_PIECES, len(cuts) - 1) + 1)
         if text[cuts[j] - 1].isalnum() and cuts[j] - cuts[i] > 5
     ]
-    rows = [features(text[a:b], text[a - 1 : a], text[b : b + 1]) for _, _, a, b in spans]
-    return len(cuts) - 1, spans, np.array(rows, np.float64).reshape(-1, N_FEATURES)
+    rows = [features(text[a:b], text[max(a - 1, 0) : a], text[b : b + 1]) for _, _, a, b in spans]
+    x = np.array(rows, np.float64).reshape(-1, N_FEATURES)
+    possible = np.flatnonzero(x[:, POSSIBLE].any(1))
+    return len(cuts) - 1, [spans[s] for s in possible], x[possible]
+
+
+def span_scores(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Score of each span as each kind; kinds that it can't be are out of the question."""
+    return np.where(x[:, POSSIBLE] > 0, x @ weights, -1e9)
 
 
 def decode(text: str, weights: np.ndarray) -> list[Span]:
@@ -130,7 +140,7 @@ def decode(text: str, weights: np.ndarray) -> list[Span]:
     n, spans, x = candidates(text)
     if not spans:
         return []
-    scores = x @ weights
+    scores = span_scores(x, weights)
     kinds, scores = scores.argmax(1), scores.max(1)
     by_end: dict[int, list[int]] = {}
     for s, (_, end, _, _) in enumerate(spans):
@@ -172,7 +182,7 @@ def train(examples: list[str], rounds: int = 12, rate: float = 0.5) -> np.ndarra
     for _ in range(rounds):
         gradient = -0.01 * weights
         for n, spans, x, truth in prepared:
-            scores = x @ weights
+            scores = span_scores(x, weights)
             total = np.logaddexp.reduce(scores, axis=1)
             ahead, behind = np.zeros(n + 1), np.zeros(n + 1)
             order = sorted(range(len(spans)), key=lambda s: spans[s][1])

@@ -139,7 +139,7 @@ def top_k(
     # Every candidate block goes to every lane, every query block to one.
     spread = stored.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     bits = max(BIN_BITS, int(2 * reach + 2).bit_length())
-    bottom = int(-reach) - 1
+    bottom = max(int(-reach) - 1, int(OWN) + 1)
     n = (F.octet_length("query_ids") / 8).cast("int")
     asked = asked.withColumn("low", F.array_repeat(F.lit(bottom).cast("long"), n))
 
