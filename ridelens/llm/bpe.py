@@ -25,8 +25,8 @@ from ridelens.sources.parquet import read_table
 TOKENIZER = "word_bpe_49k.json"
 #: Bytes that the rolling hash covers, and words per passage on average (both powers of two).
 WINDOW, WORDS = 16, 128
-#: Words and passages that a worker remembers before it starts afresh: some 130 and 50 MB.
-WORDS_KEPT, PASSAGES_KEPT = 700_000, 25_000
+#: Words and passages that a worker remembers before it starts afresh: some 80 and 20 MB.
+WORDS_KEPT, PASSAGES_KEPT = 400_000, 10_000
 #: Rows that a worker handles at a time.
 ROWS = 256
 
