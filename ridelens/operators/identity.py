@@ -41,17 +41,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _norm(out)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node of its component.
 
-    ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` (strings).
-    Returns ``node`` and ``component``.  Raises if the rounds do not settle.
+    ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` of the same type.
+    Returns ``node`` and ``component``.
     """
     spark = nodes.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         raise RuntimeError("connected_components needs a checkpoint folder (spark.checkpoint.dir)")
     cur = _norm(edges.select("src", "dst")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(cur)).checkpoint()
         # Settled when the edge set no longer changes: one outer join finds any
         # edge present on one side only (both sides are duplicate-free).
@@ -60,8 +60,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         cur = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError("connected components did not settle")
     # After settling every edge points from a node to its component's smallest node.
     labels = cur.groupBy("src").agg(F.min("dst").alias("component"))
     out = nodes.select("node").distinct().join(labels, nodes["node"] == labels["src"], "left")

@@ -81,20 +81,13 @@ def booking_funnel(events: DataFrame, steps: tuple[str, ...] = FUNNEL_STEPS, tie
     return events.sparkSession.createDataFrame(data, "step int, event_name string, sessions bigint, share double")
 
 
-# Sessions up to this many events carry their path from the first pass; longer
-# ones are fingerprinted like all others and fetched in full only if they rank.
-PATH_HEAD = 1000
-
-
 def session_paths(events: DataFrame, top: int = 20, tiebreak: list[str] | None = None) -> DataFrame:
     """The ``top`` most frequent event sequences of sessions.
 
     Each session is fingerprinted by order-aware sums of 64-bit hashes of
     (position, name) pairs plus its length, all distributive aggregates, and
-    collects at most its first ``PATH_HEAD`` events.  Paths are counted per
-    fingerprint; ranking uses the collected path, which is the whole path for
-    all but very long sessions.  When a long session's path ranks (or ties at
-    the cut), the rows of those few sessions are fetched to order them exactly.
+    sessions are counted per fingerprint.  Only for fingerprints that reach the
+    cut, ties included, are the events of one session fetched to name the path.
     """
     from ridelens.runtime import ensure_checkpoint_dir
 
@@ -104,41 +97,23 @@ def session_paths(events: DataFrame, top: int = 20, tiebreak: list[str] | None =
     elem = encode_key(F.col("event_name"))
     h1 = F.xxhash64(F.col("pos_in_session"), elem).cast("decimal(20,0)")
     h2 = F.xxhash64(F.lit("second"), elem, F.col("pos_in_session")).cast("decimal(20,0)")
-    head = F.collect_list(
-        F.when(F.col("pos_in_session") < PATH_HEAD, F.struct("pos_in_session", "event_name"))
-    )
-    per_session = labelled.groupBy(*_SESSION_ENC).agg(
-        F.count(F.lit(1)).alias("_len"), F.sum(h1).alias("_h1"), F.sum(h2).alias("_h2"), head.alias("_head")
-    )
     prints = (
-        per_session.groupBy("_len", "_h1", "_h2")
-        .agg(
-            F.count(F.lit(1)).alias("sessions"),
-            F.min(F.struct(*_SESSION_ENC)).alias("_rep"),
-            F.first("_head").alias("_head"),
-        )
-        .withColumn("path", F.transform(F.array_sort("_head"), lambda e: e["event_name"]))
-        .withColumn("_long", F.col("_len") > PATH_HEAD)
-        .drop("_head")
+        labelled.groupBy(*_SESSION_ENC)
+        .agg(F.count(F.lit(1)).alias("_len"), F.sum(h1).alias("_h1"), F.sum(h2).alias("_h2"))
+        .groupBy("_len", "_h1", "_h2")
+        .agg(F.count(F.lit(1)).alias("sessions"), F.min(F.struct(*_SESSION_ENC)).alias("_rep"))
         .checkpoint()
     )
-    order = [F.col("sessions").desc(), F.col("path").asc()]
-    cut = prints.orderBy(*order).limit(top).agg(F.min("sessions").alias("c")).first()["c"]
+    cut = prints.orderBy(F.desc("sessions")).limit(top).agg(F.min("sessions")).first()[0]
     if cut is None:
         return events.sparkSession.createDataFrame([], "rank int, path array<string>, sessions bigint")
-    cands = prints.filter(F.col("sessions") >= cut)
-    long_reps = cands.filter(F.col("_long")).select(*[F.col(f"_rep.{c}").alias(c) for c in _SESSION_ENC])
-    if long_reps.limit(1).count() > 0:
-        full = labelled.join(long_reps, _SESSION_ENC, "left_semi").groupBy(*_SESSION_ENC).agg(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct("pos_in_session", "event_name"))), lambda e: e["event_name"]
-            ).alias("_full")
-        )
-        keyed = cands.select("*", *[F.col(f"_rep.{c}").alias(c) for c in _SESSION_ENC])
-        cands = keyed.join(full, _SESSION_ENC, "left").withColumn("path", F.coalesce("_full", "path"))
-    ranked = cands.select("sessions", "path").orderBy(*order).limit(top)
+    chosen = prints.filter(F.col("sessions") >= cut).select("_rep.*", "sessions")
+    steps = F.array_sort(F.collect_list(F.struct("pos_in_session", "event_name")))
+    paths = labelled.join(chosen, _SESSION_ENC).groupBy(*_SESSION_ENC, "sessions").agg(steps.alias("_steps"))
+    order = [F.col("sessions").desc(), F.col("path").asc()]
+    ranked = paths.select("sessions", F.transform("_steps", lambda e: e["event_name"]).alias("path"))
     w = Window.partitionBy(F.lit(1)).orderBy(*order)
-    return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "path", "sessions")
+    return ranked.orderBy(*order).limit(top).select(F.row_number().over(w).cast("int").alias("rank"), "path", "sessions")
 
 
 def gap_threshold_sweep(

@@ -168,12 +168,16 @@ def incremental_append(batch: DataFrame, stored: DataFrame, target: str) -> tupl
         seen = stored_hashes(existing).join(rows.select("col_hash").distinct(), "col_hash", "left_semi").distinct()
         new = counted.join(seen, "col_hash", "left_anti").dropDuplicates(["col_hash"])
         obs_new = Observation("appended")
+        already_stored = rows.join(seen, "col_hash", "left_semi").count()
         folder = tables.append(new.observe(obs_new, F.count(F.lit(1)).alias("rows")), target)
     finally:
         rows.unpersist()
-    appended = obs_new.get["rows"]
-    counts = {"batch_rows": obs_batch.get["rows"], "appended": appended}
-    counts["already_stored"] = counts["batch_rows"] - appended
+    # A batch row that is neither repeats another row of the batch.
+    counts = {
+        "batch_rows": obs_batch.get["rows"],
+        "appended": obs_new.get["rows"],
+        "already_stored": already_stored,
+    }
     return spark.read.parquet(folder).select(*HASHED), counts
 
 

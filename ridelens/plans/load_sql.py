@@ -38,7 +38,7 @@ raw AS (
 ),
 split AS (
   SELECT line_id, file_name, line_no,
-    list_transform(regexp_extract_all(';' || t, ';("(?:[^"]|"")*"|[^;]*)', 1),
+    list_transform(regexp_extract_all(';' || t, ';((?:[^;"]|"[^"]*(?:"|$))*)', 1),
       lambda f: CASE WHEN starts_with(f, '"') AND ends_with(f, '"') AND length(f) >= 2
                 THEN replace(substring(f, 2, length(f) - 2), '""', '"') ELSE f END) AS f
   FROM raw WHERE t <> ''
@@ -228,13 +228,14 @@ json_rows AS (
   FROM json_elems
 ),
 text_lines AS (
-  SELECT request_id, content_type, generate_subscripts(string_split(b, chr(10)), 1) AS pos,
-    unnest(string_split(b, chr(10))) AS line
-  FROM ok WHERE left(b, 1) NOT IN ('{', '[')
+  SELECT request_id, content_type, generate_subscripts(string_split(t, chr(10)), 1) AS pos,
+    unnest(string_split(t, chr(10))) AS line
+  FROM (SELECT *, CASE WHEN content_type = 'text/plain' THEN body ELSE b END AS t FROM ok)
+  WHERE left(b, 1) NOT IN ('{', '[')
 ),
 csv_split AS (
   SELECT request_id,
-    list_transform(regexp_extract_all(';' || regexp_replace(line, '\\r$', ''), ';("(?:[^"]|"")*"|[^;]*)', 1),
+    list_transform(regexp_extract_all(';' || regexp_replace(line, '\\r$', ''), ';((?:[^;"]|"[^"]*(?:"|$))*)', 1),
       lambda f: CASE WHEN starts_with(f, '"') AND ends_with(f, '"') AND length(f) >= 2
                 THEN replace(substring(f, 2, length(f) - 2), '""', '"') ELSE f END) AS f
   FROM text_lines WHERE content_type = 'text/csv' AND pos > 1 AND regexp_replace(line, '\\r$', '') <> ''

@@ -45,14 +45,24 @@ def ensure_table(spark: SparkSession, path: str) -> None:
 
 
 def read_appended(
-    spark: SparkSession, path: str, columns: list[str] | None = None, schema: T.StructType = HASHED_EVENT_SCHEMA
+    spark: SparkSession,
+    path: str,
+    columns: list[str] | None = None,
+    schema: T.StructType = HASHED_EVENT_SCHEMA,
+    without_load: str | None = None,
 ) -> DataFrame:
-    """All rows of an append-only table (every committed load folder); empty if none yet."""
+    """All rows of an append-only table (every committed load folder); empty if none yet.
+
+    The schema is given rather than inferred: a write that stopped midway leaves
+    a folder without files, which has no rows.  ``without_load`` leaves out one
+    load by its id.
+    """
+    names = columns or schema.fieldNames()
     if not _load_folders(spark, path):
-        empty = spark.createDataFrame([], schema)
-        return empty.select(*(columns or empty.columns))
-    df = spark.read.option("basePath", path).parquet(path)
-    return df.select(*(columns or [c for c in df.columns if c != "load_id"]))
+        return spark.createDataFrame([], schema).select(*names)
+    typed = T.StructType([*schema.fields, T.StructField("load_id", T.StringType())])
+    rows = spark.read.schema(typed).option("basePath", path).parquet(path)
+    return rows.filter(~F.col("load_id").eqNullSafe(F.lit(without_load))).select(*names)
 
 
 def append(df: DataFrame, path: str, load_id: str | None = None) -> str:

@@ -26,11 +26,13 @@ def strip_one_cr(line: Column) -> Column:
 def split_fields(line: Column, sep: str = ";") -> Column:
     """Split a line at ``sep`` outside double quotes and unquote each field.
 
-    The line is prefixed with the separator and scanned once for
-    ``sep`` + (quoted field | unquoted run), which is linear in the line length.
-    A quoted field loses its quotes and each doubled quote inside becomes one.
+    The line is prefixed with the separator and scanned once for fields made of
+    unquoted runs and quoted parts; the possessive quantifiers keep the scan
+    linear and its stack flat, however long a field is.  An open quote reaches
+    to the end of the line.  A field that is quoted as a whole loses its quotes
+    and each doubled quote inside becomes one; any other is kept as written.
     """
-    token = f'{sep}("(?:[^"]|"")*"|[^{sep}]*)'
+    token = rf'{sep}((?:[^{sep}"]++|"[^"]*+(?:"|\z))*+)'
     parts = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(token), 1)
     return F.transform(
         parts,

@@ -25,9 +25,18 @@ def brute_paths(rows, top=20):
     return [(i + 1, list(p), n) for i, (p, n) in enumerate(ranked)]
 
 
-@pytest.mark.parametrize("head", [1000, 2])
-def test_paths_match_brute_force(spark, monkeypatch, head):
-    monkeypatch.setattr(journeys, "PATH_HEAD", head)
+def test_long_sessions_rank_with_their_whole_path(spark):
+    from tests.fixtures import event
+
+    # Made-up sessions: two of 1,500 equal steps, which differ from a third in the last one only.
+    times = [f"2020-06-01 10:{i // 60:02}:{i % 60:02}" for i in range(1500)]
+    rows = [event(user, "D", t, "Scooter Selected") for user in "ABC" for t in times[:-1]]
+    rows += [event(user, "D", times[-1], "last" if user == "C" else "end") for user in "ABC"]
+    got = journeys.session_paths(frame(spark, rows), top=2).collect()
+    assert [(r["sessions"], len(r["path"]), r["path"][-1]) for r in got] == [(2, 1500, "end"), (1, 1500, "last")]
+
+
+def test_paths_match_brute_force(spark):
     rows = random_rows(5, n=400)
     got = [(r["rank"], r["path"], r["sessions"]) for r in journeys.session_paths(frame(spark, rows), top=5).collect()]
     assert got == brute_paths(rows, top=5)

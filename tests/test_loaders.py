@@ -1,11 +1,12 @@
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from ridelens.functions.hashing import record_text, row_hash
 from ridelens.plans import load_jobs
 from ridelens.sources import payloads
-from ridelens.sources.delimited import normalize_nulls, read_delimited_lines
+from ridelens.sources.delimited import normalize_nulls, read_delimited_lines, split_fields
 from ridelens.sources.fixed_width import read_fixed_width
 from tests.fixtures import event, frame
 
@@ -141,3 +142,52 @@ def test_drop_columns_rejects_unknown(spark):
         pass
     else:
         raise AssertionError("unknown column accepted")
+
+
+def test_lines_split_outside_quotes_whatever_their_length(spark):
+    long, doubled = "x;" * 500_000, '""' * 200_000
+    # Made-up lines: quotes inside fields, an open quote, and very long quoted fields.
+    cases = [
+        ('a;"b;c";d', ["a", "b;c", "d"]),
+        ('"ab"cd;e', ['"ab"cd', "e"]),
+        ('"ab"c;d"e', ['"ab"c', 'd"e']),
+        ('"ab"c;"d;e', ['"ab"c', '"d;e']),
+        ('"say ""hi""";;', ['say "hi"', "", ""]),
+        (f'1;"{long}";2', ["1", long, "2"]),
+        (f'"{doubled}";2', ['"' * 200_000, "2"]),
+    ]
+    lines = spark.createDataFrame([(i, line) for i, (line, _) in enumerate(cases)], "i int, line string")
+    got = {r.i: r.fields for r in lines.select("i", split_fields(F.col("line")).alias("fields")).collect()}
+    assert [got[i] == fields for i, (_, fields) in enumerate(cases)] == [True] * len(cases)
+
+
+def test_json_bodies_hold_one_value(spark):
+    # Made-up bodies: complete values with something behind them.
+    bodies = {'{"event": "a"}': None, ' [{"event": "a"}] ': None, '{"event": "a"} x': "bad_json",
+              '[{"event": "a"}] x': "bad_json", '{"event": "a"}{"event": "b"}': "bad_json", '{"event": "a"},{}': "bad_json"}
+    rows = spark.createDataFrame([(i, 200, "application/json", b) for i, b in enumerate(bodies)],
+                                 "request_id long, status int, content_type string, body string")
+    assert {r.body: r._reason for r in payloads.classify(rows).collect()} == bodies
+
+
+def test_fixed_width_body_may_start_with_a_null_field(spark):
+    # A made-up record whose first 36 characters, the install id, are blank.
+    record = " " * 36 + "Berlin " + "3.1.13" + "D".ljust(36) + "iOS".ljust(7) + "Map Viewed".ljust(51) + "2020-06-01 10:00:00".ljust(26) * 2
+    rows = spark.createDataFrame([(1, 200, "text/plain", record, dt.datetime(2020, 6, 1))],
+                                 "request_id long, status int, content_type string, body string, fetched_at timestamp")
+    got = payloads.decode_events(rows).first()
+    assert (got.anonymous_id, got.business_zoned, got.context_device_id) == (None, "Berlin", "D")
+    assert got.created_at.startswith("2020-06-01 10:00:00")
+
+
+def test_append_restarts_after_a_write_that_stopped_midway(spark, scratch_dir):
+    target = f"{scratch_dir}/events"
+    (Path(target) / "load_id=stopped" / "_temporary").mkdir(parents=True)
+    stored = frame(spark, [event("A", "D", "2020-06-01 10:00:00", "Map Viewed")])
+    again = [event("A", "D", "2020-06-01 10:00:00", "Map Viewed"), *[event("B", "D", "2020-06-01 11:00:00", "Map Viewed")] * 2]
+    batch = load_jobs.with_row_hash(frame(spark, again))
+    appended, counts = load_jobs.incremental_append(batch, stored, target)
+    assert appended.count() == 1
+    assert counts == {"batch_rows": 3, "appended": 1, "already_stored": 1}
+    _, counts = load_jobs.incremental_append(batch, stored, target)
+    assert counts == {"batch_rows": 3, "appended": 0, "already_stored": 3}
