@@ -52,6 +52,11 @@ def hour_start(ts: Column) -> Column:
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
+def millisecond_start(ts: Column) -> Column:
+    """``ts`` cut down to the millisecond, without involving a time zone."""
+    return ts - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), ts) % F.lit(0.001).cast("decimal(4,3)"))
+
+
 def week_start(ts: Column) -> Column:
     """Monday on or before the date of ``ts``."""
     return F.date_sub(F.next_day(F.to_date(ts), "Mon"), 7)

@@ -60,8 +60,9 @@ def apply_fixes(events: DataFrame, fixes: DataFrame, ops: tuple[str, ...] = ("up
 def fix_counts(events: DataFrame, fixes: DataFrame) -> DataFrame:
     """Rows updated, rows deleted and winning requests that matched no row (one row)."""
     win = winning_fixes(fixes)
-    keys = events.select(*FIX_KEY).withColumns(_key_cols()).groupBy(*_JOIN_KEYS).agg(F.count(F.lit(1)).alias("_n"))
-    j = win.join(keys, _JOIN_KEYS, "left")
+    # Events are cut down to those with a request before they are grouped.
+    hit = events.select(*FIX_KEY).withColumns(_key_cols()).join(win.select(*_JOIN_KEYS), _JOIN_KEYS, "left_semi")
+    j = win.join(hit.groupBy(*_JOIN_KEYS).agg(F.count(F.lit(1)).alias("_n")), _JOIN_KEYS, "left")
     return j.agg(
         F.sum(F.when(F.col("_op") == "update", F.col("_n")).otherwise(0)).alias("rows_updated"),
         F.sum(F.when(F.col("_op") == "delete", F.col("_n")).otherwise(0)).alias("rows_deleted"),

@@ -7,10 +7,11 @@ map side, so a large session or entity never has to sit in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ridelens.functions.keys import DEVICE_KEY, USER_KEY, entity_order
 from ridelens.functions.text import matches_any
+from ridelens.functions.timeutil import seconds_double, time_chunk
 from ridelens.schema import BOOKING_SUBSTRINGS
 
 SESSION_KEY = [USER_KEY, DEVICE_KEY, "sess_count"]
@@ -94,3 +95,34 @@ def booking_rate(summary: DataFrame, group_cols: list[str]) -> DataFrame:
         F.sum(F.when(F.col("booked") == "Y", 1).otherwise(0)).cast("bigint").alias("booked_sessions"),
     )
     return out.withColumn("booking_rate", F.col("booked_sessions") / F.col("sessions"))
+
+
+def booking_recovery(sessions: DataFrame) -> DataFrame:
+    """Per session of a known user without a booking, the same user's next booked session on any device.
+
+    Booked sessions are looked for in the hour in which the session ends, then in
+    the user's later hours, of which only the first booking each is compared.  So
+    no task holds all sessions of one user.  ``sessions`` is read several times
+    and should be a stored table.
+    """
+    booked = F.col("booked") == "Y"
+    rows = sessions.filter(F.col(USER_KEY).isNotNull()).withColumn(
+        "at", F.when(booked, F.col("session_start")).otherwise(F.col("session_end"))
+    )
+    rows = rows.withColumn("hour", time_chunk(F.col("at"), 3600)).withColumn("start", F.when(booked, F.col("at")))
+    # Latest first; at equal times 'N' comes before 'Y', so only strictly later bookings count.
+    same_hour = Window.partitionBy(USER_KEY, "hour").orderBy(F.desc("at"), "booked").rowsBetween(Window.unboundedPreceding, 0)
+    later_hours = Window.partitionBy(USER_KEY).orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    hours = rows.groupBy(USER_KEY, "hour").agg(F.min("start").alias("first"))
+    hours = hours.select(USER_KEY, "hour", F.min("first").over(later_hours).alias("beyond"))
+    found = rows.withColumn("within", F.min("start").over(same_hour)).filter(~booked).join(hours, [USER_KEY, "hour"])
+    found = found.withColumn("next_booked_start", F.coalesce("within", "beyond"))
+    return found.select(
+        USER_KEY,
+        DEVICE_KEY,
+        "sess_count",
+        "session_end",
+        F.col("next_booked_start").isNotNull().alias("recovered"),
+        "next_booked_start",
+        seconds_double(F.col("next_booked_start"), F.col("session_end")).alias("seconds_to_booking"),
+    )

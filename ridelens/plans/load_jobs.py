@@ -7,32 +7,38 @@ under the session's checkpoint folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
 from ridelens.functions.hashing import with_row_hash
+from ridelens.functions.keys import DEVICE_KEY, USER_KEY, entity_keys
+from ridelens.functions.timeutil import millisecond_start
 from ridelens.operators import validate
 from ridelens.runtime import new_run_dir
 from ridelens.schema import EVENT_COLUMNS
 from ridelens.sinks import tables
 from ridelens.sources import payloads
 from ridelens.sources import delimited
-from ridelens.sources.delimited import FIELD_NAMES, read_delimited_lines
+from ridelens.sources.delimited import FIELD_NAMES, read_delimited_lines, split_lines
 from ridelens.sources.fixed_width import read_fixed_width as _cut_fixed
-from ridelens.sources.parquet import load_events, read_table, spread
+from ridelens.sources.parquet import load_events, read_table
+from ridelens.sources.text_files import read_text_lines
 
 HASHED = EVENT_COLUMNS + ["col_hash"]
+# Whose values count first where copies of one event differ.
+SOURCE_ORDER = ["stored", "export", "legacy", "api"]
 
 
 @dataclass
 class LoadResult:
-    """Accepted rows (lazy), the quarantine folder and the counts observed during the write."""
+    """The rows that a load appended, where it put rejected input, and how many rows it read, took and refused."""
 
     accepted: DataFrame
-    quarantine_path: str | None
-    counts: dict
+    quarantine_path: str
+    counts: dict[str, int]
 
 
 # --- parsing steps -------------------------------------------------------------------------
@@ -40,7 +46,7 @@ class LoadResult:
 
 def parsed_export_lines(lines: DataFrame) -> DataFrame:
     """Export lines split into text fields with NULL markers turned into NULL (keeps line_no)."""
-    return delimited.normalize_nulls(read_delimited_lines(spread(lines), keep_line_no=True))
+    return delimited.normalize_nulls(read_delimited_lines(lines, keep=("line_id", "file_name", "line_no")))
 
 
 def conform_rows(parsed: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -57,94 +63,125 @@ def conform_rejects_rows(parsed: DataFrame, keep: tuple[str, ...] = ("line_id",
 
 def legacy_fields(lines: DataFrame) -> DataFrame:
     """Fixed-width lines cut into fields with NULL markers turned into NULL."""
-    return delimited.normalize_nulls(_cut_fixed(spread(lines)))
+    return delimited.normalize_nulls(_cut_fixed(lines))
 
 
 # --- loaders -------------------------------------------------------------------------------
 
 
-def _load(checked: DataFrame, keep: tuple[str, ...], target: str | None, quarantine_path: str | None,
-          field_count: str | None) -> LoadResult:
+def _load(parsed: DataFrame, keep: tuple[str, ...], target: str, quarantine_path: str, field_count: str | None = None,
+          reject_keep: tuple[str, ...] | None = None, undecoded: DataFrame | None = None) -> LoadResult:
     """Validate text rows, write rejects to quarantine and append accepted, hashed rows.
 
-    The validated rows are kept (memory, then disk) only while the quarantine
-    and the append are written, so the input is parsed once for both; lost
-    blocks are recomputed from the input.
+    ``keep`` are columns that lead an accepted row back to its input; they are
+    stored with it.  ``undecoded`` is further rejected input with a reason.  The
+    validated rows are kept (memory, then disk) only while the quarantine and
+    the append are written, so the input is parsed once for both; lost blocks
+    are recomputed from the input.
     """
-    x = checked.withColumn("_reason", validate.reject_reason(checked, field_count))
-    writes = quarantine_path is not None or target is not None
-    if writes:
-        x = x.persist(StorageLevel.MEMORY_AND_DISK)
-    ok, bad = x.filter(F.col("_reason").isNull()), x.filter(F.col("_reason").isNotNull())
-    accepted = with_row_hash(validate.typed_events(ok, keep=keep)).select(*HASHED, *keep)
-    counts = {}
+    spark = parsed.sparkSession
+    x = parsed.withColumn("_reason", validate.reject_reason(parsed, field_count)).persist(StorageLevel.MEMORY_AND_DISK)
+    bad = x.filter(F.col("_reason").isNotNull()).select(*(reject_keep or keep), F.col("_reason").alias("reason"))
+    if undecoded is not None:
+        bad = bad.unionByName(undecoded)
+    ok = validate.typed_events(x.filter(F.col("_reason").isNull()), keep=keep)
+    accepted = with_row_hash(ok).select(*HASHED, *keep)
+    tables.ensure_table(spark, target, accepted.schema)
     try:
-        if quarantine_path is not None:
-            obs = Observation("rejected")
-            bad.select(*keep, F.col("_reason").alias("reason")).observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(
-                "errorifexists"
-            ).parquet(quarantine_path)
-            counts["rejected"] = obs.get["rows"]
-        if target is not None:
-            tables.ensure_table(checked.sparkSession, target)
-            obs = Observation("accepted")
-            tables.append(accepted.select(*HASHED).observe(obs, F.count(F.lit(1)).alias("rows")), target)
-            counts["accepted"] = obs.get["rows"]
+        rejected_rows, accepted_rows = Observation("rejected"), Observation("accepted")
+        one = F.count(F.lit(1)).alias("rows")
+        bad.observe(rejected_rows, one).write.mode("errorifexists").parquet(quarantine_path)
+        loaded = tables.append(accepted.observe(accepted_rows, one), target)
+        counts = {"accepted": accepted_rows.get["rows"], "rejected": rejected_rows.get["rows"]}
     finally:
-        if writes:
-            x.unpersist()
-    return LoadResult(accepted, quarantine_path, counts)
+        x.unpersist()
+    return LoadResult(spark.read.schema(accepted.schema).parquet(loaded), quarantine_path, counts)
 
 
-def load_export_lines(lines: DataFrame, target: str | None = None, quarantine_path: str | None = None) -> LoadResult:
+def load_export_lines(lines: DataFrame, target: str, quarantine_path: str) -> LoadResult:
     """Load delimited export lines: split, NULL-normalise, validate, quarantine, hash, append."""
-    parsed = parsed_export_lines(lines)
-    return _load(parsed, ("line_id",), target, quarantine_path, "field_count")
+    result = _load(parsed_export_lines(lines), ("line_id",), target, quarantine_path, "field_count")
+    result.counts["read"] = lines.count()
+    return result
 
 
-def load_legacy_lines(lines: DataFrame, target: str | None = None, quarantine_path: str | None = None) -> LoadResult:
+def load_legacy_lines(lines: DataFrame, target: str, quarantine_path: str) -> LoadResult:
     """Load fixed-width legacy lines: cut, NULL-normalise, validate, quarantine, hash, append."""
-    return _load(legacy_fields(lines), ("line_id",), target, quarantine_path, None)
+    result = _load(legacy_fields(lines), ("line_id",), target, quarantine_path)
+    result.counts["read"] = lines.count()
+    return result
 
 
-def load_api_bodies(responses: DataFrame, target: str | None = None, quarantine_path: str | None = None) -> LoadResult:
-    """Load API responses: decode bodies, validate events, quarantine, hash, append."""
-    return _load(payloads.decode_events(responses), ("request_id",), target, quarantine_path, "field_count")
+def load_api_bodies(responses: DataFrame, target: str, quarantine_path: str) -> LoadResult:
+    """Load API responses: decode bodies, validate events, quarantine, hash, append.
+
+    The quarantine holds bodies that can't be decoded as well as refused events.
+    """
+    undecoded = payloads.quarantine(responses).select("request_id", "reason")
+    decoded = payloads.decode_events(responses)
+    result = _load(decoded, ("request_id",), target, quarantine_path, "field_count", undecoded=undecoded)
+    result.counts["read"] = responses.count()
+    return result
 
 
-def load_parquet_rows(events: DataFrame, target: str | None = None, quarantine_path: str | None = None) -> LoadResult:
+def load_text_files(spark: SparkSession, path: str, target: str, quarantine_path: str, sep: str = ";",
+                    header: bool = True, spans: list[tuple[str, int, int]] | None = None) -> LoadResult:
+    """Load every text file under ``path``: fields cut at ``spans`` if given, else split at ``sep``.
+
+    ``header`` tells whether each file's first line is a header.  Accepted rows
+    and quarantined lines carry the ``file_name`` relative to ``path``.  Lines
+    read are those that hold data: neither headers nor blank.
+    """
+    lines = read_text_lines(spark, path, header)
+    if spans:
+        parsed = _cut_fixed(lines, spans, keep=("file_name", "line"))
+    else:
+        parsed = split_lines(lines, sep, keep=("file_name", "line"))
+    result = _load(delimited.normalize_nulls(parsed), ("file_name",), target, quarantine_path,
+                   None if spans else "field_count", reject_keep=("file_name", "line"))
+    result.counts["read"] = result.counts["accepted"] + result.counts["rejected"]
+    return result
+
+
+def counts_by_file(result: LoadResult) -> DataFrame:
+    """Lines read, accepted and rejected per file of a `load_text_files` load."""
+    rejected = result.accepted.sparkSession.read.parquet(result.quarantine_path)
+    outcome = result.accepted.select("file_name", F.lit(1).alias("ok")).unionByName(
+        rejected.select("file_name", F.lit(0).alias("ok"))
+    )
+    return outcome.groupBy("file_name").agg(
+        F.count("*").alias("read"), F.sum("ok").alias("accepted"), F.sum(1 - F.col("ok")).alias("rejected")
+    )
+
+
+def load_parquet_rows(events: DataFrame, target: str, quarantine_path: str) -> LoadResult:
     """Load typed event rows from Parquet: check limits and times, quarantine, hash, append."""
-    events = spread(events)
-    x = events.select(*EVENT_COLUMNS).withColumn("_reason", validate.check_typed(events))
-    ok = x.filter(F.col("_reason").isNull()).drop("_reason")
-    bad = x.filter(F.col("_reason").isNotNull())
-    accepted = with_row_hash(ok).select(*HASHED)
-    counts = {}
-    if quarantine_path is not None:
-        bad.select(*EVENT_COLUMNS, F.col("_reason").alias("reason")).write.mode("errorifexists").parquet(quarantine_path)
-    if target is not None:
-        tables.ensure_table(events.sparkSession, target)
-        obs = Observation("loaded")
-        tables.append(accepted.observe(obs, F.count(F.lit(1)).alias("rows")), target)
-        counts["accepted"] = obs.get["rows"]
-    return LoadResult(accepted, quarantine_path, counts)
+    spark = events.sparkSession
+    x = events.select(*EVENT_COLUMNS).withColumn("reason", validate.check_typed(events))
+    accepted = with_row_hash(x.filter("reason IS NULL").drop("reason")).select(*HASHED)
+    tables.ensure_table(spark, target)
+    rejected_rows, accepted_rows = Observation("rejected"), Observation("accepted")
+    one = F.count(F.lit(1)).alias("rows")
+    x.filter("reason IS NOT NULL").observe(rejected_rows, one).write.mode("errorifexists").parquet(quarantine_path)
+    loaded = tables.append(accepted.observe(accepted_rows, one), target)
+    counts = {"read": events.count(), "accepted": accepted_rows.get["rows"], "rejected": rejected_rows.get["rows"]}
+    return LoadResult(spark.read.schema(accepted.schema).parquet(loaded), quarantine_path, counts)
 
 
 def stored_hashes(stored: DataFrame) -> DataFrame:
     """The col_hash of every stored row, computed where the table has none."""
-    return with_row_hash(spread(stored).select(*[c for c in HASHED if c in stored.columns])).select("col_hash")
+    return with_row_hash(stored.select(*[c for c in HASHED if c in stored.columns])).select("col_hash")
 
 
-def rows_not_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Batch rows (with col_hash) whose hash no stored row has.
+def rows_not_stored(batch: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Batch rows (with col_hash) whose hash is not in ``hashes``, those of the stored rows.
 
-    The stored table is first semi-joined with the batch's hashes, so only
-    the (small) set of matching stored hashes meets the batch; when the batch
-    is small, adaptive execution broadcasts it and the stored table is read
-    once without being shuffled.
+    The stored hashes are first semi-joined with the batch's, so only the
+    (small) set of matching ones meets the batch; when the batch is small,
+    adaptive execution broadcasts it and the stored hashes are read once
+    without being shuffled.
     """
-    batch_hashes = batch.select("col_hash").distinct()
-    seen = stored_hashes(stored).join(batch_hashes, "col_hash", "left_semi").distinct()
+    seen = hashes.join(batch.select("col_hash").distinct(), "col_hash", "left_semi").distinct()
     return batch.join(seen, "col_hash", "left_anti")
 
 
@@ -250,73 +287,112 @@ def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def row_hash(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored row with its content hash."""
-    return with_row_hash(spread(load_events(spark, folder)).select(*EVENT_COLUMNS)).select(*HASHED)
+    return with_row_hash(load_events(spark, folder).select(*EVENT_COLUMNS)).select(*HASHED)
 
 
 def hash_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Stored table with col_hash filled where missing, written as a new version and read back."""
     out = new_run_dir(spark, "hash_backfill")
-    return tables.write_version(with_row_hash(spread(load_events(spark, folder))).select(*HASHED), out)
+    return tables.write_version(with_row_hash(load_events(spark, folder)).select(*HASHED), out)
+
+
+def _run_load(run: str, rows: DataFrame, load: Callable[[DataFrame, str, str], LoadResult]) -> DataFrame:
+    """Load ``rows`` into the table, quarantine and counts under ``run``; returns the accepted rows."""
+    result = load(rows, f"{run}/events", f"{run}/quarantine")
+    tables.write_counts(rows.sparkSession, result.counts, f"{run}/counts")
+    return result.accepted
 
 
 def load_event_file(spark: SparkSession, folder: str) -> DataFrame:
     """Load export lines into a new event table with quarantine; returns the accepted rows."""
-    run = new_run_dir(spark, "load_event_file")
-    res = load_export_lines(read_table(spark, folder, "event_lines"), f"{run}/events", f"{run}/quarantine")
-    return res.accepted
+    return _run_load(new_run_dir(spark, "load_event_file"), read_table(spark, folder, "event_lines"), load_export_lines)
 
 
 def load_fixed_width_file(spark: SparkSession, folder: str) -> DataFrame:
     """Load legacy lines into a new event table with quarantine; returns the accepted rows."""
     run = new_run_dir(spark, "load_fixed_width_file")
-    res = load_legacy_lines(read_table(spark, folder, "fixed_lines"), f"{run}/events", f"{run}/quarantine")
-    return res.accepted
+    return _run_load(run, read_table(spark, folder, "fixed_lines"), load_legacy_lines)
 
 
 def load_api_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Load API bodies into a new event table with quarantine; returns the accepted rows."""
     run = new_run_dir(spark, "load_api_payloads")
-    res = load_api_bodies(read_table(spark, folder, "api_responses"), f"{run}/events", f"{run}/quarantine")
-    return res.accepted
+    return _run_load(run, read_table(spark, folder, "api_responses"), load_api_bodies)
 
 
 def load_parquet_events(spark: SparkSession, folder: str) -> DataFrame:
     """Load the stored Parquet events into a new, hashed event table; returns the loaded rows."""
-    run = new_run_dir(spark, "load_parquet_events")
-    res = load_parquet_rows(load_events(spark, folder), f"{run}/events", f"{run}/quarantine")
-    return res.accepted
+    return _run_load(new_run_dir(spark, "load_parquet_events"), load_events(spark, folder), load_parquet_rows)
 
 
 def new_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted export rows whose hash is not in the stored table (repeats kept)."""
     batch = with_row_hash(conform(spark, folder))
-    return rows_not_stored(batch, load_events(spark, folder)).select("line_id", *HASHED)
+    return rows_not_stored(batch, stored_hashes(load_events(spark, folder))).select("line_id", *HASHED)
 
 
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Append new distinct export rows to a target holding the stored table's rows; returns them."""
     run = new_run_dir(spark, "incremental_load")
-    appended, _ = load_new_export_rows(
+    appended, counts = load_new_export_rows(
         read_table(spark, folder, "event_lines"), load_events(spark, folder), f"{run}/appended", f"{run}/quarantine"
     )
+    tables.write_counts(spark, counts, f"{run}/counts")
     return appended
 
 
+def _every_source(spark: SparkSession, folder: str, run: str) -> DataFrame:
+    """Hashed rows of the stored table and of all raw sources with their ``source``, each raw one loaded under ``run``."""
+    loads = {
+        "export": ("event_lines", load_export_lines),
+        "legacy": ("fixed_lines", load_legacy_lines),
+        "api": ("api_responses", load_api_bodies),
+    }
+    rows = with_row_hash(load_events(spark, folder).select(*EVENT_COLUMNS)).withColumn("source", F.lit("stored"))
+    for source, (table, load) in loads.items():
+        loaded = _run_load(f"{run}/{source}", read_table(spark, folder, table), load)
+        rows = rows.unionByName(loaded.select(*HASHED, F.lit(source).alias("source")))
+    return rows
+
+
 def load_all_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per distinct hash over the stored table and all three raw sources, with its sources."""
-    parts = [
-        load_parquet_rows(load_events(spark, folder)).accepted.withColumn("_src", F.lit("stored")),
-        load_export_lines(read_table(spark, folder, "event_lines")).accepted.select(*HASHED).withColumn("_src", F.lit("export")),
-        load_legacy_lines(read_table(spark, folder, "fixed_lines")).accepted.select(*HASHED).withColumn("_src", F.lit("legacy")),
-        load_api_bodies(read_table(spark, folder, "api_responses")).accepted.select(*HASHED).withColumn("_src", F.lit("api")),
-    ]
-    allrows = parts[0]
-    for p in parts[1:]:
-        allrows = allrows.unionByName(p)
-    out = allrows.groupBy("col_hash").agg(
-        F.min(F.struct(*EVENT_COLUMNS)).alias("_row"), F.array_sort(F.collect_set("_src")).alias("sources")
+    """One row per distinct hash over the stored table and all three raw sources, with its sources.
+
+    The rows per combination of sources are counted beside the table.
+    """
+    run = new_run_dir(spark, "load_all_sources")
+    unified = _every_source(spark, folder, run).groupBy("col_hash").agg(
+        F.min(F.struct(*EVENT_COLUMNS)).alias("row"), F.array_sort(F.collect_set("source")).alias("sources")
     )
-    return out.select(*[F.col(f"_row.{c}").alias(c) for c in EVENT_COLUMNS], "col_hash", "sources")
+    unified = tables.write_version(unified.select("row.*", "col_hash", "sources"), f"{run}/events")
+    unified.groupBy("sources").count().write.parquet(f"{run}/counts")
+    return unified
+
+
+def merge_copies(rows: DataFrame) -> DataFrame:
+    """One row per real event from hashed rows with a ``source``, gaps filled from the event's other copies.
+
+    Copies agree in lower-cased ids, trimmed name and creation time to the
+    millisecond.  Every other field takes the first value there is, by the order
+    of `SOURCE_ORDER`, then receive time, then the value itself.
+    """
+    place = F.array_position(F.lit(SOURCE_ORDER), F.col("source"))
+
+    def first(column: str) -> Column:
+        ranked = F.struct(place.alias("place"), F.col("received_at").alias("at"), F.col(column).alias("value"))
+        return F.min(F.when(F.col(column).isNotNull(), ranked))["value"].alias(column)
+
+    filled = ["received_at", "business_zoned", "context_app_version", "context_os_name"]
+    return entity_keys(rows).groupBy(
+        USER_KEY, DEVICE_KEY, F.trim("event_name").alias("event_name"),
+        millisecond_start(F.col("created_at")).alias("created_at"),
+    ).agg(*map(first, filled), F.count("*").alias("copies"), F.array_sort(F.collect_set("source")).alias("sources"))
+
+
+def merge_event_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored table and all raw sources merged into one record per real event."""
+    run = new_run_dir(spark, "merge_event_copies")
+    return tables.write_version(merge_copies(_every_source(spark, folder, run)), f"{run}/events")
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Views are named after the tables.  Used to check the Spark jobs on sample tables.
 """
 
-from ridelens.plans.maintenance_sql import ROW_HASH_EXPR
+from ridelens.plans.maintenance_sql import APPLY_EVENT_FIXES_SQL, ROW_HASH_EXPR
 from ridelens.plans.report_sql import SESSION_ROWS_CTE, session_rows_ctes
 from ridelens.schema import NULL_TOKENS
 
@@ -281,7 +281,7 @@ def _strip_with(cte: str) -> str:
 
 
 _ROW_STRUCT = "{" + ", ".join(f"'{c}': {c}" for c in _FIELDS) + "}"
-_ALL_ROWS = (
+_EVERY_ROW = (
     DELIMITED_CTE.rstrip() + ",\n" + _strip_with(FIXED_CTE) + ",\n" + _strip_with(PAYLOAD_CTE) + f""",
 every AS (
   SELECT {_COLS}, {ROW_HASH_EXPR} AS col_hash, 'stored' AS src FROM mobile_events
@@ -289,14 +289,40 @@ every AS (
   UNION ALL SELECT {_COLS}, {ROW_HASH_EXPR}, 'legacy' FROM fx_accepted
   UNION ALL SELECT {_COLS}, {ROW_HASH_EXPR}, 'api' FROM api_accepted
 )
+"""
+)
+_ALL_ROWS = _EVERY_ROW + f"""
 SELECT arg_min_null({_ROW_STRUCT}, col_hash) AS r, col_hash, list_sort(list(DISTINCT src)) AS sources
 FROM every GROUP BY col_hash
 """
-)
 LOAD_ALL_SOURCES_SQL = "SELECT " + ", ".join(f"r.{c} AS {c}" for c in _FIELDS) + ", col_hash, sources FROM (" + _ALL_ROWS + ")"
 
 LOAD_SQL["load_all_sources"] = LOAD_ALL_SOURCES_SQL
 
+MERGE_EVENT_COPIES_SQL = _EVERY_ROW + """
+SELECT lower(anonymous_id) AS anonymous_key, lower(context_device_id) AS device_key, trim(event_name, ' ') AS event_name,
+  date_trunc('millisecond', created_at) AS created_at,
+""" + "".join(
+    f"  first({c} ORDER BY list_position(['stored', 'export', 'legacy', 'api'], src), received_at, {c})"
+    f" FILTER (WHERE {c} IS NOT NULL) AS {c},\n"
+    for c in ("received_at", "business_zoned", "context_app_version", "context_os_name")
+) + """  count(*) AS copies, list_sort(list(DISTINCT src)) AS sources
+FROM every GROUP BY ALL
+"""
+
+# The enlarged event table after all fixes, and its sessions.
+NIGHTLY_REFRESH_SQL = (
+    DELIMITED_CTE.rstrip() + f""",
+newrows AS (SELECT DISTINCT {_COLS} FROM hashed WHERE col_hash NOT IN (SELECT col_hash FROM stored)),
+all_events AS (SELECT {_COLS} FROM mobile_events UNION ALL SELECT {_COLS} FROM newrows),
+fixed AS ({APPLY_EVENT_FIXES_SQL.replace("FROM mobile_events e", "FROM all_events e")}),
+""" + session_rows_ctes("fixed") + """
+SELECT anonymous_key, device_key, sess_count, session_start, session_end, event_count, booked FROM sessions
+"""
+)
+
+LOAD_SQL |= {"merge_event_copies": MERGE_EVENT_COPIES_SQL, "nightly_refresh": NIGHTLY_REFRESH_SQL}
+
 API_EVENT_DETAILS_SQL = PAYLOAD_CTE + """,
 details AS (
   SELECT request_id, json_extract_string(b, '$.sentAt') AS sent_at, TRY_CAST(json_extract(b, '$.page') AS BIGINT) AS page,

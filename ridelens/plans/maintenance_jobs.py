@@ -6,6 +6,8 @@ read back, so a rerun never sees its own output as input.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ridelens.functions.hashing import with_row_hash
@@ -33,31 +35,24 @@ def delete_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_event_fixes(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored events with all requests merged, the latest per event deciding, as a new version."""
-    out = fx.apply_fixes(load_events(spark, folder), read_table(spark, folder, "event_fixes"))
-    return tables.write_version(out, new_run_dir(spark, "apply_event_fixes"))
+    """Stored events with all requests merged, the latest per event deciding, as a new version with its counts."""
+    run = new_run_dir(spark, "apply_event_fixes")
+    events, fixes = load_events(spark, folder), read_table(spark, folder, "event_fixes")
+    fx.fix_counts(events, fixes).write.parquet(f"{run}/counts")
+    return tables.write_version(fx.apply_fixes(events, fixes), f"{run}/events")
 
 
-def write_clustered_table(events: DataFrame, path: str, table: str, buckets: int,
-                          rows_per_file: int = 5_000_000) -> DataFrame:
+def write_clustered_table(events: DataFrame, path: str, table: str, buckets: int) -> DataFrame:
     """Write events partitioned by event date, bucketed and sorted by entity, with col_hash.
 
-    Rows are routed to tasks by (event date, bucket, split): a small count
-    per (date, bucket) decides how many files that group needs for
-    ``rows_per_file``, and a hash of the row picks one of them.  A very active
-    entity therefore fills several files and tasks instead of one, while small
-    groups stay one file per bucket and date.  A Parquet Bloom filter on
-    ``col_hash`` serves point lookups by hash.
+    Rows are dealt to tasks by event date and bucket; the rebalance hint lets
+    Spark split what outgrows a task, such as a very active entity's day, over
+    several files.  A Parquet Bloom filter on ``col_hash`` serves point lookups
+    by hash.
     """
     x = entity_keys(with_row_hash(events.select(*EVENT_COLUMNS))).withColumn("event_date", F.to_date("created_at"))
     x = x.withColumn("_bucket", F.expr(f"pmod(hash({USER_KEY}, {DEVICE_KEY}), {buckets})"))
-    sizes = x.groupBy("event_date", "_bucket").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("int").alias("_splits")
-    )
-    x = x.join(sizes, ["event_date", "_bucket"]).withColumn(
-        "_split", F.pmod(F.xxhash64("col_hash"), F.col("_splits"))
-    )
-    x = x.repartition("event_date", "_bucket", "_split").drop("_bucket", "_splits", "_split")
+    x = x.hint("rebalance", "event_date", "_bucket").drop("_bucket")
     (
         x.write.mode("errorifexists")
         .option("path", path)
@@ -80,10 +75,8 @@ def write_clustered(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _new_export_rows(spark: SparkSession, folder: str) -> DataFrame:
-    batch = load_jobs.load_export_lines(read_table(spark, folder, "event_lines")).accepted
-    return load_jobs.rows_not_stored(batch, load_events(spark, folder)).dropDuplicates(["col_hash"]).select(
-        *EVENT_COLUMNS
-    )
+    """The delivered rows that the stored table lacks, loaded once and read back."""
+    return load_jobs.incremental_load(spark, folder).select(*EVENT_COLUMNS)
 
 
 def touched_history(stored: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -100,9 +93,47 @@ def refresh_sessions(stored: DataFrame, new: DataFrame) -> DataFrame:
     return session_jobs.booking_sessions_of(hist, ordered=False)
 
 
+def replace_sessions(sessions: DataFrame, new: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Stored session rows with those of the entities touched by ``new`` replaced by ``fresh``."""
+    touched = encoded_keys(entity_keys(new)).select(ENC_USER, ENC_DEVICE).distinct()
+    kept = encoded_keys(entity_keys(sessions)).join(touched, [ENC_USER, ENC_DEVICE], "left_anti")
+    return kept.select(*sessions.columns).unionByName(fresh.select(*sessions.columns))
+
+
 def incremental_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Session rows of the entities touched by the new export rows, recomputed in full."""
-    return refresh_sessions(load_events(spark, folder), _new_export_rows(spark, folder))
+    """Bring the stored session rows up to date with the new export rows; returns the rows that were replaced.
+
+    Only the entities that the new rows touch are recomputed, over their whole
+    history; all others keep their rows.
+    """
+    run = new_run_dir(spark, "incremental_sessions")
+    stored, new = load_events(spark, folder), _new_export_rows(spark, folder)
+    sessions = tables.write_version(session_jobs.booking_sessions_of(stored, ordered=False), f"{run}/sessions_v1")
+    fresh = tables.write_version(refresh_sessions(stored, new), f"{run}/fresh")
+    tables.write_version(replace_sessions(sessions, new, fresh), f"{run}/sessions_v2")
+    return fresh
+
+
+def refresh_tables(stored: DataFrame, lines: DataFrame, fixes: DataFrame, base: str) -> tuple[DataFrame, DataFrame]:
+    """Load new export lines, apply all fixes and rebuild the sessions; returns the new event and session tables.
+
+    Delivered rows are kept as they came in ``base``/delivered, and fixes apply
+    to stored and delivered rows anew each time.  So a row counts as loaded even
+    after a fix changed or deleted it, and a second run gives the same tables.
+    """
+    spark, version = stored.sparkSession, uuid.uuid4().hex
+    _, counts = load_jobs.load_new_export_rows(lines, stored, f"{base}/delivered", f"{base}/quarantine/{version}")
+    tables.write_counts(spark, counts, f"{base}/counts/{version}")
+    delivered = tables.read_appended(spark, f"{base}/delivered", EVENT_COLUMNS)
+    events = fx.apply_fixes(stored.select(*EVENT_COLUMNS).unionByName(delivered), fixes)
+    events = tables.write_version(events, f"{base}/events/{version}")
+    return events, tables.write_version(session_jobs.session_summary_of(events), f"{base}/sessions/{version}")
+
+
+def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The session table after new exports are loaded and all corrections and deletions applied."""
+    lines, fixes = read_table(spark, folder, "event_lines"), read_table(spark, folder, "event_fixes")
+    return refresh_tables(load_events(spark, folder), lines, fixes, new_run_dir(spark, "nightly_refresh"))[1]
 
 
 def upsert_summary(summary: DataFrame, stored: DataFrame, new: DataFrame) -> DataFrame:

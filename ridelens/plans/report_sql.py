@@ -106,6 +106,19 @@ SESSION_SUMMARY_SQL = SESSION_ROWS_CTE + """
 SELECT anonymous_key, device_key, sess_count, session_start, session_end, event_count, booked FROM sessions
 """
 
+BOOKING_RECOVERY_SQL = SESSION_ROWS_CTE + """,
+recovery AS (
+  SELECT n.anonymous_key, n.device_key, n.sess_count, n.session_end, min(y.session_start) AS next_booked_start
+  FROM sessions n LEFT JOIN sessions y
+    ON y.anonymous_key = n.anonymous_key AND y.booked = 'Y' AND y.session_start > n.session_end
+  WHERE n.booked = 'N' AND n.anonymous_key IS NOT NULL
+  GROUP BY ALL
+)
+SELECT anonymous_key, device_key, sess_count, session_end, next_booked_start IS NOT NULL AS recovered, next_booked_start,
+  (epoch_us(next_booked_start) - epoch_us(session_end)) / 1e6 AS seconds_to_booking
+FROM recovery
+"""
+
 SESSIONS_PER_ENTITY_SQL = SESSION_ROWS_CTE + """
 SELECT anonymous_key, device_key, count(*) AS sessions,
   CAST(sum(CASE WHEN booked = 'Y' THEN 1 ELSE 0 END) AS BIGINT) AS booked_sessions,
@@ -425,6 +438,7 @@ REPORT_SQL = {
     "booking_sessions": BOOKING_SESSIONS_SQL,
     "booking_timeline": BOOKING_TIMELINE_SQL,
     "session_summary": SESSION_SUMMARY_SQL,
+    "booking_recovery": BOOKING_RECOVERY_SQL,
     "sessions_per_entity": SESSIONS_PER_ENTITY_SQL,
     "session_length_histogram": SESSION_LENGTH_HISTOGRAM_SQL,
     "session_length_histogram_by_zone": SESSION_LENGTH_HISTOGRAM_BY_ZONE_SQL,

@@ -15,7 +15,9 @@ from ridelens.functions.timeutil import interval_seconds
 from ridelens.operators import journeys, summaries
 from ridelens.operators.quantiles import exact_quantiles, relative_quantiles
 from ridelens.operators.sessions import sessionize
+from ridelens.runtime import new_run_dir
 from ridelens.schema import EVENT_COLUMNS, RIDE_DONE_OK, RIDE_STARTED_OK, APP_OPENED
+from ridelens.sinks import tables
 from ridelens.sources.parquet import load_events
 
 BOOKING_SESSION_COLUMNS = EVENT_COLUMNS + [
@@ -82,6 +84,12 @@ def session_summary(spark: SparkSession, folder: str) -> DataFrame:
     return session_summary_of(load_events(spark, folder))
 
 
+def booking_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """For every session without a booking, whether and when the user came back and booked."""
+    sessions = session_summary_of(load_events(spark, folder))
+    return summaries.booking_recovery(tables.write_version(sessions, new_run_dir(spark, "booking_recovery")))
+
+
 def sessions_per_entity(spark: SparkSession, folder: str) -> DataFrame:
     """Per entity: sessions, booked sessions, events, first and last event time."""
     return summaries.sessions_per_entity(session_summary_of(load_events(spark, folder)))

@@ -37,11 +37,15 @@ def _load_folders(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.getPath().getName().startswith("load_id=")]
 
 
-def ensure_table(spark: SparkSession, path: str) -> None:
-    """Create the table folder at ``path`` if it is absent (loads add sub-folders)."""
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        fs.mkdirs(hpath)
+def ensure_table(spark: SparkSession, path: str, schema: T.StructType = HASHED_EVENT_SCHEMA) -> None:
+    """Create the table at ``path`` if it is absent: its first load is an empty file with the table's ``schema``."""
+    if not _load_folders(spark, path):
+        append(spark.createDataFrame([], schema), path, "created")
+
+
+def write_counts(spark: SparkSession, counts: dict[str, int], path: str) -> None:
+    """Store a load's row counts as a table of one row."""
+    spark.range(1).select(*[F.lit(n).cast("long").alias(name) for name, n in counts.items()]).write.parquet(path)
 
 
 def read_appended(

@@ -57,22 +57,23 @@ def unpack_fields(fields: Column, names: list[str] = FIELD_NAMES) -> Column:
     return F.inline(F.array(F.struct(*fields_to_columns(fields, names), F.size(fields).cast("int").alias("field_count"))))
 
 
-def read_delimited_lines(lines: DataFrame, sep: str = ";", keep_line_no: bool = False) -> DataFrame:
+def split_lines(lines: DataFrame, sep: str = ";", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Data lines split into the eight fields and ``field_count``, behind the columns in ``keep``.
+
+    Lines that are empty after dropping one trailing carriage return are skipped.
+    """
+    x = lines.withColumn("_text", strip_one_cr(F.col("line"))).filter(F.col("_text") != "")
+    return x.withColumn("_f", split_fields(F.col("_text"), sep)).select(*keep, unpack_fields(F.col("_f")))
+
+
+def read_delimited_lines(lines: DataFrame, sep: str = ";", keep: tuple[str, ...] = ("line_id", "file_name")) -> DataFrame:
     """Parse export lines into text fields, one row per data line.
 
-    The header of each file is its smallest ``line_no``; lines that are empty
-    after dropping one trailing carriage return are skipped.  Returns
-    ``line_id``, ``file_name``, the eight fields and ``field_count``
-    (plus ``line_no`` when asked).
+    The header of each file is its smallest ``line_no``.  Headers are looked up
+    by file and line, so that the lines of one large file needn't meet in one task.
     """
-    headers = lines.groupBy("file_name").agg(F.min("line_no").alias("_header_no"))
-    x = lines.join(headers, "file_name").filter(F.col("line_no") != F.col("_header_no"))
-    x = x.withColumn("_text", strip_one_cr(F.col("line"))).filter(F.col("_text") != "")
-    x = x.withColumn("_f", split_fields(F.col("_text"), sep))
-    cols = [F.col("line_id"), F.col("file_name")]
-    if keep_line_no:
-        cols.append(F.col("line_no"))
-    return x.select(*cols, unpack_fields(F.col("_f")))
+    headers = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    return split_lines(lines.join(headers, ["file_name", "line_no"], "left_anti"), sep, keep)
 
 
 def normalize_nulls(df: DataFrame, columns: Iterable[str] = FIELD_NAMES, tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:

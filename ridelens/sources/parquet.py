@@ -25,16 +25,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def load_events(spark: SparkSession, folder: str) -> DataFrame:
     """The stored event table."""
     return read_table(spark, folder, "mobile_events")
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin rows over the cluster's cores when the input has fewer partitions.
-
-    Per-row work (hashing, parsing) runs one task per input partition; a small
-    table stored as one row group would use a single core.  Large inputs
-    already have many partitions and pass through unchanged.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

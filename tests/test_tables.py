@@ -27,8 +27,7 @@ def test_export_csv_round_trip(spark, scratch_dir):
 
 def test_clustered_table_is_bucketed(spark, scratch_dir):
     rows = [event(f"U{i % 7}", f"D{i % 3}", f"2020-06-0{1 + i % 3} 10:{i % 60:02d}:00", "Map Viewed") for i in range(200)]
-    t = maintenance_jobs.write_clustered_table(frame(spark, rows), os.path.join(scratch_dir, "t"), "bucket_test", 4,
-                                               rows_per_file=10)
+    t = maintenance_jobs.write_clustered_table(frame(spark, rows), os.path.join(scratch_dir, "t"), "bucket_test", 4)
     assert t.count() == 200
     desc = {r[0]: r[1] for r in spark.sql("DESCRIBE EXTENDED bucket_test").collect()}
     assert desc.get("Num Buckets") == "4"
