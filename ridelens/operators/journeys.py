@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from ridelens.functions.keys import DEVICE_KEY, ENC_DEVICE, ENC_USER, USER_KEY, encode_key, entity_keys, entity_order
 from ridelens.functions.text import matches_any
 from ridelens.functions.timeutil import seconds_double, time_chunk
-from ridelens.operators.sessions import CHUNK, sessionize, split_busy_chunks
+from ridelens.operators.sessions import CHUNK, CHUNK_SECONDS, sessionize
 from ridelens.operators.summaries import order_struct
 from ridelens.schema import (
     APP_OPENED,
@@ -26,6 +26,8 @@ from ridelens.schema import (
 
 # Ordered steps of the booking funnel.
 FUNNEL_STEPS = (APP_OPENED, SCOOTER_SELECTED, RIDE_STARTED_OK, RIDE_DONE_OK)
+# Rows of a session that are reduced together.
+SESSION_BLOCK = 10_000
 # Inactivity thresholds, in minutes, compared by the threshold sweep.
 SWEEP_THRESHOLDS = (5, 10, 15, 20, 30, 45, 60)
 
@@ -52,33 +54,40 @@ def booking_funnel(events: DataFrame, steps: tuple[str, ...] = FUNNEL_STEPS, tie
 
     A session reaches step k when it has a step-k row strictly after the row
     by which it reached step k-1; the earliest such row is taken, which is
-    the best any choice can do.  Only the funnel rows are kept (session key,
-    step number, position in session), partitioned by session and checkpointed
-    once; each step is then a join of that step's rows with the sessions that
-    reached the previous step, and a grouping.
+    the best any choice can do.  Sessions are cut into blocks of rows.  Each
+    block is reduced to the step it leads to from every step that a session may
+    have reached before, and a session's blocks are then followed in order, so
+    no task needs all rows of one session.
     """
-    from ridelens.runtime import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(events.sparkSession)
     labelled = _with_session_enc(sessionize(events, positions=True, tiebreak=tiebreak))
     step_no = F.coalesce(*[F.when(F.col("event_name") == n, F.lit(i)) for i, n in enumerate(steps, start=1)])
-    rows = (
-        labelled.select(*_SESSION_ENC, step_no.alias("_step"), "pos_in_session")
-        .filter(F.col("_step").isNotNull())
-        .repartition(*_SESSION_ENC)
-        .checkpoint()
+    rows = labelled.select(*_SESSION_ENC, "pos_in_session", step_no.alias("step")).filter("step IS NOT NULL")
+    block = F.floor(F.col("pos_in_session") / F.lit(SESSION_BLOCK)).alias("block")
+    blocks = rows.groupBy(*_SESSION_ENC, block).agg(
+        F.array_sort(F.collect_list(F.struct("pos_in_session", "step"))).alias("rows")
     )
-    reached = None
-    counts = []
-    for i, step in enumerate(steps, start=1):
-        r = rows.filter(F.col("_step") == i)
-        if reached is not None:
-            r = r.join(reached, _SESSION_ENC, "inner").filter(F.col("pos_in_session") > F.col("_at"))
-        reached = r.groupBy(*_SESSION_ENC).agg(F.min("pos_in_session").alias("_at")).checkpoint()
-        counts.append((i, step, reached.count()))
-    first = counts[0][2]
-    data = [(i, step, n, (n / first) if first > 0 else None) for i, step, n in counts]
-    return events.sparkSession.createDataFrame(data, "step int, event_name string, sessions bigint, share double")
+
+    def advance(reached: Column, row: Column) -> Column:
+        return F.when(row["step"] == reached + 1, row["step"]).otherwise(reached)
+
+    leads_to = F.array(*[F.aggregate("rows", F.lit(before), advance) for before in range(len(steps) + 1)])
+    sessions = blocks.select(*_SESSION_ENC, "block", leads_to.alias("leads_to")).groupBy(*_SESSION_ENC).agg(
+        F.array_sort(F.collect_list(F.struct("block", "leads_to"))).alias("blocks")
+    )
+    reached = F.aggregate("blocks", F.lit(0), lambda before, block: F.get(block["leads_to"], before))
+    counts = sessions.select(reached.alias("reached")).agg(
+        *[F.count_if(F.col("reached") >= i).alias(f"n{i}") for i in range(1, len(steps) + 1)]
+    )
+    result = [
+        F.struct(
+            F.lit(i).alias("step"),
+            F.lit(name).alias("event_name"),
+            F.col(f"n{i}").alias("sessions"),
+            F.when(F.col("n1") > 0, F.col(f"n{i}") / F.col("n1")).alias("share"),
+        )
+        for i, name in enumerate(steps, start=1)
+    ]
+    return counts.select(F.inline(F.array(*result)))
 
 
 def session_paths(events: DataFrame, top: int = 20, tiebreak: list[str] | None = None) -> DataFrame:
@@ -167,36 +176,39 @@ def gap_threshold_sweep(
 
 
 def rating_after_ride(events: DataFrame, tiebreak: list[str] | None = None) -> DataFrame:
-    """Per zone: completed rides, and those followed by a rating screen in the same session."""
+    """Per zone: completed rides, and those followed by a rating screen in the same session.
+
+    Rides are compared with the last rating in their block of the session's
+    rows.  If a later block has a rating, all rides of the block are rated.
+    """
     labelled = _with_session_enc(sessionize(events, positions=True, tiebreak=tiebreak))
-    wanted = F.col("event_name").contains(RATING_SUBSTRING) | (F.col("event_name") == RIDE_DONE_OK)
-    labelled = (
-        labelled.filter(wanted)
-        .select(*_SESSION_ENC, "event_name", "business_zoned", "pos_in_session")
-        .repartition(*_SESSION_ENC)
+    is_rating, is_done = F.col("event_name").contains(RATING_SUBSTRING), F.col("event_name") == RIDE_DONE_OK
+    block = [*_SESSION_ENC, "block"]
+    ride = F.struct(F.col("pos_in_session").alias("at"), "business_zoned")
+    blocks = (
+        labelled.filter(is_rating | is_done)
+        .withColumn("block", F.floor(F.col("pos_in_session") / F.lit(SESSION_BLOCK)))
+        .groupBy(*block)
+        .agg(F.max(F.when(is_rating, F.col("pos_in_session"))).alias("last"), F.collect_list(F.when(is_done, ride)).alias("rides"))
     )
-    last_rating = (
-        labelled.filter(F.col("event_name").contains(RATING_SUBSTRING))
-        .groupBy(*_SESSION_ENC)
-        .agg(F.max("pos_in_session").alias("_last_rating"))
+    zones = blocks.select(*block, "last", F.inline_outer("rides")).groupBy(*block, "last", "business_zoned").agg(
+        F.count("at").alias("done"), F.count_if(F.col("at") < F.col("last")).alias("rated")
     )
-    done = labelled.filter(F.col("event_name") == RIDE_DONE_OK).select(*_SESSION_ENC, "business_zoned", "pos_in_session")
-    done = done.join(last_rating, _SESSION_ENC, "left")
-    rated = F.coalesce(F.col("_last_rating") > F.col("pos_in_session"), F.lit(False))
-    out = done.groupBy("business_zoned").agg(
-        F.count(F.lit(1)).alias("rides_done"), F.sum(rated.cast("int")).cast("bigint").alias("rated")
+    later_blocks = Window.partitionBy(*_SESSION_ENC).orderBy(F.desc("block")).rangeBetween(Window.unboundedPreceding, -1)
+    rated = F.when(F.max("last").over(later_blocks).isNotNull(), F.col("done")).otherwise(F.col("rated"))
+    out = zones.withColumn("rated", rated).filter("done > 0").groupBy("business_zoned").agg(
+        F.sum("done").alias("rides_done"), F.sum("rated").alias("rated")
     )
     return out.withColumn("rated_share", F.col("rated") / F.col("rides_done"))
 
 
 def next_in_entity(
     rows: DataFrame, value: Column, out: str, ts: str = "created_at", tiebreak: list[str] | None = None,
-    chunk_seconds: int = 3600, max_chunk_rows: int | None = 10_000_000,
+    chunk_seconds: int = CHUNK_SECONDS,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the entity's next row in entity order (NULL on the last).
 
-    Computed per (entity, time slice) chunk with ``lead``, busy slices cut
-    finer as in :func:`sessionize`; the last row of a chunk takes the first
+    Computed per (entity, time slice) chunk with ``lead``; the last row of a chunk takes the first
     value of the entity's next chunk from a small per-chunk table, so a very
     active entity is spread over many tasks.
     """
@@ -205,10 +217,9 @@ def next_in_entity(
         {
             ENC_USER: encode_key(F.col(USER_KEY)),
             ENC_DEVICE: encode_key(F.col(DEVICE_KEY)),
-            "_base": time_chunk(F.col(ts), chunk_seconds),
+            CHUNK: time_chunk(F.col(ts), chunk_seconds),
         }
     )
-    x = split_busy_chunks(x, ts, chunk_seconds, max_chunk_rows)
     part = [ENC_USER, ENC_DEVICE, CHUNK]
     w = Window.partitionBy(*part).orderBy(*order)
     x = x.withColumns({"_v": value, "_last_in_chunk": F.lead(F.lit(1)).over(w).isNull()})

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ridelens.functions.keys import DEVICE_KEY, ENC_DEVICE, ENC_USER, USER_KEY, encode_key, entity_order
 from ridelens.functions.text import matches_any
-from ridelens.functions.timeutil import NULL_CHUNK, gap_minute, seconds_between, time_chunk
+from ridelens.functions.timeutil import gap_minute, time_chunk
 from ridelens.schema import (
     APP_OPENED,
     BOOKING_SUBSTRINGS,
@@ -48,34 +48,8 @@ START_ANCHORS = (APP_OPENED, RIDE_STARTED_OK)
 DONE_ANCHORS = (RIDE_STARTED_OK, RIDE_DONE_OK)
 
 
-# Upper bound on the slices one time chunk can be cut into.
-_SLICES = 2**20
-
-
-def split_busy_chunks(x: DataFrame, ts: str, chunk_seconds: int, max_chunk_rows: int | None) -> DataFrame:
-    """Add CHUNK: the time slice of a row, with busy (entity, slice) pairs cut finer.
-
-    Rows are counted per entity and slice (partial counts combine on the map
-    side).  Only slices above ``max_chunk_rows`` are kept; there can be at
-    most (total rows / max_chunk_rows) of them, which bounds the broadcast
-    list.  A busy slice is cut into ``ceil(rows / max_chunk_rows)`` equal time
-    pieces; pieces stay in time order, so chunk order is still time order.
-    """
-    base = F.col("_base")
-    if not max_chunk_rows:
-        return x.withColumn(CHUNK, base).drop("_base")
-    busy = (
-        x.groupBy(ENC_USER, ENC_DEVICE, "_base")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > max_chunk_rows)
-        .select(ENC_USER, ENC_DEVICE, "_base", F.least(F.ceil(F.col("_n") / max_chunk_rows), F.lit(_SLICES)).alias("_k"))
-    )
-    x = x.join(F.broadcast(busy), [ENC_USER, ENC_DEVICE, "_base"], "left")
-    offset = seconds_between(F.col(ts), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")) - base * F.lit(chunk_seconds)
-    piece = F.coalesce(F.floor(offset * F.col("_k") / F.lit(chunk_seconds)).cast("bigint"), F.lit(0).cast("bigint"))
-    piece = F.least(F.greatest(piece, F.lit(0).cast("bigint")), F.lit(_SLICES - 1).cast("bigint"))
-    chunk = F.when(base == NULL_CHUNK, base).otherwise(base * F.lit(_SLICES) + piece)
-    return x.withColumn(CHUNK, chunk).drop("_base", "_k")
+# Length of the time slices that an entity's rows are dealt by: short enough for a task to hold the busiest entity's.
+CHUNK_SECONDS = 600
 
 
 def _booking_flag(name: Column) -> Column:
@@ -88,8 +62,7 @@ def sessionize(
     gap_minutes: int = SESSION_GAP_MINUTES,
     ts: str = "created_at",
     tiebreak: list[str] | None = None,
-    chunk_seconds: int = 3600,
-    max_chunk_rows: int | None = 10_000_000,
+    chunk_seconds: int = CHUNK_SECONDS,
     timeline: bool = False,
     positions: bool = False,
     previous: bool = False,
@@ -102,9 +75,8 @@ def sessionize(
     ``minute_diff_between_events``, ``running_ride_count``, ``sess_count`` and
     ``succesful_booking``; with ``timeline=True`` also ``preceeding_event`` and
     ``event_interval``.  ``chunk_seconds`` is the length of the time slices
-    that split an entity's history into independently processed pieces; a
-    slice holding more than ``max_chunk_rows`` rows is cut into equal shorter
-    time slices, so no window task holds more than about that many rows.  ``positions``
+    that split every entity's history into independently processed pieces, so
+    that no window task holds all rows of a busy entity.  ``positions``
     adds ``pos_in_session`` (zero-based row index within the session) and
     ``previous`` adds ``prev_event_name`` (name of the previous row of the same
     session, NULL on a session's first row) with ``has_previous``.
@@ -122,10 +94,9 @@ def sessionize(
         {
             ENC_USER: encode_key(F.lower(F.col("anonymous_id"))),
             ENC_DEVICE: encode_key(F.lower(F.col("context_device_id"))),
-            "_base": time_chunk(F.col(ts), chunk_seconds),
+            CHUNK: time_chunk(F.col(ts), chunk_seconds),
         }
     )
-    x = split_busy_chunks(x, ts, chunk_seconds, max_chunk_rows)
     # The one shuffle of the rows, placed before any derived column so that the
     # row branch and the chunk branch read identical exchange output whatever
     # columns the caller keeps; Spark then runs it once and reuses it.

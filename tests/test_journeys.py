@@ -3,7 +3,7 @@ import collections
 import pytest
 
 from ridelens.operators import journeys
-from tests.fixtures import frame
+from tests.fixtures import event, frame
 from tests.model import order_key, sessions as model_sessions
 from tests.test_sessions import random_rows
 
@@ -26,7 +26,6 @@ def brute_paths(rows, top=20):
 
 
 def test_long_sessions_rank_with_their_whole_path(spark):
-    from tests.fixtures import event
 
     # Made-up sessions: two of 1,500 equal steps, which differ from a third in the last one only.
     times = [f"2020-06-01 10:{i // 60:02}:{i % 60:02}" for i in range(1500)]
@@ -43,7 +42,6 @@ def test_paths_match_brute_force(spark):
 
 
 def test_funnel_counts_ordered_steps(spark):
-    from tests.fixtures import event
 
     # Made-up sessions for the test: out-of-order steps do not count.
     rows = [
@@ -60,13 +58,12 @@ def test_funnel_counts_ordered_steps(spark):
     assert got == [(1, 2, 1.0), (2, 1, 0.5), (3, 1, 0.5), (4, 1, 0.5)]
 
 
-@pytest.mark.parametrize("max_chunk_rows", [None, 2])
-def test_next_in_entity_matches_sorting(spark, max_chunk_rows):
+@pytest.mark.parametrize("chunk_seconds", [60, 3600])
+def test_next_in_entity_matches_sorting(spark, chunk_seconds):
     from pyspark.sql import functions as F
 
     rows = random_rows(9, n=250)
-    got = journeys.next_in_entity(frame(spark, rows), F.col("event_name"), "_next", chunk_seconds=600,
-                                  max_chunk_rows=max_chunk_rows)
+    got = journeys.next_in_entity(frame(spark, rows), F.col("event_name"), "_next", chunk_seconds=chunk_seconds)
     by = collections.defaultdict(list)
     for r in rows:
         k = tuple(None if r[c] is None else r[c].lower() for c in ("anonymous_id", "context_device_id"))
@@ -79,3 +76,16 @@ def test_next_in_entity_matches_sorting(spark, max_chunk_rows):
                          rs[i + 1]["event_name"] if i + 1 < len(rs) else None))
     cols = ["created_at", "received_at", "anonymous_id", "event_name", "_next"]
     assert sorted((tuple(r[c] for c in cols) for r in got.collect()), key=repr) == sorted(want, key=repr)
+
+
+def test_long_sessions_are_followed_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(journeys, "SESSION_BLOCK", 3)
+    names = ["Ride Done - Successful", "Application Opened", "Map Viewed", "Ride Done - Successful", "Scooter Selected",
+             "Application Opened", "Map Viewed", "Ride Started - Successful", "Ride Done - Successful",
+             "Rating Screen", "Ride Done - Successful", "Map Viewed", "Ride Done - Successful"]
+    rows = [event(None, None, f"2020-06-01 10:{i:02d}:00", n, zone="Rome" if i else None) for i, n in enumerate(names)]
+    assert [r.sessions for r in journeys.booking_funnel(frame(spark, rows)).collect()] == [1, 1, 1, 1]
+    assert [r.sessions for r in journeys.booking_funnel(frame(spark, rows[:8])).collect()] == [1, 1, 1, 0]
+    found = {r.business_zoned: (r.rides_done, r.rated) for r in journeys.rating_after_ride(frame(spark, rows)).collect()}
+    assert found == {None: (1, 1), "Rome": (4, 2)}
+    assert [r.sessions for r in journeys.booking_funnel(frame(spark, rows).limit(0)).collect()] == [0, 0, 0, 0]

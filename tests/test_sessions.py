@@ -59,12 +59,12 @@ def random_rows(seed, n=300):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-@pytest.mark.parametrize("chunk_seconds,max_chunk_rows", [(60, None), (3600, 10_000_000), (3600, 3), (86400, 7)])
-def test_matches_model(spark, seed, chunk_seconds, max_chunk_rows):
+@pytest.mark.parametrize("chunk_seconds", [60, 600, 3600, 86400])
+def test_matches_model(spark, seed, chunk_seconds):
     rows = random_rows(seed)
     want = model_sessions(rows)
     got = _rows(sessionize(frame(spark, rows).repartition(5), timeline=True, positions=True, previous=True,
-                           chunk_seconds=chunk_seconds, max_chunk_rows=max_chunk_rows))
+                           chunk_seconds=chunk_seconds))
 
     def key(r):
         return tuple(str(r[c]) for c in ["anonymous_id", "business_zoned", "context_device_id", "event_name",
