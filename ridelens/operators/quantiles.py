@@ -14,6 +14,8 @@ import math
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from ridelens.functions.keys import encode_key
+
 _ZERO_BUCKET = -(2**31)
 
 
@@ -68,45 +70,34 @@ def exact_quantiles(
     value_col: str,
     quantiles: dict[str, float],
     count_name: str = "n",
-    rel_width: float = 0.01,
 ) -> DataFrame:
-    """Exact lower quantiles of non-negative ``value_col`` per group, in two passes.
+    """Exact lower quantiles of non-negative ``value_col`` per group.
 
-    Pass one counts values per (group, log bucket) and finds, for every
-    quantile, the bucket holding its rank and the rank inside that bucket.
-    Pass two reads only the rows of those buckets, counts them per distinct
-    value and walks the cumulative counts to the exact value.  Neither pass
-    gathers a group's values in one place, so very large groups are fine.
+    Values are counted in coarse bins of their logarithm, then in fine bins of
+    the coarse bin that holds a quantile's rank, then one by one in that fine
+    bin.  So no task orders more than a few thousand bins, or the distinct
+    values within four millionths of each other, however large a group is.
     """
-    gamma = (1.0 + rel_width) / (1.0 - rel_width)
-    log_gamma = math.log(gamma)
     v = F.col(value_col).cast("double")
-    bucket = F.when(v <= 0, F.lit(_ZERO_BUCKET)).otherwise(F.ceil(F.log(v) / F.lit(log_gamma)).cast("int"))
-    rows = df.filter(F.col(value_col).isNotNull()).select(*group_cols, v.alias("_v"), bucket.alias("_b"))
-    counts = rows.groupBy(*group_cols, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*group_cols).orderBy("_b")
-    counts = counts.withColumns(
-        {
-            "_cum": F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            "_n": F.sum("_c").over(Window.partitionBy(*group_cols)),
-        }
-    )
-    targets = None
-    for name, q in quantiles.items():
-        rank = F.ceil(F.col("_n") * F.lit(q))
-        t = counts.filter((F.col("_cum") >= rank) & (F.col("_cum") - F.col("_c") < rank)).select(
-            *group_cols, "_b", "_n", (rank - (F.col("_cum") - F.col("_c"))).alias("_r"), F.lit(name).alias("_q")
-        )
-        targets = t if targets is None else targets.unionByName(t)
-    # Group keys may be NULL: join on non-NULL encodings.
-    enc = {f"_k{i}": F.coalesce(F.concat(F.lit("#"), F.col(c).cast("string")), F.lit("")) for i, c in enumerate(group_cols)}
-    keys = list(enc) + ["_b"]
-    in_target = rows.withColumns(enc).join(targets.withColumns(enc).drop(*group_cols), keys, "inner")
-    per_value = in_target.groupBy(*keys, *group_cols, "_q", "_r", "_n", "_v").agg(F.count(F.lit(1)).alias("_vc"))
-    vw = Window.partitionBy(*keys, "_q").orderBy("_v")
-    per_value = per_value.withColumn("_vcum", F.sum("_vc").over(vw.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    hits = per_value.filter((F.col("_vcum") >= F.col("_r")) & (F.col("_vcum") - F.col("_vc") < F.col("_r")))
-    out = hits.groupBy(*list(enc), *group_cols).agg(
-        F.max("_n").alias(count_name), *[F.max(F.when(F.col("_q") == n, F.col("_v"))).alias(n) for n in quantiles]
+    fine = F.when(v > 0, F.floor(F.log(v) * 250_000)).otherwise(F.lit(-(2**50)))
+    # Group columns may be NULL, so an encoding of them is joined on.
+    keys = [f"_k{i}" for i in range(len(group_cols))]
+    encoded = {k: encode_key(F.col(c).cast("string")) for k, c in zip(keys, group_cols, strict=True)}
+    values = df.filter(v.isNotNull()).withColumns({**encoded, "_fine": fine, "_value": v})
+    values = values.withColumn("_coarse", F.floor(F.col("_fine") / 5000))
+    bins = ["_coarse", "_fine", "_value"]
+    values = values.groupBy(*group_cols, *keys, *bins).agg(F.count(F.lit(1)).alias("_c"))
+
+    ranks = [F.struct(F.lit(name).alias("_q"), F.ceil(F.col("_n") * q).alias("_rank")) for name, q in quantiles.items()]
+    found = values.groupBy(*group_cols, *keys).agg(F.sum("_c").alias("_n"))
+    found = found.select("*", F.inline(F.array(*ranks)))
+    for depth, level in enumerate(bins):
+        outer = [*keys, *bins[:depth]]
+        counts = values.groupBy(*outer, level).agg(F.sum("_c").alias("_c"))
+        order = Window.partitionBy(*outer, "_q").orderBy(level).rowsBetween(Window.unboundedPreceding, 0)
+        found = found.join(counts, outer).withColumn("_below", F.sum("_c").over(order) - F.col("_c"))
+        found = found.filter((F.col("_below") < F.col("_rank")) & (F.col("_rank") <= F.col("_below") + F.col("_c")))
+        found = found.withColumn("_rank", F.col("_rank") - F.col("_below")).drop("_below", "_c")
+    return found.groupBy(*group_cols).agg(
+        F.max("_n").alias(count_name), *[F.max(F.when(F.col("_q") == n, F.col("_value"))).alias(n) for n in quantiles]
     )
-    return out.select(*group_cols, F.col(count_name).cast("bigint"), *quantiles)

@@ -12,15 +12,13 @@ order: ``created_at``, then a tiebreak.  Per row we compute
 
 Scale design.  A single entity may hold a large share of all rows (test
 accounts, NULL ids), and a window partitioned by entity alone would put it in
-one task.  The rows are therefore windowed per *chunk*: entity plus the hour of
-``created_at``.  Each chunk is summarised in one row (first/last time, counts,
-booking flags of its first and last session pieces, last milestone markers).
-A second, small window over the chunk rows of each entity carries the gaps,
-counters and markers across chunk edges, and a grouping by session id joins
-the booking flags of sessions that cross chunk edges.  The chunk results are
-joined back to the rows on the chunk key, which is how the rows are already
-partitioned, so only the small side moves.  Every step is a built-in window,
-aggregate or equi-join; nothing is collected.
+one task.  The rows are therefore windowed per *slice*: entity plus a few
+minutes of ``created_at``, less than the gap that ends a session.  So every
+slice lies within one session, and sessions follow from the slices' first and
+last times alone.  One small row per slice carries session numbers, booking
+flags, counters and markers along each entity, and is joined back to the rows
+on the slice key, which is how the rows are already partitioned.  Every step is
+a built-in window, aggregate or equi-join; nothing is collected.
 """
 
 from __future__ import annotations
@@ -52,8 +50,33 @@ DONE_ANCHORS = (RIDE_STARTED_OK, RIDE_DONE_OK)
 CHUNK_SECONDS = 600
 
 
-def _booking_flag(name: Column) -> Column:
-    return matches_any(name, BOOKING_SUBSTRINGS).cast("int")
+def slice_seconds(gap_minutes: int, longest: int = CHUNK_SECONDS) -> int:
+    """Length of time slices that no session gap fits into (59.5 seconds round up to a minute)."""
+    return min(longest, 60 * gap_minutes - 1)
+
+
+def session_slices(rows: DataFrame, keys: list[str], gap_minutes: int, ts: str, *aggs: Column) -> DataFrame:
+    """One row per entity and time slice, with the number of the session that the slice belongs to.
+
+    ``rows`` has the entity's ``keys`` and the slice in `CHUNK`.  Returns these
+    with ``c_start``, ``c_end``, ``c_rows``, ``c_book`` (1 if a row is a
+    booking), the given ``aggs``, ``c_gap`` (minutes since the slice before),
+    ``c_first`` (there is none before) and ``c_session``.
+    """
+    slices = rows.groupBy(*keys, CHUNK).agg(
+        F.min(ts).alias("c_start"),
+        F.max(ts).alias("c_end"),
+        F.count(F.lit(1)).alias("c_rows"),
+        F.max(matches_any(F.col("event_name"), BOOKING_SUBSTRINGS).cast("int")).alias("c_book"),
+        *aggs,
+    )
+    entity = Window.partitionBy(*keys).orderBy(CHUNK)
+    slices = slices.withColumn("_end_before", F.lag("c_end").over(entity))
+    first = F.col("_end_before").isNull()
+    gap = F.when(first, F.lit(0)).otherwise(gap_minute(F.col("c_start"), F.col("_end_before")))
+    slices = slices.withColumns({"c_first": first, "c_gap": gap}).drop("_end_before")
+    starts = F.when(F.col("c_gap") >= gap_minutes, 1).otherwise(0)
+    return slices.withColumn("c_session", F.sum(starts).over(entity.rowsBetween(Window.unboundedPreceding, 0)))
 
 
 def sessionize(
@@ -67,220 +90,109 @@ def sessionize(
     positions: bool = False,
     previous: bool = False,
     running_counts: dict[str, Column] | None = None,
-    keep_internal: bool = False,
 ) -> DataFrame:
     """Label every event row with its gap, session, ride count and booking flag.
 
     Returns the input columns plus ``anonymous_key``, ``device_key``,
     ``minute_diff_between_events``, ``running_ride_count``, ``sess_count`` and
     ``succesful_booking``; with ``timeline=True`` also ``preceeding_event`` and
-    ``event_interval``.  ``chunk_seconds`` is the length of the time slices
-    that split every entity's history into independently processed pieces, so
-    that no window task holds all rows of a busy entity.  ``positions``
-    adds ``pos_in_session`` (zero-based row index within the session) and
-    ``previous`` adds ``prev_event_name`` (name of the previous row of the same
-    session, NULL on a session's first row) with ``has_previous``.
+    ``event_interval``.  ``chunk_seconds`` is the longest time slice that one
+    task may have to hold of an entity; slices are always shorter than the gap.
+    ``positions`` adds ``pos_in_session`` (zero-based row index within the
+    session) and ``previous`` adds ``prev_event_name`` (name of the previous row
+    of the same session, NULL on a session's first row) with ``has_previous``.
     ``running_counts`` maps output names to boolean columns; each output counts
     the entity's rows so far (this one included) where the column is true.
     """
-    running_counts = running_counts or {}
     order = entity_order(events, ts, tiebreak)
-    input_cols = list(events.columns)
     name = F.col("event_name")
+    counted = {"running_ride_count": name.contains(RIDE_DONE_SUBSTRING), **(running_counts or {})}
+    flags = [F.coalesce(flag.cast("int"), F.lit(0)) for flag in counted.values()]
+    anchor = F.struct(name.alias("event_name"), F.col(ts).alias("ts"))
+    in_order = F.struct(*order)
 
-    # Encoded keys straight from the raw columns, so the rows and the chunk
-    # summary read the same columns and share one exchange of the rows.
-    x = events.withColumns(
+    part = [*_EK, CHUNK]
+    keyed = events.withColumns(
         {
             ENC_USER: encode_key(F.lower(F.col("anonymous_id"))),
             ENC_DEVICE: encode_key(F.lower(F.col("context_device_id"))),
-            CHUNK: time_chunk(F.col(ts), chunk_seconds),
-        }
-    )
-    # The one shuffle of the rows, placed before any derived column so that the
-    # row branch and the chunk branch read identical exchange output whatever
-    # columns the caller keeps; Spark then runs it once and reuses it.
-    x = x.repartition(ENC_USER, ENC_DEVICE, CHUNK)
-
-    part = _EK + [CHUNK]
-    w = Window.partitionBy(*part).orderBy(*order)
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-
-    cols = {
-        "_rn": F.row_number().over(w),
-        "_prev_ts": F.lag(ts).over(w),
-        "_ride": F.coalesce(name.contains(RIDE_DONE_SUBSTRING).cast("int"), F.lit(0)),
-        "_book": _booking_flag(name),
-    }
-    if timeline:
-        anchor = F.struct(name.alias("event_name"), F.col(ts).alias("ts"))
-        cols["_local_a"] = F.last(F.when(name.isin(*START_ANCHORS), anchor), ignorenulls=True).over(before)
-        cols["_local_b"] = F.last(F.when(name.isin(*DONE_ANCHORS), anchor), ignorenulls=True).over(before)
-    if previous:
-        cols["_prev_name_local"] = F.lag("event_name").over(w)
-    for i, flag in enumerate(running_counts.values()):
-        cols[f"_cnt{i}"] = F.coalesce(flag.cast("int"), F.lit(0))
-    x = x.withColumns(cols)
-    x = x.withColumn("_first_in_chunk", F.col("_rn") == 1)
-    x = x.withColumn("_gap", F.when(~F.col("_first_in_chunk"), gap_minute(F.col(ts), F.col("_prev_ts"))))
-    x = x.withColumn("_brk", F.when(F.col("_gap") >= gap_minutes, 1).otherwise(0))
-    x = x.withColumns(
-        {
-            "_piece": F.sum("_brk").over(run),
-            "_rides": F.sum("_ride").over(run),
-            **{f"_cnt{i}_run": F.sum(f"_cnt{i}").over(run) for i in range(len(running_counts))},
+            CHUNK: time_chunk(F.col(ts), slice_seconds(gap_minutes, chunk_seconds)),
         }
     )
-    piece_w = Window.partitionBy(*part, "_piece")
-    x = x.withColumns({"_piece_book": F.max("_book").over(piece_w), "_piece_rn0": F.min("_rn").over(piece_w)})
+    rows = keyed.repartition(*part)
 
-    # One summary row per chunk; the grouping keys contain the row partitioning,
-    # so this aggregate runs without another exchange.
-    order_struct = F.struct(*[F.col(c) for c in order])
-    aggs = [
-        F.min(ts).alias("c_first_ts"),
-        F.max(ts).alias("c_last_ts"),
-        F.sum("_ride").alias("c_rides"),
-        F.max("_piece").alias("c_breaks"),
-        F.max(F.when(F.col("_piece") == 0, F.col("_book"))).alias("c_first_book"),
-        F.max_by("_piece_book", "_piece").alias("c_last_book"),
-        F.count(F.lit(1)).alias("c_rows"),
-        *[F.sum(f"_cnt{i}").alias(f"c_cnt{i}") for i in range(len(running_counts))],
-        F.max(F.when(F.col("_brk") == 1, F.col("_rn"))).alias("c_last_break_rn"),
-    ]
+    # What each slice passes on to the entity's later slices.
+    aggs = [F.sum(flag).alias(f"c_count{i}") for i, flag in enumerate(flags)]
     if previous:
-        aggs.append(F.max_by(name, order_struct).alias("c_last_name"))
-    unordered = [c for c in input_cols if c not in order]
-    if unordered:
-        # Referencing every input column keeps both branches' exchanges identical.
-        aggs.append(F.first(F.struct(*[F.col(c) for c in unordered])).alias("_c_unused"))
+        aggs.append(F.max_by(name, in_order).alias("c_last_name"))
     if timeline:
-        anchor = F.struct(name.alias("event_name"), F.col(ts).alias("ts"))
         aggs += [
-            # The chunk's latest marker is the last row's own marker or the one
-            # carried to it; reading the carried windows here also keeps both
-            # branches' exchange inputs identical.
-            F.max_by(F.coalesce(F.when(name.isin(*START_ANCHORS), anchor), F.col("_local_a")), order_struct).alias("c_last_a"),
-            F.max_by(F.coalesce(F.when(name.isin(*DONE_ANCHORS), anchor), F.col("_local_b")), order_struct).alias("c_last_b"),
-            F.min_by(anchor, order_struct).alias("c_first_row"),
+            F.max_by(anchor, F.when(name.isin(*START_ANCHORS), in_order)).alias("c_last_a"),
+            F.max_by(anchor, F.when(name.isin(*DONE_ANCHORS), in_order)).alias("c_last_b"),
+            F.min_by(anchor, in_order).alias("c_first_row"),
         ]
-    chunks = x.groupBy(*part).agg(*aggs)
-
-    # Carry values across the chunks of each entity (one row per chunk).
-    wc = Window.partitionBy(*_EK).orderBy(CHUNK)
-    crun = wc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cbefore = wc.rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn("_c_prev_last", F.lag("c_last_ts").over(wc))
-    chunks = chunks.withColumn(
-        "c_gap0",
-        F.when(F.col("_c_prev_last").isNull(), F.lit(0)).otherwise(gap_minute(F.col("c_first_ts"), F.col("_c_prev_last"))),
-    )
-    chunks = chunks.withColumn("_c_brk0", F.when(F.col("c_gap0") >= gap_minutes, 1).otherwise(0))
-    ccols = {
-        "c_sess_offset": F.sum(F.col("_c_brk0") + F.col("c_breaks")).over(crun) - F.col("c_breaks"),
-        "c_ride_offset": F.sum("c_rides").over(crun) - F.col("c_rides"),
-        "c_entity_first_chunk": F.col("_c_prev_last").isNull(),
-        "c_row_offset": F.sum("c_rows").over(crun) - F.col("c_rows"),
-        **{f"c_cnt{i}_offset": F.sum(f"c_cnt{i}").over(crun) - F.col(f"c_cnt{i}") for i in range(len(running_counts))},
-    }
-    if previous:
-        ccols["c_prev_last_name"] = F.lag("c_last_name").over(wc)
-    if timeline:
-        ccols["c_prev_a"] = F.last("c_last_a", ignorenulls=True).over(cbefore)
-        ccols["c_prev_b"] = F.last("c_last_b", ignorenulls=True).over(cbefore)
-        ccols["c_entity_first"] = F.first("c_first_row").over(crun)
-    chunks = chunks.withColumns(ccols)
-
-    # Sessions crossing chunk edges: a chunk's first piece has session id
-    # c_sess_offset and its last piece c_sess_offset + c_breaks.  OR the flags
-    # of all pieces sharing a session id.
-    chunk_cols = ["c_gap0", "c_sess_offset", "c_ride_offset", "c_breaks", "c_entity_first_chunk", "c_row_offset"]
-    chunk_cols += [f"c_cnt{i}_offset" for i in range(len(running_counts))]
+    # Slices that need the rows' full order read the rows' own shuffle, which Spark then runs once.  The others
+    # need few columns and are reduced before they are shuffled.
+    slices = session_slices(rows if previous or timeline else keyed, _EK, gap_minutes, ts, *aggs)
+    entity = Window.partitionBy(*_EK).orderBy(CHUNK)
+    so_far, earlier = (entity.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    carried = {f"c_before{i}": F.sum(f"c_count{i}").over(so_far) - F.col(f"c_count{i}") for i in range(len(flags))}
+    carried["c_rows_before"] = F.sum("c_rows").over(so_far) - F.col("c_rows")
     if previous:
-        chunk_cols.append("c_prev_last_name")
+        carried["c_name_before"] = F.lag("c_last_name").over(entity)
     if timeline:
-        chunk_cols += ["c_prev_a", "c_prev_b", "c_entity_first"]
-    pieces = chunks.select(
+        carried["c_a_before"] = F.last("c_last_a", ignorenulls=True).over(earlier)
+        carried["c_b_before"] = F.last("c_last_b", ignorenulls=True).over(earlier)
+        carried["c_entity_first"] = F.first("c_first_row").over(so_far)
+    session = Window.partitionBy(*_EK, "c_session")
+    slices = slices.withColumns(carried).select(
         *part,
-        *chunk_cols,
-        F.explode(
-            F.array(
-                F.struct(
-                    F.col("c_sess_offset").alias("gid"),
-                    F.col("c_first_book").alias("flag"),
-                    F.col("c_row_offset").alias("start"),
-                ),
-                F.struct(
-                    (F.col("c_sess_offset") + F.col("c_breaks")).alias("gid"),
-                    F.col("c_last_book").alias("flag"),
-                    (F.col("c_row_offset") + F.coalesce(F.col("c_last_break_rn"), F.lit(1)) - 1).alias("start"),
-                ),
-            )
-        ).alias("p"),
-    )
-    gid_w = Window.partitionBy(*_EK, F.col("p.gid"))
-    pieces = pieces.withColumns({"booked": F.max("p.flag").over(gid_w), "sess_start": F.min("p.start").over(gid_w)})
-    # Back to one row per chunk, carrying the chunk columns through the pieces,
-    # so the chunk summary is computed once.
-    chunk_info = pieces.groupBy(*part).agg(
-        *[F.first(c).alias(c) for c in chunk_cols],
-        F.min_by("booked", "p.gid").alias("c_first_booked"),
-        F.max_by("booked", "p.gid").alias("c_last_booked"),
-        F.min_by("sess_start", "p.gid").alias("c_first_sess_start"),
+        "c_gap",
+        "c_first",
+        "c_session",
+        *carried,
+        F.max("c_book").over(session).alias("c_booked"),
+        F.min("c_rows_before").over(session).alias("c_session_start"),
     )
 
-    y = x.join(chunk_info, part, "inner").withColumns(
-        {USER_KEY: F.lower(F.col("anonymous_id")), DEVICE_KEY: F.lower(F.col("context_device_id"))}
-    )
+    w = Window.partitionBy(*part).orderBy(*order)
+    until, before = (w.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    local = {"_rn": F.row_number().over(w), "_prev_ts": F.lag(ts).over(w)}
+    local |= {f"_count{i}": F.sum(flag).over(until) for i, flag in enumerate(flags)}
+    if timeline:
+        local["_a"] = F.last(F.when(name.isin(*START_ANCHORS), anchor), ignorenulls=True).over(before)
+        local["_b"] = F.last(F.when(name.isin(*DONE_ANCHORS), anchor), ignorenulls=True).over(before)
+    if previous:
+        local["_prev_name"] = F.lag("event_name").over(w)
+    joined = rows.withColumns(local).join(slices, part)
 
-    booked = (
-        F.when(F.col("_piece") == 0, F.col("c_first_booked"))
-        .when(F.col("_piece") == F.col("c_breaks"), F.col("c_last_booked"))
-        .otherwise(F.col("_piece_book"))
-    )
+    first_in_slice = F.col("_rn") == 1
+    gap = F.when(~first_in_slice, gap_minute(F.col(ts), F.col("_prev_ts")))
+    totals = {out: (F.col(f"c_before{i}") + F.col(f"_count{i}")).cast("bigint") for i, out in enumerate(counted)}
     out = {
-        "minute_diff_between_events": F.coalesce(F.col("_gap"), F.col("c_gap0")).cast("int"),
-        "running_ride_count": (F.col("c_ride_offset") + F.col("_rides")).cast("bigint"),
-        "sess_count": (F.col("c_sess_offset") + F.col("_piece")).cast("bigint"),
-        "succesful_booking": F.when(booked == 1, F.lit("Y")).otherwise(F.lit("N")),
+        USER_KEY: F.lower(F.col("anonymous_id")),
+        DEVICE_KEY: F.lower(F.col("context_device_id")),
+        "minute_diff_between_events": F.coalesce(gap, "c_gap").cast("int"),
+        "running_ride_count": totals.pop("running_ride_count"),
+        "sess_count": F.col("c_session").cast("bigint"),
+        "succesful_booking": F.when(F.col("c_booked") == 1, F.lit("Y")).otherwise(F.lit("N")),
+        **totals,
     }
-    if timeline:
-        is_entity_first = F.col("c_entity_first_chunk") & F.col("_first_in_chunk")
-        anchor_a = F.coalesce(F.col("_local_a"), F.col("c_prev_a"), F.col("c_entity_first"))
-        anchor_b = F.coalesce(F.col("_local_b"), F.col("c_prev_b"), F.col("c_entity_first"))
-        anchor = (
-            F.when(is_entity_first, F.lit(None))
-            .when(name == RIDE_STARTED_OK, anchor_a)
-            .when(name == RIDE_DONE_OK, anchor_b)
-        )
-        out["_anchor"] = anchor
-    for i, out_name in enumerate(running_counts):
-        out[out_name] = (F.col(f"c_cnt{i}_offset") + F.col(f"_cnt{i}_run")).cast("bigint")
     if positions:
-        entity_pos = F.col("c_row_offset") + F.col("_rn") - 1
-        out["pos_in_session"] = F.when(
-            F.col("_piece") == 0, entity_pos - F.col("c_first_sess_start")
-        ).otherwise(F.col("_rn") - F.col("_piece_rn0")).cast("bigint")
+        out["pos_in_session"] = (F.col("c_rows_before") + F.col("_rn") - 1 - F.col("c_session_start")).cast("bigint")
     if previous:
-        starts_session = (F.col("c_entity_first_chunk") & F.col("_first_in_chunk")) | (
-            F.coalesce(F.col("_gap"), F.col("c_gap0")) >= gap_minutes
-        )
-        out["has_previous"] = ~starts_session
+        continues = ~(first_in_slice & (F.col("c_first") | (F.col("c_gap") >= gap_minutes)))
+        out["has_previous"] = continues
         out["prev_event_name"] = F.when(
-            ~starts_session,
-            F.when(F.col("_first_in_chunk"), F.col("c_prev_last_name")).otherwise(F.col("_prev_name_local")),
+            continues, F.when(first_in_slice, F.col("c_name_before")).otherwise(F.col("_prev_name"))
         )
-    y = y.withColumns(out)
-    result_cols = input_cols + [USER_KEY, DEVICE_KEY] + list(out)
     if timeline:
-        y = y.withColumns(
-            {
-                "preceeding_event": F.col("_anchor.event_name"),
-                "event_interval": F.col(ts) - F.col("_anchor.ts"),
-            }
+        measured_from = F.when(
+            ~(F.col("c_first") & first_in_slice),
+            F.when(name == RIDE_STARTED_OK, F.coalesce("_a", "c_a_before", "c_entity_first")).when(
+                name == RIDE_DONE_OK, F.coalesce("_b", "c_b_before", "c_entity_first")
+            ),
         )
-        result_cols = [c for c in result_cols if c != "_anchor"] + ["preceeding_event", "event_interval"]
-    if keep_internal:
-        return y
-    return y.select(*result_cols)
+        out["preceeding_event"] = measured_from["event_name"]
+        out["event_interval"] = F.col(ts) - measured_from["ts"]
+    return joined.select(*events.columns, *[column.alias(c) for c, column in out.items()])

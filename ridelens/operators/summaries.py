@@ -1,18 +1,17 @@
-"""Per-session and per-entity summaries built on labelled session rows.
+"""Per-session and per-entity summaries of events.
 
-All functions take the output of :func:`ridelens.operators.sessions.sessionize`
-and aggregate it with ``groupBy``; Spark combines partial aggregates on the
-map side, so a large session or entity never has to sit in one task.
+All are plain aggregations; Spark combines partial aggregates on the map side,
+so a large session or entity never has to sit in one task.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from ridelens.functions.keys import DEVICE_KEY, USER_KEY, entity_order
-from ridelens.functions.text import matches_any
+from ridelens.functions.keys import DEVICE_KEY, USER_KEY, entity_keys, entity_order
 from ridelens.functions.timeutil import seconds_double, time_chunk
-from ridelens.schema import BOOKING_SUBSTRINGS
+from ridelens.operators.sessions import CHUNK, session_slices, slice_seconds
+from ridelens.schema import SESSION_GAP_MINUTES
 
 SESSION_KEY = [USER_KEY, DEVICE_KEY, "sess_count"]
 
@@ -23,29 +22,33 @@ def order_struct(df: DataFrame, ts: str = "created_at", tiebreak: list[str] | No
 
 
 def session_summary(
-    labelled: DataFrame,
+    events: DataFrame,
     first_row_cols: tuple[str, ...] = (),
     tiebreak: list[str] | None = None,
+    gap_minutes: int = SESSION_GAP_MINUTES,
 ) -> DataFrame:
-    """One row per session: start, end, row count and booked flag.
+    """One row per session of the events: start, end, row count and booked flag.
 
-    ``first_row_cols`` are taken from the session's first row in entity order
-    (for example the zone or app version a session is attributed to).
+    Rows are reduced to one per entity and time slice before they are shuffled,
+    and sessions are put together from these.  ``first_row_cols`` are taken from
+    the session's first row in entity order (for example the zone or app version
+    a session is attributed to).
     """
-    order = order_struct(labelled, tiebreak=tiebreak)
-    aggs = [
-        F.min("created_at").alias("session_start"),
-        F.max("created_at").alias("session_end"),
-        F.count(F.lit(1)).alias("event_count"),
-        F.max(matches_any(F.col("event_name"), BOOKING_SUBSTRINGS).cast("int")).alias("_booked"),
-    ]
+    keys = [USER_KEY, DEVICE_KEY]
+    rows = entity_keys(events).withColumn(CHUNK, time_chunk(F.col("created_at"), slice_seconds(gap_minutes)))
+    firsts = []
     if first_row_cols:
-        aggs.append(F.min_by(F.struct(*[F.col(c) for c in first_row_cols]), order).alias("_first"))
-    out = labelled.groupBy(*SESSION_KEY).agg(*aggs)
-    out = out.withColumn("booked", F.when(F.col("_booked") == 1, "Y").otherwise("N"))
-    cols = [*SESSION_KEY, "session_start", "session_end", "event_count", "booked"]
-    cols += [F.col(f"_first.{c}").alias(c) for c in first_row_cols]
-    return out.select(*cols)
+        firsts = [F.min_by(F.struct(*first_row_cols), order_struct(events, tiebreak=tiebreak)).alias("first_row")]
+    slices = session_slices(rows, keys, gap_minutes, "created_at", *firsts)
+    sessions = slices.groupBy(*keys, F.col("c_session").cast("bigint").alias("sess_count")).agg(
+        F.min("c_start").alias("session_start"),
+        F.max("c_end").alias("session_end"),
+        F.sum("c_rows").alias("event_count"),
+        F.when(F.max("c_book") == 1, "Y").otherwise("N").alias("booked"),
+        *[F.min_by("first_row", CHUNK).alias("first_row") for _ in firsts],
+    )
+    found = [*SESSION_KEY, "session_start", "session_end", "event_count", "booked"]
+    return sessions.select(*found, *[F.col("first_row")[c].alias(c) for c in first_row_cols])
 
 
 def sessions_per_entity(summary: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from ridelens.functions.hashing import with_row_hash
 from ridelens.functions.keys import DEVICE_KEY, ENC_DEVICE, ENC_USER, USER_KEY, encode_key, encoded_keys, entity_keys
 from ridelens.operators import fixes as fx
 from ridelens.operators import summaries
-from ridelens.operators.sessions import sessionize
 from ridelens.plans import load_jobs, session_jobs
 from ridelens.runtime import new_run_dir
 from ridelens.schema import EVENT_COLUMNS, RIDE_STARTED_FAILED, RIDE_STARTED_OK
@@ -162,7 +161,7 @@ def daily_zone_figures(events: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("event_name") == RIDE_STARTED_OK, 1).otherwise(0)).cast("bigint").alias("rides_started"),
         F.sum(F.when(F.col("event_name") == RIDE_STARTED_FAILED, 1).otherwise(0)).cast("bigint").alias("rides_failed"),
     )
-    s = summaries.session_summary(sessionize(events), first_row_cols=("business_zoned",))
+    s = summaries.session_summary(events, first_row_cols=("business_zoned",))
     sess = s.groupBy("business_zoned", F.to_date("session_start").alias("day")).agg(
         F.count(F.lit(1)).alias("sessions"),
         F.sum(F.when(F.col("booked") == "Y", 1).otherwise(0)).cast("bigint").alias("booked_sessions"),

@@ -64,9 +64,7 @@ def booking_timeline_of(events: DataFrame, tiebreak: list[str] | None = None, or
 
 def session_summary_of(events: DataFrame, tiebreak: list[str] | None = None) -> DataFrame:
     """One row per session: keys, number, start, end, events and booked flag."""
-    return summaries.session_summary(sessionize(events, tiebreak=tiebreak), tiebreak=tiebreak).select(
-        *SESSION_SUMMARY_COLUMNS
-    )
+    return summaries.session_summary(events, tiebreak=tiebreak).select(*SESSION_SUMMARY_COLUMNS)
 
 
 def booking_sessions(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,10 +98,6 @@ def session_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.session_length_histogram(session_summary_of(load_events(spark, folder)))
 
 
-def _summary_with_first(events: DataFrame, cols: tuple[str, ...]) -> DataFrame:
-    return summaries.session_summary(sessionize(events), first_row_cols=cols)
-
-
 def session_length_histogram_by_zone(spark: SparkSession, folder: str) -> DataFrame:
     """Session length histogram per city of the session's first event.
 
@@ -111,13 +105,13 @@ def session_length_histogram_by_zone(spark: SparkSession, folder: str) -> DataFr
     number of sessions of each length, the share that booked a ride and the
     lower-median duration in minutes.
     """
-    s = _summary_with_first(load_events(spark, folder), ("business_zoned",))
+    s = summaries.session_summary(load_events(spark, folder), ("business_zoned",))
     return summaries.session_length_histogram(s, ("business_zoned",))
 
 
 def booking_rate_by_app_version(spark: SparkSession, folder: str) -> DataFrame:
     """Share of booked sessions per app version of the session's first event."""
-    s = _summary_with_first(load_events(spark, folder), ("context_app_version",))
+    s = summaries.session_summary(load_events(spark, folder), ("context_app_version",))
     return summaries.booking_rate(s, ["context_app_version"])
 
 
@@ -127,13 +121,13 @@ def booking_rate_by_os(spark: SparkSession, folder: str) -> DataFrame:
     Compares platforms the way the app-version report compares releases, so a
     booking problem limited to one platform shows up on its own line.
     """
-    s = _summary_with_first(load_events(spark, folder), ("context_os_name",))
+    s = summaries.session_summary(load_events(spark, folder), ("context_os_name",))
     return summaries.booking_rate(s, ["context_os_name"])
 
 
 def booking_rate_by_zone_day(spark: SparkSession, folder: str) -> DataFrame:
     """Share of booked sessions per city (of the first event) and start date."""
-    s = _summary_with_first(load_events(spark, folder), ("business_zoned",))
+    s = summaries.session_summary(load_events(spark, folder), ("business_zoned",))
     s = s.withColumn("session_date", F.to_date("session_start"))
     return summaries.booking_rate(s, ["business_zoned", "session_date"])
 
@@ -216,7 +210,7 @@ def approx_time_to_book_quantiles(spark: SparkSession, folder: str) -> DataFrame
 
 def approx_session_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Median, 90th and 99th percentile of session length in seconds per city, within 1%."""
-    s = _summary_with_first(load_events(spark, folder), ("business_zoned",)).filter(F.col("event_count") >= 2)
+    s = summaries.session_summary(load_events(spark, folder), ("business_zoned",)).filter(F.col("event_count") >= 2)
     s = s.withColumn("_seconds", interval_seconds(F.col("session_end") - F.col("session_start")))
     return relative_quantiles(s, ["business_zoned"], "_seconds", {"p50": 0.5, "p90": 0.9, "p99": 0.99}, "sessions")
 
