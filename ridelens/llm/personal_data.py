@@ -10,7 +10,10 @@ types jointly.  It learns from what the patterns find and reject in a sample.
 from __future__ import annotations
 
 import re
+from array import array
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -32,6 +35,8 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Pieces that spans are made of, and the most pieces that a span may have.
 PIECE = re.compile(r"[0-9]+|[A-Za-z]+|[^0-9A-Za-z]")
 MAX_PIECES = 24
+#: Pieces whose spans are scored together, to bound the memory that a very long stretch takes.
+PIECES_AT_ONCE = 2000
 #: Stretches of text that may hold spans: words with a digit or @, joined by single blanks.
 WORD = re.compile(r"[A-Za-z0-9._%+@()-]+")
 
@@ -114,12 +119,16 @@ def features(span: str, before: str, after: str) -> list[float]:
 N_FEATURES, POSSIBLE = 12, slice(1, 5)
 
 
-def candidates(text: str) -> tuple[int, list[tuple[int, int, int, int]], np.ndarray]:
-    """Number of pieces, candidate spans (first piece, end piece, start, end) and their features."""
-    cuts = [m.start() for m in PIECE.finditer(text)] + [len(text)]
+def piece_starts(text: str) -> array:
+    """Where the pieces of a text start, and where the last one ends."""
+    return array("q", (*(m.start() for m in PIECE.finditer(text)), len(text)))
+
+
+def candidates(text: str, cuts: array, starts: range) -> tuple[list[tuple[int, int, int, int]], np.ndarray]:
+    """Candidate spans (first piece, end piece, start, end) that start with the given pieces, and their features."""
     spans = [
         (i, j, cuts[i], cuts[j])
-        for i in range(len(cuts) - 1)
+        for i in starts
         if text[cuts[i]].isalnum() or text[cuts[i]] in "+("
         for j in range(i + 1, min(i + MAX_PIECES, len(cuts) - 1) + 1)
         if text[cuts[j] - 1].isalnum() and cuts[j] - cuts[i] > 5
@@ -127,7 +136,7 @@ def candidates(text: str) -> tuple[int, list[tuple[int, int, int, int]], np.ndar
     rows = [features(text[a:b], text[max(a - 1, 0) : a], text[b : b + 1]) for _, _, a, b in spans]
     x = np.array(rows, np.float64).reshape(-1, N_FEATURES)
     possible = np.flatnonzero(x[:, POSSIBLE].any(1))
-    return len(cuts) - 1, [spans[s] for s in possible], x[possible]
+    return [spans[s] for s in possible], x[possible]
 
 
 def span_scores(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -137,27 +146,28 @@ def span_scores(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 def decode(text: str, weights: np.ndarray) -> list[Span]:
     """The best set of spans that don't overlap; a piece outside all spans scores 0."""
-    n, spans, x = candidates(text)
-    if not spans:
-        return []
-    scores = span_scores(x, weights)
-    kinds, scores = scores.argmax(1), scores.max(1)
-    by_end: dict[int, list[int]] = {}
-    for s, (_, end, _, _) in enumerate(spans):
-        by_end.setdefault(end, []).append(s)
-    best, chosen = np.zeros(n + 1), [None] * (n + 1)
-    for j in range(1, n + 1):
-        best[j] = best[j - 1]
-        for s in by_end.get(j, ()):
-            if best[spans[s][0]] + scores[s] > best[j]:
-                best[j], chosen[j] = best[spans[s][0]] + scores[s], s
+    cuts = piece_starts(text)
+    n = len(cuts) - 1
+    best, chosen = array("d", [0.0] + [-np.inf] * n), [None] * (n + 1)
+    for first in range(0, n, PIECES_AT_ONCE):
+        starts = range(first, min(first + PIECES_AT_ONCE, n))
+        spans, x = candidates(text, cuts, starts)
+        scores = span_scores(x, weights)
+        ahead = list(zip(spans, scores.argmax(1).tolist(), scores.max(1).tolist(), strict=True))[::-1]
+        for i in starts:
+            if best[i] >= best[i + 1]:
+                best[i + 1], chosen[i + 1] = best[i], None
+            while ahead and ahead[-1][0][0] == i:
+                (_, j, _, _), kind, score = ahead.pop()
+                if best[i] + score > best[j]:
+                    best[j], chosen[j] = best[i] + score, (i, kind)
     out, j = [], n
     while j:
         if chosen[j] is None:
             j -= 1
         else:
-            i, _, a, b = spans[chosen[j]]
-            out.append((a, b, KINDS[kinds[chosen[j]]]))
+            i, kind = chosen[j]
+            out.append((cuts[i], cuts[j], KINDS[kind]))
             j = i
     return out[::-1]
 
@@ -171,7 +181,9 @@ def train(examples: list[str], rounds: int = 12, rate: float = 0.5) -> np.ndarra
     weights, slopes = np.zeros((N_FEATURES, len(KINDS))), np.full((N_FEATURES, len(KINDS)), 1e-6)
     prepared = []
     for text in examples:
-        n, spans, x = candidates(text)
+        cuts = piece_starts(text)
+        n = len(cuts) - 1
+        spans, x = candidates(text, cuts, range(n))
         gold = {(a, b): KINDS.index(kind) for a, b, kind in pattern_spans(text)}
         truth = np.zeros((len(spans), len(KINDS)))
         for s, (_, _, a, b) in enumerate(spans):
@@ -233,9 +245,10 @@ def find_personal_data(documents: DataFrame, weights: np.ndarray | None = None)
             if text is None:
                 return []
             found = [(*s, True) for s in pattern_spans(text)]
-            taken = [(a, b) for a, b, _, _ in found]
+            starts, reach = [a for a, *_ in found], list(accumulate((b for _, b, *_ in found), max))
             for start, end in stretches(text):
-                if not any(a < end and start < b for a, b in taken):
+                before = bisect_left(starts, end)
+                if not before or reach[before - 1] <= start:
                     found += [(start + a, start + b, kind, False) for a, b, kind in decode(text[start:end], weights)]
             found.sort(key=lambda s: (s[0], KINDS.index(s[2])))
             return [{"kind": k, "start": a, "end": b, "by_pattern": p} for a, b, k, p in found]

@@ -149,3 +149,14 @@ def test_model_adds_spans_and_leaves_clean_text(spark, make_documents):
     assert [(s.kind, s.start, s.end, s.by_pattern) for s in found[100]] == [("card", 0, 16, False), ("card", 17, 33, False)]
     assert found[101] == found[102] == []
     assert all([s.kind for s in found[i] if s.by_pattern] == ["card", "ip", "email", "phone"] for i in range(99))
+
+
+def test_long_stretches_are_decoded_in_blocks(monkeypatch):
+    # Made-up numbers, of which some look like phone numbers or addresses.
+    words = ["12", "030 123456", "+49 (30) 1234567", "10.0.0.1", "a.b@c.example", "x@y", "1-800-555-01999", "4000"]
+    weights = personal_data.train(words)
+    text = " ".join(words[i * i % 7 + i % 2] for i in range(60))
+    whole = personal_data.decode(text, weights)
+    assert whole
+    monkeypatch.setattr(personal_data, "PIECES_AT_ONCE", 5)
+    assert personal_data.decode(text, weights) == whole
