@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -88,9 +89,9 @@ def _sender_blocks(documents: DataFrame, owners: int, block_rows: int) -> DataFr
             {"owner": int(o), "code": rice_encode(part)}
             for o, part in zip(present, np.split(offset, starts[1:]), strict=True)
         ]
-        name = hashlib.sha256(joined + repr(ids).encode()).hexdigest()
+        # Not named by content: partitions with the same rows are senders of their own.
         return pa.RecordBatch.from_pylist(
-            [{"block": name, "ids": ids, "digests": joined, "codes": codes}], schema=schema
+            [{"block": uuid.uuid4().hex, "ids": ids, "digests": joined, "codes": codes}], schema=schema
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +163,6 @@ def mark_suspects(documents: DataFrame, owners: int | None = None, block_rows: i
     blocks = saved(_sender_blocks(documents, owners, block_rows), "sender-blocks")
     answers = (
         blocks.select("block", F.inline("codes"))
-        .dropDuplicates(["block", "owner"])
         .groupBy("owner")
         .applyInPandas(_answer, "block string, owner int, bitmap binary")
         .groupBy("block")

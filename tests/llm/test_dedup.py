@@ -46,6 +46,13 @@ def test_copies_across_small_blocks_are_suspects(make_documents):
     assert len(marked) == 200
 
 
+def test_partitions_with_the_same_rows_are_copies(make_documents):
+    once = make_documents([(i, f"own {i}", "en", "web") for i in range(20)])
+    twice = once.unionByName(once)
+    assert {(r.keep_id == r.doc_id, r.group_size) for r in exact_dedup.find_copies(twice).collect()} == {(True, 2)}
+    assert sorted(r.doc_id for r in exact_dedup.drop_copies(twice).collect()) == list(range(20))
+
+
 def test_one_document_of_each_text_stays(odd_documents):
     kept = exact_dedup.drop_copies(odd_documents)
     assert kept.columns == odd_documents.columns
