@@ -12,20 +12,30 @@ import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from ridelens.llm.common import saved
+from ridelens.llm.common import lookup, saved
+from ridelens.runtime import new_run_dir
 from ridelens.sources.parquet import read_table
 
 MARGINS = ("source", "lang", "topic")
-#: Stands for all values of a column that have no target of their own.
+#: Stands for all values of a column that are given no target of their own.
 REST = "(rest)"
-#: So many values of a column, the largest by tokens, are told apart; the others count together.
-VALUES = 50
+#: Up to so many cells are raked in the driver's memory, and more as a stored table.
+CELLS_IN_MEMORY = 100_000
+#: Raking ends when no chance changes by more than this in a round, or after so many rounds.
+TOLERANCE, ROUNDS = 1e-6, 500
+#: Up to so many languages' mean profiles are broadcast.
+MEANS_TO_BROADCAST = 10_000
 #: Length of a document's word profile.
 PROFILE = 64
 
 
+def cell_name(column: str) -> Column:
+    """A column's value as text to join on, which tells null from every other value."""
+    return F.when(F.col(column).isNull(), "").otherwise(F.concat(F.lit("="), column))
+
+
 def with_topics(documents: DataFrame, topics: int) -> DataFrame:
     """Return ``doc_id``, ``source``, ``lang``, ``tokens`` (words) and ``topic`` (a number as text) for every row.
 
@@ -43,11 +53,14 @@ def with_topics(documents: DataFrame, topics: int) -> DataFrame:
     )
     if rows.isEmpty():
         return rows.drop("profile").withColumn("topic", F.lit("0"))
-    # At most `VALUES` languages have a mean of their own, so the means can be broadcast.
-    own = F.when(F.col("lang").isin(list(largest(rows, "lang"))), F.col("lang")).otherwise(REST)
-    rows = rows.withColumn("group", own)
-    means = rows.groupBy("group").agg(F.array(*[F.avg(F.col("profile")[i]) for i in range(PROFILE)]).alias("mean"))
-    centred = rows.join(F.broadcast(means), "group").select(
+    rows = rows.withColumn("group", cell_name("lang"))
+    mean = F.array(*[F.avg(F.col("profile")[i]) for i in range(PROFILE)]).alias("mean")
+    means = saved(rows.groupBy("group").agg(mean, F.count("*").alias("n")), "language-means")
+    if means.count() <= MEANS_TO_BROADCAST:
+        centred = rows.join(F.broadcast(means), "group")
+    else:
+        centred = lookup(rows, means, ["group"], "n")
+    centred = centred.select(
         "doc_id",
         "source",
         "lang",
@@ -63,22 +76,18 @@ def with_topics(documents: DataFrame, topics: int) -> DataFrame:
     )
 
 
-def largest(rows: DataFrame, column: str) -> dict[str, int]:
-    """The tokens of a column's `VALUES` largest values."""
-    sums = rows.groupBy(F.col(column).alias("value")).agg(F.sum("tokens").alias("tokens"))
-    top = sums.filter("value IS NOT NULL AND tokens > 0").orderBy(F.desc("tokens"), "value").limit(VALUES)
-    return {r["value"]: r["tokens"] for r in top.collect()}
+def count_cells(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``tokens`` and the number of rows, ``n``, of each cell."""
+    return saved(rows.groupBy(*keys).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("n")), "cells")
 
 
-def flattened_shares(rows: DataFrame, column: str, power: float) -> dict[str, float]:
-    """Targets for a column's largest values: their share of tokens to a power.
+def flattened_shares(cells: DataFrame, key: str, power: float) -> DataFrame:
+    """A target for every value of a column: its share of tokens to a power.
 
-    A power below 1 gives small ones more weight; all other values together
-    count as one more.
+    A power below 1 gives small ones more weight.
     """
-    found, total = largest(rows, column), rows.agg(F.sum("tokens")).first()[0] or 0
-    rest = total - sum(found.values())
-    return {value: (n / total) ** power for value, n in (found | ({REST: rest} if rest else {})).items()}
+    total = cells.agg(F.sum("tokens")).first()[0] or 1
+    return cells.groupBy(key).agg(F.pow(F.sum("tokens") / total, F.lit(power)).alias("weight"))
 
 
 def rake(tokens: np.ndarray, codes: np.ndarray, targets: list[np.ndarray], keep: float) -> np.ndarray:
@@ -88,53 +97,107 @@ def rake(tokens: np.ndarray, codes: np.ndarray, targets: list[np.ndarray], keep:
     tokens than there are, all of them stay.
     """
     chance, total = np.full(len(tokens), keep), keep * tokens.sum()
-    for _ in range(500):
+    for _ in range(ROUNDS):
         before = chance
         for margin, target in zip(codes.T, targets, strict=True):
             present = np.bincount(margin, tokens, len(target)) > 0
             wanted = total * target * present / max((target * present).sum(), 1e-300)
             now = np.bincount(margin, chance * tokens, len(target))
             chance = np.minimum(1, chance * (wanted / np.maximum(now, 1e-300))[margin])
-        if np.abs(chance - before).max(initial=0) < 1e-6:
+        if np.abs(chance - before).max(initial=0) < TOLERANCE:
             break
     return chance
 
 
+def rake_stored(cells: DataFrame, weights: dict[str, DataFrame], keep: float) -> DataFrame:
+    """Add ``probability`` to a stored table of cells by the rule of `rake`, with no list of cells or values in memory."""
+    spark = cells.sparkSession
+    total = keep * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    wanted = {}
+    for key, table in weights.items():
+        present = cells.groupBy(key).agg(F.sum("tokens").alias("present"), F.count("*").alias("cells"))
+        weight = F.when(F.col("present") > 0, F.col("weight")).otherwise(0.0)
+        found = saved(present.join(table, key, "left").select(key, "cells", F.coalesce(weight, F.lit(0.0)).alias("weight")), "targets")
+        whole = max(found.agg(F.sum("weight")).first()[0] or 0, 1e-300)
+        wanted[key] = found.select(key, "cells", (F.col("weight") / whole * total).alias("wanted"))
+    raked, path = cells.withColumn("probability", F.lit(float(keep))), None
+    for _ in range(ROUNDS):
+        raked = raked.withColumn("before", F.col("probability"))
+        for key, table in wanted.items():
+            now = raked.groupBy(key).agg(F.sum(F.col("probability") * F.col("tokens")).alias("now"))
+            factor = F.col("wanted") / F.greatest("now", F.lit(1e-300))
+            factors = saved(table.join(now, key).select(key, "cells", factor.alias("factor")), "factors")
+            scaled = lookup(raked, factors, [key], "cells").withColumn(
+                "probability", F.least(F.lit(1.0), F.col("probability") * F.col("factor"))
+            ).drop("factor")
+            last, path = path, new_run_dir(spark, "raked-cells")
+            scaled.write.parquet(path)
+            raked = spark.read.schema(scaled.schema).parquet(path)
+            if last:  # written by the step before and no longer read
+                folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(last)
+                folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        change = raked.agg(F.max(F.abs(F.col("probability") - F.col("before")))).first()[0] or 0
+        raked = raked.drop("before")
+        if change < TOLERANCE:
+            break
+    return raked
+
+
+def draw(rows: DataFrame, cells: DataFrame, weights: dict[str, DataFrame], keep: float, seed: int) -> DataFrame:
+    """Add ``probability`` and ``kept`` to rows with the columns of their cell, which are dropped.
+
+    ``weights`` has a table of targets for each of these columns; values that
+    are not in it stay out.
+    """
+    keys = list(weights)
+    if cells.count() <= CELLS_IN_MEMORY:
+        found = cells.select(*keys, "tokens").collect()
+        codes, targets = np.zeros((len(found), len(keys)), np.int64), []
+        for i, key in enumerate(keys):
+            target = {r[key]: r["weight"] for r in weights[key].collect()}
+            numbers: dict[str, int] = {}
+            codes[:, i] = [numbers.setdefault(r[key], len(numbers)) for r in found]
+            targets.append(np.array([target.get(value, 0.0) for value in numbers]))
+        chances = rake(np.array([r["tokens"] for r in found], np.float64), codes, targets, keep)
+        table = rows.sparkSession.createDataFrame(
+            [(*[r[k] for k in keys], float(p)) for r, p in zip(found, chances, strict=True)],
+            ", ".join(f"{k} string" for k in keys) + ", probability double",
+        )
+        rows = rows.join(F.broadcast(table), keys)
+    else:
+        rows = lookup(rows, rake_stored(cells, weights, keep).select(*keys, "probability", "n"), keys, "n")
+    chance = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(2**53)) / F.lit(2.0**53)
+    return rows.drop(*keys).withColumn("kept", chance < F.col("probability"))
+
+
 def mix(rows: DataFrame, targets: dict[str, dict[str, float]], keep: float, seed: int = 11) -> DataFrame:
     """Add ``probability`` and ``kept`` to rows with ``doc_id``, ``tokens`` and the columns named in ``targets``.
 
     Each column's targets give values their weights; `REST` stands for all
-    other values and null, which stay out if it has no target.  So the number
-    of cells that reach the driver is bounded by the targets given.  Whether a
-    row stays depends on its id and ``seed`` alone: rows with equal ids in a
-    cell stay or go together.
+    other values and null, which stay out if it has no target.  Whether a row
+    stays depends on its id and ``seed`` alone: rows with equal ids in a cell
+    stay or go together.
     """
-    names = {c: sorted({*t, REST}) for c, t in targets.items()}
-    cell = [F.when(F.col(c).isin(list(t)), F.col(c)).otherwise(REST).alias(f"{c}_cell") for c, t in targets.items()]
-    keys = [f"{c}_cell" for c in targets]
-    rows = rows.select("*", *cell)
-    found = rows.groupBy(*keys).agg(F.sum("tokens").alias("tokens")).collect()
-    codes = np.array([[names[c].index(r[f"{c}_cell"]) for c in targets] for r in found], np.int64)
-    weights = [np.array([targets[c].get(v, 0.0) for v in values]) for c, values in names.items()]
-    tokens = np.array([r["tokens"] for r in found], np.float64)
-    chances = rake(tokens, codes.reshape(-1, len(targets)), weights, keep)
-    table = rows.sparkSession.createDataFrame(
-        [(*[r[k] for k in keys], float(p)) for r, p in zip(found, chances, strict=True)],
-        ", ".join(f"{k} string" for k in keys) + ", probability double",
-    )
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(2**53)) / F.lit(2.0**53)
-    return rows.join(F.broadcast(table), keys).drop(*keys).withColumn("kept", draw < F.col("probability"))
+    spark, weights = rows.sparkSession, {}
+    for column, target in targets.items():
+        key, own = f"{column}_cell", [value for value in target if value != REST]
+        rows = rows.withColumn(key, F.when(F.col(column).isin(own), cell_name(column)).otherwise(""))
+        named = [("" if value == REST else f"={value}", float(weight)) for value, weight in target.items()]
+        weights[key] = spark.createDataFrame(named, f"{key} string, weight double")
+    return draw(rows, count_cells(rows, list(weights)), weights, keep, seed)
 
 
-def mix_documents(documents: DataFrame, keep: float = 0.5, topics: int = 8, power: float = 0.5) -> DataFrame:
+def mix_documents(documents: DataFrame, keep: float = 0.5, topics: int = 8, power: float = 0.5, seed: int = 11) -> DataFrame:
     """Return ``doc_id``, ``source``, ``lang``, ``topic``, ``tokens``, ``probability`` and ``kept`` for every row.
 
     Large sources, languages and topics are held back: each gets its share of
     tokens to the given power.  Texts without words have no tokens and follow
-    their cell; null values count as the rest.
+    their cell; null counts as a value of its own.
     """
-    rows = with_topics(documents, topics)
-    return mix(rows, {c: flattened_shares(rows, c, power) for c in MARGINS}, keep)
+    keys = {f"{c}_cell": cell_name(c) for c in MARGINS}
+    rows = with_topics(documents, topics).withColumns(keys)
+    cells = count_cells(rows, list(keys))
+    return draw(rows, cells, {key: flattened_shares(cells, key, power) for key in keys}, keep, seed)
 
 
 def sample_mixture(documents: DataFrame, keep: float = 0.5) -> DataFrame:

@@ -83,3 +83,19 @@ def test_mixture_holds_back_large_sources(spark, make_documents, odd_documents):
     assert len(odd) == 12 and all(0 <= r.probability <= 1 for r in odd)
     assert mixing.sample_mixture(odd_documents).columns == odd_documents.columns
     assert mixing.sample_mixture(odd_documents.limit(0)).count() == 0
+
+
+def test_every_source_has_its_own_target(make_documents):
+    documents = make_documents([(i, "the same words", "en", f"site {i % 1000}") for i in range(2000)])
+    chances = [r.probability for r in mixing.mix_documents(documents, keep=0.5).collect()]
+    assert len(chances) == 2000 and np.allclose(chances, 0.5, atol=1e-4)
+
+
+def test_stored_cells_are_raked_like_those_in_memory(spark, monkeypatch):
+    rows = [(i, 2 + i % 3, (None, "a", "b", "b")[i % 4], "en" if i % 5 else "de") for i in range(120)]
+    rows = spark.createDataFrame(rows, "doc_id long, tokens long, source string, lang string")
+    targets = {"source": {"a": 0.3, "b": 0.3, mixing.REST: 0.4}, "lang": {"en": 0.6, "de": 0.4}}
+    whole = {r.doc_id: r.probability for r in mixing.mix(rows, targets, keep=0.3).collect()}
+    monkeypatch.setattr(mixing, "CELLS_IN_MEMORY", 0)
+    stored = {r.doc_id: r.probability for r in mixing.mix(rows, targets, keep=0.3).collect()}
+    assert len(set(whole.values())) == 6 and stored == pytest.approx(whole, abs=1e-5)
