@@ -11,9 +11,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -91,6 +89,20 @@ def stretches(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def open_parts(text: str, taken: list[Span]) -> Iterator[tuple[int, int]]:
+    """What the spans ``taken``, ordered by start, leave of the stretches."""
+    at = i = 0
+    for start, end in stretches(text):
+        at = max(at, start)
+        while i < len(taken) and taken[i][0] < end:
+            if at < taken[i][0]:
+                yield at, taken[i][0]
+            at = max(at, taken[i][1])
+            i += 1
+        if at < end:
+            yield at, end
+
+
 def features(span: str, before: str, after: str) -> list[float]:
     """What a candidate span looks like as a whole, and whether it cuts through a word.
 
@@ -124,8 +136,13 @@ def piece_starts(text: str) -> array:
     return array("q", (*(m.start() for m in PIECE.finditer(text)), len(text)))
 
 
-def candidates(text: str, cuts: array, starts: range) -> tuple[list[tuple[int, int, int, int]], np.ndarray]:
-    """Candidate spans (first piece, end piece, start, end) that start with the given pieces, and their features."""
+def candidates(
+    text: str, cuts: array, starts: range, before: str = "", after: str = ""
+) -> tuple[list[tuple[int, int, int, int]], np.ndarray]:
+    """Candidate spans (first piece, end piece, start, end) that start with the given pieces, and their features.
+
+    ``before`` and ``after`` are the characters around ``text``.
+    """
     spans = [
         (i, j, cuts[i], cuts[j])
         for i in starts
@@ -133,7 +150,7 @@ def candidates(text: str, cuts: array, starts: range) -> tuple[list[tuple[int, i
         for j in range(i + 1, min(i + MAX_PIECES, len(cuts) - 1) + 1)
         if text[cuts[j] - 1].isalnum() and cuts[j] - cuts[i] > 5
     ]
-    rows = [features(text[a:b], text[max(a - 1, 0) : a], text[b : b + 1]) for _, _, a, b in spans]
+    rows = [features(text[a:b], text[a - 1 : a] if a else before, text[b : b + 1] or after) for _, _, a, b in spans]
     x = np.array(rows, np.float64).reshape(-1, N_FEATURES)
     possible = np.flatnonzero(x[:, POSSIBLE].any(1))
     return [spans[s] for s in possible], x[possible]
@@ -144,14 +161,17 @@ def span_scores(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.where(x[:, POSSIBLE] > 0, x @ weights, -1e9)
 
 
-def decode(text: str, weights: np.ndarray) -> list[Span]:
-    """The best set of spans that don't overlap; a piece outside all spans scores 0."""
+def decode(text: str, weights: np.ndarray, before: str = "", after: str = "") -> list[Span]:
+    """The best set of spans that don't overlap; a piece outside all spans scores 0.
+
+    ``before`` and ``after`` are the characters around ``text``.
+    """
     cuts = piece_starts(text)
     n = len(cuts) - 1
     best, chosen = array("d", [0.0] + [-np.inf] * n), [None] * (n + 1)
     for first in range(0, n, PIECES_AT_ONCE):
         starts = range(first, min(first + PIECES_AT_ONCE, n))
-        spans, x = candidates(text, cuts, starts)
+        spans, x = candidates(text, cuts, starts, before, after)
         scores = span_scores(x, weights)
         ahead = list(zip(spans, scores.argmax(1).tolist(), scores.max(1).tolist(), strict=True))[::-1]
         for i in starts:
@@ -244,12 +264,11 @@ def find_personal_data(documents: DataFrame, weights: np.ndarray | None = None)
         def spans(text: str | None) -> list[dict]:
             if text is None:
                 return []
-            found = [(*s, True) for s in pattern_spans(text)]
-            starts, reach = [a for a, *_ in found], list(accumulate((b for _, b, *_ in found), max))
-            for start, end in stretches(text):
-                before = bisect_left(starts, end)
-                if not before or reach[before - 1] <= start:
-                    found += [(start + a, start + b, kind, False) for a, b, kind in decode(text[start:end], weights)]
+            sure = pattern_spans(text)
+            found = [(*s, True) for s in sure]
+            for start, end in open_parts(text, sure):
+                added = decode(text[start:end], weights, text[max(start - 1, 0) : start], text[end : end + 1])
+                found += [(start + a, start + b, kind, False) for a, b, kind in added]
             found.sort(key=lambda s: (s[0], KINDS.index(s[2])))
             return [{"kind": k, "start": a, "end": b, "by_pattern": p} for a, b, k, p in found]
 

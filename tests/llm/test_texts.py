@@ -144,9 +144,12 @@ def test_model_adds_spans_and_leaves_clean_text(spark, make_documents):
     cards = [n + next(d for d in "0123456789" if personal_data.luhn(n + d)) for n in numbers]
     card = cards[0]
     rows = [(i, f"word {i} card {cards[i]} and 10.1.2.{i} or a{i}@example.org, +1 (202) 555-01{i:02}", "en", "web") for i in range(99)]
+    rows += [(103, f"ann@x.org {card} {card} bob@x.org", "en", "web")]
     rows += [(100, f"{card} {card}", "en", "web"), (101, "Version 3.0 of 12 May 2024, 99 pages", "en", "web"), (102, None, None, None)]
     found = {r.doc_id: r.spans for r in personal_data.find_personal_data(make_documents(rows)).collect()}
     assert [(s.kind, s.start, s.end, s.by_pattern) for s in found[100]] == [("card", 0, 16, False), ("card", 17, 33, False)]
+    between = [("email", 0, 9, True), ("card", 10, 26, False), ("card", 27, 43, False), ("email", 44, 53, True)]
+    assert [(s.kind, s.start, s.end, s.by_pattern) for s in found[103]] == between
     assert found[101] == found[102] == []
     assert all([s.kind for s in found[i] if s.by_pattern] == ["card", "ip", "email", "phone"] for i in range(99))
 
