@@ -29,6 +29,7 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+COUNTRY_CODE = re.compile(r"\+(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})")
 
 #: Pieces that spans are made of, and the most pieces that a span may have.
 PIECE = re.compile(r"[0-9]+|[A-Za-z]+|[^0-9A-Za-z]")
@@ -192,19 +193,28 @@ def decode(text: str, weights: np.ndarray, before: str = "", after: str = "") ->
     return out[::-1]
 
 
+def national_forms(text: str, spans: list[Span]) -> set[str]:
+    """The phone numbers among the spans as written within their country, without + and country code."""
+    phones = (text[a:b] for a, b, kind in spans if kind == "phone")
+    return {COUNTRY_CODE.sub("", phone, count=1).lstrip(" .)-") for phone in phones}
+
+
 def train(examples: list[str], rounds: int = 12, rate: float = 0.5) -> np.ndarray:
     """Weights per feature and kind that make the patterns' spans likely in the examples.
 
+    Phone numbers count as examples in their national form too, which no
+    pattern finds.
     Follows the gradient of the log-likelihood: observed less expected features,
     the latter from forward and backward sums over all ways to place spans.
     """
     weights, slopes = np.zeros((N_FEATURES, len(KINDS))), np.full((N_FEATURES, len(KINDS)), 1e-6)
-    prepared = []
-    for text in examples:
+    prepared, known = [], [(text, pattern_spans(text)) for text in examples]
+    national = sorted(set().union(*(national_forms(*example) for example in known)))
+    for text, sure in known + [(phone, [(0, len(phone), "phone")]) for phone in national]:
         cuts = piece_starts(text)
         n = len(cuts) - 1
         spans, x = candidates(text, cuts, range(n))
-        gold = {(a, b): KINDS.index(kind) for a, b, kind in pattern_spans(text)}
+        gold = {(a, b): KINDS.index(kind) for a, b, kind in sure}
         truth = np.zeros((len(spans), len(KINDS)))
         for s, (_, _, a, b) in enumerate(spans):
             if (a, b) in gold:

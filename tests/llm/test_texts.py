@@ -154,6 +154,16 @@ def test_model_adds_spans_and_leaves_clean_text(spark, make_documents):
     assert all([s.kind for s in found[i] if s.by_pattern] == ["card", "ip", "email", "phone"] for i in range(99))
 
 
+def test_model_learns_national_phone_numbers():
+    # Made-up numbers; the dates and versions hold too few or too many digits to be phone numbers.
+    examples = [f"+1 (202) 555-01{i:02}" for i in range(40)] + [f"+49 30 1234{i:03}" for i in range(40)]
+    examples += [f"(202) 555-02{i:02}" for i in range(20)] + [f"2024-05-{i:02}" for i in range(10, 30)]
+    weights = personal_data.train(examples)
+    assert personal_data.decode("(202) 555-0199", weights) == [(0, 14, "phone")]
+    assert personal_data.decode("+1 (202) 555-0199", weights) == [(0, 17, "phone")]
+    assert personal_data.decode("2024-05-12", weights) == []
+
+
 def test_long_stretches_are_decoded_in_blocks(monkeypatch):
     # Made-up numbers, of which some look like phone numbers or addresses.
     words = ["12", "030 123456", "+49 (30) 1234567", "10.0.0.1", "a.b@c.example", "x@y", "1-800-555-01999", "4000"]
