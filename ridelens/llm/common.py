@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ridelens.runtime import new_run_dir
 
+#: Maps A-Z to a-z and every other ASCII byte that is no letter or digit to a space.
+PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
+
 #: Stands for a missing document id where ids are compared: such rows come last.
 LAST_ID = 2**63 - 1
 
@@ -19,6 +22,11 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def plain_words(text: bytes) -> list[bytes]:
+    """Words of a UTF-8 text: runs of letters, digits and whatever isn't ASCII, with A-Z lower-cased."""
+    return text.translate(PLAIN).split()
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and nothing else."""
     plain = F.octet_length(text) == F.char_length(text)
