@@ -11,21 +11,21 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F, types as T
 
 from ridelens.functions.hashing import with_row_hash
 from ridelens.functions.keys import DEVICE_KEY, USER_KEY, entity_keys
 from ridelens.functions.timeutil import millisecond_start
 from ridelens.operators import validate
 from ridelens.runtime import new_run_dir
-from ridelens.schema import EVENT_COLUMNS
+from ridelens.schema import EVENT_COLUMNS, EVENT_TABLE
 from ridelens.sinks import tables
 from ridelens.sources import payloads
 from ridelens.sources import delimited
 from ridelens.sources.delimited import FIELD_NAMES, read_delimited_lines, split_lines
 from ridelens.sources.fixed_width import read_fixed_width as _cut_fixed
 from ridelens.sources.parquet import load_events, read_table
-from ridelens.sources.text_files import read_text_lines
+from ridelens.sources.text_files import read_text_lines, read_text_records
 
 HASHED = EVENT_COLUMNS + ["col_hash"]
 # Whose values count first where copies of one event differ.
@@ -41,6 +41,10 @@ class LoadResult:
     counts: dict[str, int]
 
 
+class LoadRefused(Exception):
+    """A load that had to be all or nothing held rows that the table refuses; none was appended."""
+
+
 # --- parsing steps -------------------------------------------------------------------------
 
 
@@ -52,7 +56,7 @@ def parsed_export_lines(lines: DataFrame) -> DataFrame:
 def conform_rows(parsed: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Rows the event table accepts, typed."""
     ok, _ = validate.split_valid(parsed)
-    return validate.typed_events(ok, keep=keep)
+    return validate.typed_rows(ok, keep=keep)
 
 
 def conform_rejects_rows(parsed: DataFrame, keep: tuple[str, ...] = ("line_id", "file_name", "line_no")) -> DataFrame:
@@ -70,27 +74,34 @@ def legacy_fields(lines: DataFrame) -> DataFrame:
 
 
 def _load(parsed: DataFrame, keep: tuple[str, ...], target: str, quarantine_path: str, field_count: str | None = None,
-          reject_keep: tuple[str, ...] | None = None, undecoded: DataFrame | None = None) -> LoadResult:
-    """Validate text rows, write rejects to quarantine and append accepted, hashed rows.
+          reject_keep: tuple[str | Column, ...] | None = None, undecoded: DataFrame | None = None,
+          schema: T.StructType = EVENT_TABLE, hashed: bool = True, refuse: bool = False) -> LoadResult:
+    """Validate text rows by the table's ``schema``, write rejects to quarantine and append accepted rows.
 
     ``keep`` are columns that lead an accepted row back to its input; they are
-    stored with it.  ``undecoded`` is further rejected input with a reason.  The
-    validated rows are kept (memory, then disk) only while the quarantine and
+    stored with it, and so is the event hash if ``hashed``.  ``undecoded`` is
+    further rejected input with a reason.  With ``refuse``, any reject stops the
+    load before it appends a row.  The validated rows are kept (memory, then disk) only while the quarantine and
     the append are written, so the input is parsed once for both; lost blocks
     are recomputed from the input.
     """
     spark = parsed.sparkSession
-    x = parsed.withColumn("_reason", validate.reject_reason(parsed, field_count)).persist(StorageLevel.MEMORY_AND_DISK)
+    x = parsed.withColumn("_reason", validate.reject_reason(parsed, field_count, schema))
+    x = x.persist(StorageLevel.MEMORY_AND_DISK)
     bad = x.filter(F.col("_reason").isNotNull()).select(*(reject_keep or keep), F.col("_reason").alias("reason"))
     if undecoded is not None:
         bad = bad.unionByName(undecoded)
-    ok = validate.typed_events(x.filter(F.col("_reason").isNull()), keep=keep)
-    accepted = with_row_hash(ok).select(*HASHED, *keep)
+    accepted = validate.typed_rows(x.filter(F.col("_reason").isNull()), keep, schema)
+    if hashed:
+        accepted = with_row_hash(accepted)
+    accepted = accepted.select(*schema.fieldNames(), *["col_hash"] * hashed, *keep)
     tables.ensure_table(spark, target, accepted.schema)
     try:
         rejected_rows, accepted_rows = Observation("rejected"), Observation("accepted")
         one = F.count(F.lit(1)).alias("rows")
         bad.observe(rejected_rows, one).write.mode("errorifexists").parquet(quarantine_path)
+        if refuse and rejected_rows.get["rows"]:
+            raise LoadRefused(f"{rejected_rows.get['rows']} rows can't enter {target}; see {quarantine_path}")
         loaded = tables.append(accepted.observe(accepted_rows, one), target)
         counts = {"accepted": accepted_rows.get["rows"], "rejected": rejected_rows.get["rows"]}
     finally:
@@ -143,6 +154,29 @@ def load_text_files(spark: SparkSession, path: str, target: str, quarantine_path
     return result
 
 
+def load_table(spark: SparkSession, path: str, schema: T.StructType, target: str, quarantine_path: str, sep: str = ";",
+               header: bool = True, refuse: bool = False) -> LoadResult:
+    """Load delimited text files into a table of any ``schema``, which is created if absent.
+
+    ``path`` is a file or a folder.  Fields match columns by position and may
+    hold separators and line breaks between double quotes.  ``schema`` tells
+    which columns are required (not nullable) and how long texts may be
+    (``VarcharType``).  Records that don't fit go to the quarantine with their
+    file, text and reason; with ``refuse``, the load then stops with
+    `LoadRefused` and appends nothing.
+    """
+    names = schema.fieldNames()
+    # The table may have columns of any name, so those of the input are marked.
+    given = read_text_records(spark, path, header).select(
+        "line", F.col("file_name").alias("_file_name"), F.col("line").alias("_record")
+    )
+    parsed = delimited.normalize_nulls(split_lines(given, sep, ("_file_name", "_record"), names), names)
+    rejected = (F.col("_file_name").alias("file_name"), F.col("_record").alias("record"))
+    result = _load(parsed, (), target, quarantine_path, "field_count", rejected, schema=schema, hashed=False, refuse=refuse)
+    result.counts["read"] = result.counts["accepted"] + result.counts["rejected"]
+    return result
+
+
 def counts_by_file(result: LoadResult) -> DataFrame:
     """Lines read, accepted and rejected per file of a `load_text_files` load."""
     rejected = result.accepted.sparkSession.read.parquet(result.quarantine_path)
@@ -157,7 +191,7 @@ def counts_by_file(result: LoadResult) -> DataFrame:
 def load_parquet_rows(events: DataFrame, target: str, quarantine_path: str) -> LoadResult:
     """Load typed event rows from Parquet: check limits and times, quarantine, hash, append."""
     spark = events.sparkSession
-    x = events.select(*EVENT_COLUMNS).withColumn("reason", validate.check_typed(events))
+    x = events.select(*EVENT_COLUMNS).withColumn("reason", validate.reject_reason(events, None))
     accepted = with_row_hash(x.filter("reason IS NULL").drop("reason")).select(*HASHED)
     tables.ensure_table(spark, target)
     rejected_rows, accepted_rows = Observation("rejected"), Observation("accepted")
@@ -234,7 +268,7 @@ def load_new_export_rows(lines: DataFrame, stored: DataFrame, target: str, quara
             obs, F.count(F.lit(1)).alias("rows")
         ).write.mode("errorifexists").parquet(quarantine_path)
         ok = x.filter(F.col("_reason").isNull())
-        batch = with_row_hash(validate.typed_events(ok)).select(*HASHED)
+        batch = with_row_hash(validate.typed_rows(ok)).select(*HASHED)
         appended, counts = incremental_append(batch, stored, target)
         counts["rejected"] = obs.get["rows"]
     finally:
@@ -400,7 +434,7 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_table(spark, folder, "event_lines")
     parsed = parsed_export_lines(lines)
     ok, bad = validate.split_valid(parsed)
-    accepted = with_row_hash(validate.typed_events(ok, keep=("file_name",)))
+    accepted = with_row_hash(validate.typed_rows(ok, keep=("file_name",)))
     seen = stored_hashes(load_events(spark, folder)).join(
         accepted.select("col_hash").distinct(), "col_hash", "left_semi"
     ).distinct().withColumn("_stored", F.lit(True))

@@ -35,6 +35,14 @@ LENGTH_LIMITS = {
     "event_name": 51,
 }
 
+# The event table as declared: what a row must be like to enter it.
+EVENT_TABLE = T.StructType(
+    [
+        T.StructField(f.name, T.VarcharType(LENGTH_LIMITS[f.name]), f.nullable) if f.name in LENGTH_LIMITS else f
+        for f in EVENT_SCHEMA
+    ]
+)
+
 # Missing-value markers of delimited text that load as NULL (pandas' default set).
 NULL_TOKENS = [
     "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan",

@@ -32,7 +32,10 @@ def split_fields(line: Column, sep: str = ";") -> Column:
     to the end of the line.  A field that is quoted as a whole loses its quotes
     and each doubled quote inside becomes one; any other is kept as written.
     """
-    token = rf'{sep}((?:[^{sep}"]++|"[^"]*+(?:"|\z))*+)'
+    if len(sep) != 1 or sep in '"\n':
+        raise ValueError(f"a separator is one character other than a double quote or line feed, not {sep!r}")
+    literal = sep if sep.isalnum() else f"\\{sep}"
+    token = rf'{literal}((?:[^{literal}"]++|"[^"]*+(?:"|\z))*+)'
     parts = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(token), 1)
     return F.transform(
         parts,
@@ -57,13 +60,15 @@ def unpack_fields(fields: Column, names: list[str] = FIELD_NAMES) -> Column:
     return F.inline(F.array(F.struct(*fields_to_columns(fields, names), F.size(fields).cast("int").alias("field_count"))))
 
 
-def split_lines(lines: DataFrame, sep: str = ";", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Data lines split into the eight fields and ``field_count``, behind the columns in ``keep``.
+def split_lines(
+    lines: DataFrame, sep: str = ";", keep: tuple[str, ...] = (), names: list[str] = FIELD_NAMES
+) -> DataFrame:
+    """Data lines split into the fields ``names`` and ``field_count``, behind the columns in ``keep``.
 
     Lines that are empty after dropping one trailing carriage return are skipped.
     """
     x = lines.withColumn("_text", strip_one_cr(F.col("line"))).filter(F.col("_text") != "")
-    return x.withColumn("_f", split_fields(F.col("_text"), sep)).select(*keep, unpack_fields(F.col("_f")))
+    return x.withColumn("_f", split_fields(F.col("_text"), sep)).select(*keep, unpack_fields(F.col("_f"), names))
 
 
 def read_delimited_lines(lines: DataFrame, sep: str = ";", keep: tuple[str, ...] = ("line_id", "file_name")) -> DataFrame:
