@@ -19,7 +19,7 @@ from ridelens.functions.timeutil import millisecond_start
 from ridelens.operators import validate
 from ridelens.runtime import new_run_dir
 from ridelens.schema import EVENT_COLUMNS, EVENT_TABLE
-from ridelens.sinks import tables
+from ridelens.sinks import hash_index, tables
 from ridelens.sources import payloads
 from ridelens.sources import delimited
 from ridelens.sources.delimited import FIELD_NAMES, read_delimited_lines, split_lines
@@ -219,36 +219,44 @@ def rows_not_stored(batch: DataFrame, hashes: DataFrame) -> DataFrame:
     return batch.join(seen, "col_hash", "left_anti")
 
 
-def incremental_append(batch: DataFrame, stored: DataFrame, target: str) -> tuple[DataFrame, dict]:
+def incremental_append(batch: DataFrame, stored: DataFrame, target: str, index: str | None = None) -> tuple[DataFrame, dict]:
     """Append the batch's new distinct hashes to ``target``; returns (appended rows, counts).
 
     ``stored`` is the table the batch is matched against; rows already in the
     target folder count as stored too, so a rerun, or a restart after a stop,
-    appends nothing twice.  Batch and appended row counts are observed during
-    the append itself.
+    appends nothing twice.  The stored rows are read and hashed once.  Tables
+    that are loaded often keep an ``index`` of their hashes (`sinks.hash_index`)
+    at that path: it is made on the first load, and later ones read only the
+    days that their batch holds.
     """
     spark = batch.sparkSession
     tables.ensure_table(spark, target)
-    existing = stored.select(*EVENT_COLUMNS).unionByName(
-        tables.read_appended(spark, target, EVENT_COLUMNS)
-    )
     rows = batch.select(*HASHED).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        obs_batch = Observation("batch")
-        counted = rows.observe(obs_batch, F.count(F.lit(1)).alias("rows"))
-        seen = stored_hashes(existing).join(rows.select("col_hash").distinct(), "col_hash", "left_semi").distinct()
-        new = counted.join(seen, "col_hash", "left_anti").dropDuplicates(["col_hash"])
-        obs_new = Observation("appended")
-        already_stored = rows.join(seen, "col_hash", "left_semi").count()
-        folder = tables.append(new.observe(obs_new, F.count(F.lit(1)).alias("rows")), target)
+        if index is None:
+            existing = stored.select(*EVENT_COLUMNS).unionByName(tables.read_appended(spark, target, EVENT_COLUMNS))
+            seen = stored_hashes(existing).join(rows.select("col_hash").distinct(), "col_hash", "left_semi").distinct()
+        else:
+            if not tables.exists(spark, f"{index}/load_id=stored/_SUCCESS"):
+                hash_index.add_hashes(with_row_hash(stored), index, "stored")
+            # A load that stopped before it was indexed is indexed now.
+            for load in tables.load_ids(spark, target):
+                if not tables.exists(spark, f"{index}/load_id={load}/_SUCCESS"):
+                    hash_index.add_hashes(spark.read.schema(tables.HASHED_EVENT_SCHEMA).parquet(f"{target}/load_id={load}"), index, load)
+            seen = hash_index.known_hashes(rows, index)
+        seen = tables.write_version(seen, new_run_dir(spark, "seen-hashes"))
+        batch_rows, new_rows = Observation("batch"), Observation("appended")
+        one = F.count(F.lit(1)).alias("rows")
+        new = rows.observe(batch_rows, one).join(seen, "col_hash", "left_anti").dropDuplicates(["col_hash"])
+        folder = tables.append(new.observe(new_rows, one), target)
+        # A batch row that is neither stored nor appended repeats another row of the batch.
+        counts = {
+            "batch_rows": batch_rows.get["rows"],
+            "appended": new_rows.get["rows"],
+            "already_stored": rows.join(seen, "col_hash", "left_semi").count(),
+        }
     finally:
         rows.unpersist()
-    # A batch row that is neither repeats another row of the batch.
-    counts = {
-        "batch_rows": obs_batch.get["rows"],
-        "appended": obs_new.get["rows"],
-        "already_stored": already_stored,
-    }
     return spark.read.parquet(folder).select(*HASHED), counts
 
 

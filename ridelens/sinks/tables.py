@@ -25,21 +25,23 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return fs.exists(hpath)
 
 
-def _load_folders(spark: SparkSession, path: str) -> list[str]:
+def load_ids(spark: SparkSession, path: str) -> list[str]:
+    """Ids of all loads of the table at ``path``, finished or not."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
-    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.getPath().getName().startswith("load_id=")]
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return [name.removeprefix("load_id=") for name in names if name.startswith("load_id=")]
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType = HASHED_EVENT_SCHEMA) -> None:
     """Create the table at ``path`` if it is absent: its first load is an empty file with the table's ``schema``."""
-    if not _load_folders(spark, path):
+    if not load_ids(spark, path):
         append(spark.createDataFrame([], schema), path, "created")
 
 
@@ -62,7 +64,7 @@ def read_appended(
     load by its id.
     """
     names = columns or schema.fieldNames()
-    if not _load_folders(spark, path):
+    if not load_ids(spark, path):
         return spark.createDataFrame([], schema).select(*names)
     typed = T.StructType([*schema.fields, T.StructField("load_id", T.StringType())])
     rows = spark.read.schema(typed).option("basePath", path).parquet(path)

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["mobile_events", "event_lines", "fixed_lines", "api_responses", "event_fixes", "events"]
+TABLES = ["mobile_events", "event_lines", "fixed_lines", "api_responses", "event_fixes", "events", "api_attempts"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
