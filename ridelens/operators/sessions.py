@@ -55,21 +55,26 @@ def slice_seconds(gap_minutes: int, longest: int = CHUNK_SECONDS) -> int:
     return min(longest, 60 * gap_minutes - 1)
 
 
-def session_slices(rows: DataFrame, keys: list[str], gap_minutes: int, ts: str, *aggs: Column) -> DataFrame:
-    """One row per entity and time slice, with the number of the session that the slice belongs to.
+def slice_totals(rows: DataFrame, keys: list[str], ts: str, *aggs: Column) -> DataFrame:
+    """One row per entity and time slice: ``c_start``, ``c_end``, ``c_rows``, ``c_book`` (1 if a row is a booking) and ``aggs``.
 
-    ``rows`` has the entity's ``keys`` and the slice in `CHUNK`.  Returns these
-    with ``c_start``, ``c_end``, ``c_rows``, ``c_book`` (1 if a row is a
-    booking), the given ``aggs``, ``c_gap`` (minutes since the slice before),
-    ``c_first`` (there is none before) and ``c_session``.
+    ``rows`` has the entity's ``keys`` and the slice in `CHUNK`.
     """
-    slices = rows.groupBy(*keys, CHUNK).agg(
+    return rows.groupBy(*keys, CHUNK).agg(
         F.min(ts).alias("c_start"),
         F.max(ts).alias("c_end"),
         F.count(F.lit(1)).alias("c_rows"),
         F.max(matches_any(F.col("event_name"), BOOKING_SUBSTRINGS).cast("int")).alias("c_book"),
         *aggs,
     )
+
+
+def number_slices(slices: DataFrame, keys: list[str], gap_minutes: int) -> DataFrame:
+    """Add the number of the session that each slice belongs to, ``c_session``.
+
+    Also adds ``c_gap`` (minutes since the slice before) and ``c_first`` (there
+    is none before).
+    """
     entity = Window.partitionBy(*keys).orderBy(CHUNK)
     slices = slices.withColumn("_end_before", F.lag("c_end").over(entity))
     first = F.col("_end_before").isNull()
@@ -133,7 +138,7 @@ def sessionize(
         ]
     # Slices that need the rows' full order read the rows' own shuffle, which Spark then runs once.  The others
     # need few columns and are reduced before they are shuffled.
-    slices = session_slices(rows if previous or timeline else keyed, _EK, gap_minutes, ts, *aggs)
+    slices = number_slices(slice_totals(rows if previous or timeline else keyed, _EK, ts, *aggs), _EK, gap_minutes)
     entity = Window.partitionBy(*_EK).orderBy(CHUNK)
     so_far, earlier = (entity.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
     carried = {f"c_before{i}": F.sum(f"c_count{i}").over(so_far) - F.col(f"c_count{i}") for i in range(len(flags))}

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ridelens.functions.keys import DEVICE_KEY, USER_KEY, entity_keys, entity_order
 from ridelens.functions.timeutil import seconds_double, time_chunk
-from ridelens.operators.sessions import CHUNK, session_slices, slice_seconds
+from ridelens.operators.sessions import CHUNK, number_slices, slice_seconds, slice_totals
 from ridelens.schema import SESSION_GAP_MINUTES
 
 SESSION_KEY = [USER_KEY, DEVICE_KEY, "sess_count"]
@@ -39,13 +39,21 @@ def session_summary(
     firsts = []
     if first_row_cols:
         firsts = [F.min_by(F.struct(*first_row_cols), order_struct(events, tiebreak=tiebreak)).alias("first_row")]
-    slices = session_slices(rows, keys, gap_minutes, "created_at", *firsts)
-    sessions = slices.groupBy(*keys, F.col("c_session").cast("bigint").alias("sess_count")).agg(
+    slices = slice_totals(rows, keys, "created_at", *firsts)
+    return sessions_of_slices(slices, gap_minutes, first_row_cols)
+
+
+def sessions_of_slices(
+    slices: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES, first_row_cols: tuple[str, ...] = ()
+) -> DataFrame:
+    """Put sessions together from the `slice_totals` of entities, which may hold a ``first_row`` with ``first_row_cols``."""
+    keys = [USER_KEY, DEVICE_KEY]
+    sessions = number_slices(slices, keys, gap_minutes).groupBy(*keys, F.col("c_session").cast("bigint").alias("sess_count")).agg(
         F.min("c_start").alias("session_start"),
         F.max("c_end").alias("session_end"),
         F.sum("c_rows").alias("event_count"),
         F.when(F.max("c_book") == 1, "Y").otherwise("N").alias("booked"),
-        *[F.min_by("first_row", CHUNK).alias("first_row") for _ in firsts],
+        *[F.min_by("first_row", CHUNK).alias("first_row") for _ in first_row_cols[:1]],
     )
     found = [*SESSION_KEY, "session_start", "session_end", "event_count", "booked"]
     return sessions.select(*found, *[F.col("first_row")[c].alias(c) for c in first_row_cols])

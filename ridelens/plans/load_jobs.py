@@ -20,8 +20,7 @@ from ridelens.operators import validate
 from ridelens.runtime import new_run_dir
 from ridelens.schema import EVENT_COLUMNS, EVENT_TABLE
 from ridelens.sinks import hash_index, tables
-from ridelens.sources import payloads
-from ridelens.sources import delimited
+from ridelens.sources import delimited, open_json, payloads
 from ridelens.sources.delimited import FIELD_NAMES, read_delimited_lines, split_lines
 from ridelens.sources.fixed_width import read_fixed_width as _cut_fixed
 from ridelens.sources.parquet import load_events, read_table
@@ -322,6 +321,31 @@ def api_event_details(spark: SparkSession, folder: str) -> DataFrame:
     return payloads.event_details(read_table(spark, folder, "api_responses"))
 
 
+def load_open_json(responses: DataFrame, path: str) -> DataFrame:
+    """Write the JSON events of ``responses`` as a flat table with a column for every field found, and describe its columns.
+
+    The table has one row per event; the number of columns is that of the
+    distinct fields.  Names keep their case.
+    """
+    spark = responses.sparkSession
+    events = tables.write_version(open_json.event_fields(responses), f"{path}/fields")
+    columns = tables.write_version(open_json.describe_columns(events), f"{path}/columns")
+    types = {row.column_name: row.column_type for row in columns.orderBy("column_name").collect()}
+    case_sensitive = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        open_json.flat_table(events, types).write.mode("errorifexists").parquet(f"{path}/events")
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", case_sensitive)
+    return columns
+
+
+def flatten_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns of the flat table of all JSON events, with how many events fill them and with what."""
+    columns = load_open_json(read_table(spark, folder, "api_responses"), new_run_dir(spark, "flatten_payloads"))
+    return columns.select("column_name", "filled_events", "value_types")
+
+
 def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """API responses that yield no events, with the reason."""
     return payloads.quarantine(read_table(spark, folder, "api_responses"))

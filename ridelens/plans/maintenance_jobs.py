@@ -17,7 +17,7 @@ from ridelens.operators import summaries
 from ridelens.plans import load_jobs, session_jobs
 from ridelens.runtime import new_run_dir
 from ridelens.schema import EVENT_COLUMNS, RIDE_STARTED_FAILED, RIDE_STARTED_OK
-from ridelens.sinks import tables
+from ridelens.sinks import session_slices, tables
 from ridelens.sources.parquet import load_events, read_table
 
 
@@ -135,22 +135,17 @@ def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_tables(load_events(spark, folder), lines, fixes, new_run_dir(spark, "nightly_refresh"))[1]
 
 
-def upsert_summary(summary: DataFrame, stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Session summary with every session of touched entities replaced by a recomputation."""
-    touched, hist = touched_history(stored, new)
-    fresh = session_jobs.session_summary_of(hist)
-    keep = summary.withColumns({ENC_USER: encode_key(F.col(USER_KEY)), ENC_DEVICE: encode_key(F.col(DEVICE_KEY))})
-    keep = keep.join(touched, [ENC_USER, ENC_DEVICE], "left_anti").drop(ENC_USER, ENC_DEVICE)
-    return keep.unionByName(fresh.select(*keep.columns))
-
-
 def session_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored session summary merged with the sessions of the new export rows, as a new version."""
+    """Stored session summary merged with the sessions of the new export rows, as a new version.
+
+    Both versions follow from stored slices, to which the new rows are added.
+    """
     run = new_run_dir(spark, "session_table_upsert")
-    stored = load_events(spark, folder)
-    summary = tables.write_version(session_jobs.session_summary_of(stored), f"{run}/summary_v1")
-    merged = upsert_summary(summary, stored, _new_export_rows(spark, folder))
-    return tables.write_version(merged, f"{run}/summary_v2")
+    slices = f"{run}/slices"
+    session_slices.add_slices(load_events(spark, folder), slices, "stored")
+    summary = tables.write_version(session_slices.sessions_from(session_slices.read_slices(spark, slices)), f"{run}/summary_v1")
+    session_slices.add_slices(_new_export_rows(spark, folder), slices, "exports")
+    return tables.write_version(session_slices.replace_touched_sessions(summary, slices, "exports"), f"{run}/summary_v2")
 
 
 def daily_zone_figures(events: DataFrame) -> DataFrame:
