@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F, types as T
 
 from ridelens.functions.hashing import with_row_hash
-from ridelens.functions.keys import DEVICE_KEY, USER_KEY, entity_keys
+from ridelens.functions.keys import DEVICE_KEY, USER_KEY
 from ridelens.functions.timeutil import millisecond_start
 from ridelens.operators import validate
 from ridelens.runtime import new_run_dir
@@ -435,11 +435,20 @@ def load_all_sources(spark: SparkSession, folder: str) -> DataFrame:
     return unified
 
 
+def copy_key() -> dict[str, Column]:
+    """What copies of one event agree in: lower-cased ids, trimmed name and creation time to the millisecond."""
+    return {
+        USER_KEY: F.lower("anonymous_id"),
+        DEVICE_KEY: F.lower("context_device_id"),
+        "event_name": F.trim("event_name"),
+        "created_at": millisecond_start(F.col("created_at")),
+    }
+
+
 def merge_copies(rows: DataFrame) -> DataFrame:
     """One row per real event from hashed rows with a ``source``, gaps filled from the event's other copies.
 
-    Copies agree in lower-cased ids, trimmed name and creation time to the
-    millisecond.  Every other field takes the first value there is, by the order
+    Copies agree in their `copy_key`.  Every other field takes the first value there is, by the order
     of `SOURCE_ORDER`, then receive time, then the value itself.
     """
     place = F.array_position(F.lit(SOURCE_ORDER), F.col("source"))
@@ -449,10 +458,7 @@ def merge_copies(rows: DataFrame) -> DataFrame:
         return F.min(F.when(F.col(column).isNotNull(), ranked))["value"].alias(column)
 
     filled = ["received_at", "business_zoned", "context_app_version", "context_os_name"]
-    return entity_keys(rows).groupBy(
-        USER_KEY, DEVICE_KEY, F.trim("event_name").alias("event_name"),
-        millisecond_start(F.col("created_at")).alias("created_at"),
-    ).agg(*map(first, filled), F.count("*").alias("copies"), F.array_sort(F.collect_set("source")).alias("sources"))
+    return rows.groupBy(*[column.alias(name) for name, column in copy_key().items()]).agg(*map(first, filled), F.count("*").alias("copies"), F.array_sort(F.collect_set("source")).alias("sources"))
 
 
 def merge_event_copies(spark: SparkSession, folder: str) -> DataFrame:
