@@ -72,6 +72,15 @@ SELECT anonymous_id, business_zoned, context_app_version, context_device_id, con
 FROM labelled ORDER BY lower(anonymous_id) NULLS LAST, created_at
 """
 
+# The stored events in one batch: none is late, and sessions are closed up to an hour before the last event.
+STREAM_BOOKING_SESSIONS_SQL = SESSION_ROWS_CTE + """
+SELECT anonymous_id, business_zoned, context_app_version, context_device_id, context_os_name, event_name,
+  received_at, created_at, minute_diff_between_events, running_ride_count, sess_count, succesful_booking
+FROM labelled
+QUALIFY max(epoch_us(created_at)) OVER (PARTITION BY anonymous_key, device_key, sess_count) + 899499999
+  <= (SELECT max(epoch_us(created_at)) // 1000 * 1000 - 3600000000 FROM mobile_events)
+"""
+
 # Timeline: anchors are the latest strictly earlier marker of the matching kind, else the first row.
 TIMELINE_ROWS_CTE = SESSION_ROWS_CTE + f""",
 anchored AS (
@@ -436,6 +445,7 @@ FROM mobile_events GROUP BY ALL HAVING count(*) >= 2
 # Query name -> SQL, for the reports that SQL can state exactly.
 REPORT_SQL = {
     "booking_sessions": BOOKING_SESSIONS_SQL,
+    "stream_booking_sessions": STREAM_BOOKING_SESSIONS_SQL,
     "booking_timeline": BOOKING_TIMELINE_SQL,
     "session_summary": SESSION_SUMMARY_SQL,
     "booking_recovery": BOOKING_RECOVERY_SQL,
