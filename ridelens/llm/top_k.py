@@ -44,7 +44,7 @@ def _blocks(vectors: DataFrame, scale: int, rows: int) -> DataFrame:
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for size, part in frame.groupby(frame["v"].map(len)):
-                values = np.floor(scale * np.stack(part["v"].to_numpy()).astype(np.float64).reshape(-1, size))
+                values = np.floor(scale * np.stack(part["v"].to_numpy()).astype(np.float64).reshape(len(part), size))
                 good = np.isfinite(values).all(1)
                 ids, values = part["id"].to_numpy(np.int64)[good], values[good]
                 for i in range(0, len(ids), rows):
@@ -61,8 +61,8 @@ def _blocks(vectors: DataFrame, scale: int, rows: int) -> DataFrame:
 def _scores(pair) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query ids, candidate ids and their scores; `OWN` where both are the same."""
     queries, candidates = np.frombuffer(pair.query_ids, np.int64), np.frombuffer(pair.ids, np.int64)
-    q = np.frombuffer(pair.query_v).reshape(len(queries), -1)
-    c = np.frombuffer(pair.v).reshape(len(candidates), -1)
+    q = np.frombuffer(pair.query_v).reshape(len(queries), pair.size)
+    c = np.frombuffer(pair.v).reshape(len(candidates), pair.size)
     if pair.reach >= 2.0**53:  # beyond what floating point adds exactly
         q, c = q.astype(np.int64), c.astype(np.int64)
     scores = (q @ c.T).astype(np.int64)
@@ -125,7 +125,9 @@ def top_k(
     Rows without an id, without a vector, or with a null or non-finite
     component take no part.  A query never meets a candidate of its own id or
     of another length, and gets fewer rows where there are fewer candidates.
-    Ties go to the smaller id.  Repeated rows are ranked like any other.
+    Ties go to the smaller id.  Repeated rows are ranked like any other, and
+    empty vectors score 0 with each other.  Without queries or candidates the
+    result is empty; other columns are left out.
     """
     spark = queries.sparkSession
     lanes = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -136,16 +138,16 @@ def top_k(
     stored = saved(_blocks(candidates, scale, rows), "candidate-blocks")
     longest = asked.agg(F.max("query_longest")).first()[0] or 0.0
     reach = (stored.agg(F.max("longest")).first()[0] or 0.0) * longest
-    # Every candidate block goes to every lane, every query block to one.
-    spread = stored.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    # Every query block goes to every lane, every candidate block to one: queries are the smaller side.
+    dealt = stored.withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes)).cast("int"))
     bits = max(BIN_BITS, int(2 * reach + 2).bit_length())
     bottom = max(int(-reach) - 1, int(OWN) + 1)
     n = (F.octet_length("query_ids") / 8).cast("int")
     asked = asked.withColumn("low", F.array_repeat(F.lit(bottom).cast("long"), n))
 
     def pairs(state: DataFrame) -> DataFrame:
-        lane = F.pmod(F.xxhash64("block"), F.lit(lanes)).cast("int").alias("lane")
-        return state.select("*", lane).join(spread, ["size", "lane"]).withColumn("reach", F.lit(reach))
+        lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane")
+        return state.select("*", lane).join(dealt, ["size", "lane"]).withColumn("reach", F.lit(reach))
 
     query = Window.partitionBy("block", "row")
     while bits > 0:

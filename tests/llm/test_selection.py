@@ -22,6 +22,11 @@ def test_top_k_with_ties_and_odd_vectors(spark):
     best = {2: [5, 8, 11, 14], 3: [1, 2, 4, 5]}  # the score of 3 is the same with all
     assert {q: [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] for q in (2, 3)} == best
     assert len(found) == 8
+    empty = spark.createDataFrame([(50, []), (51, []), (52, [])], vectors.schema).withColumn("lane", F.lit("extra"))
+    empty = vectors.withColumn("lane", F.lit("extra")).unionByName(empty)
+    found = top_k.top_k(empty.filter("id IN (2, 51)"), empty, 4, rows=5).collect()
+    assert [(r.vec_id, r.score) for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == 51] == [(50, 0), (52, 0)]
+    assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == 2] == best[2]
     large = spark.createDataFrame([(i, [1e6 * i, 1.0]) for i in range(4)], "id long, v array<double>")
     assert [r.vec_id for r in top_k.top_k(large.filter("id = 3"), large, 9).orderBy("rank").collect()] == [2, 1, 0]
     assert top_k.top_k(vectors.limit(0), vectors, 3).count() == top_k.top_k(vectors, vectors.limit(0), 3).count() == 0
