@@ -18,13 +18,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ridelens.llm.common import ascii_lower, lookup, saved
 from ridelens.sources.parquet import read_table
 
-#: The suspects' filter has 2**24 bits in words of 64: at most 262,144 rows to broadcast, at any input size.
-FILTER_HEX_DIGITS = 6
+#: The suspects' filter has 8 bits or more per suspect, but between 2**20 and 2**28: at most 4 million rows to broadcast.
+BITS_PER_SUSPECT, LEAST_DIGITS, MOST_DIGITS = 8, 5, 7
 
 #: What `text_copies` returns, in DuckDB SQL over the view `documents`.
 TEXT_COPIES_SQL = """
@@ -177,27 +177,36 @@ def mark_suspects(documents: DataFrame, owners: int | None = None, block_rows: i
     return saved(marked, "marked-documents")
 
 
-def _filter_position(digest):
+def _filter_digits(suspects: int) -> int:
+    """How many hex digits of a digest tell its place in a filter for so many suspects."""
+    wanted = (BITS_PER_SUSPECT * suspects).bit_length()
+    return min(MOST_DIGITS, max(LEAST_DIGITS, -(-wanted // 4)))
+
+
+def _filter_position(digest: str, digits: int) -> tuple[Column, Column]:
     """A digest's word and bit in the suspects' filter."""
-    n = F.conv(F.substring(digest, 1, FILTER_HEX_DIGITS), 16, 10).cast("int")
+    n = F.conv(F.substring(digest, 1, digits), 16, 10).cast("int")
     return F.shiftright(n, 6).alias("word"), n.bitwiseAND(63).alias("bit")
 
 
 def split_suspects(documents: DataFrame, marked: DataFrame) -> DataFrame:
     """Add ``body`` (the text as compared), ``digest`` and ``suspect`` to the documents without shuffling them.
 
-    Suspects are told by a bit filter of fixed size, so a few others pass too;
-    comparing the texts settles those.
+    Suspects are told by a bit filter, so a few others pass too; comparing the
+    texts settles those.  The filter grows with the number of suspects.  Beyond
+    30 million it stays at its largest and lets more and more others pass, which
+    are shuffled as well.
     """
+    digits = _filter_digits(marked.filter("suspect").count())
     bits = (
         marked.filter("suspect")
-        .select(*_filter_position("digest"))
+        .select(*_filter_position("digest", digits))
         .groupBy("word")
         .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
     )
     rows = documents.withColumn("body", ascii_lower(F.coalesce("text", F.lit(""))))
     rows = rows.withColumn("digest", F.sha2("body", 256))
-    rows = rows.select("*", *_filter_position("digest")).join(F.broadcast(bits), "word", "left")
+    rows = rows.select("*", *_filter_position("digest", digits)).join(F.broadcast(bits), "word", "left")
     hit = F.coalesce(F.expr("getbit(bits, bit)") == 1, F.lit(False))
     return rows.withColumn("suspect", hit).drop("word", "bit", "bits")
 

@@ -8,6 +8,8 @@ chance of each of its documents to stay.
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
@@ -25,6 +27,8 @@ REST = "(rest)"
 CELLS_IN_MEMORY = 100_000
 #: Raking ends when no chance changes by more than this in a round, or after so many rounds.
 TOLERANCE, ROUNDS = 1e-6, 500
+#: Where targets can't all be met, no cell gets less than this part of the chance that it would have without targets.
+LEAST_CHANCE = 0.1
 #: Up to so many languages' mean profiles are broadcast.
 MEANS_TO_BROADCAST = 10_000
 #: Length of a document's word profile.
@@ -90,11 +94,16 @@ def flattened_shares(cells: DataFrame, key: str, power: float) -> DataFrame:
     return cells.groupBy(key).agg(F.pow(F.sum("tokens") / total, F.lit(power)).alias("weight"))
 
 
+def _warn_unsettled() -> None:
+    warnings.warn(f"chances still change after {ROUNDS} rounds of raking; see reached_shares", stacklevel=3)
+
+
 def rake(tokens: np.ndarray, codes: np.ndarray, targets: list[np.ndarray], keep: float) -> np.ndarray:
     """Chance to stay for each cell, so that about ``keep`` of all tokens stay and every margin meets its targets.
 
     ``codes`` has each cell's value per margin.  Where a target asks for more
-    tokens than there are, all of them stay.
+    tokens than there are, all of them stay.  Targets that contradict each other
+    starve no cell: only a target of zero takes its chance below `LEAST_CHANCE`.
     """
     chance, total = np.full(len(tokens), keep), keep * tokens.sum()
     for _ in range(ROUNDS):
@@ -103,9 +112,11 @@ def rake(tokens: np.ndarray, codes: np.ndarray, targets: list[np.ndarray], keep:
             present = np.bincount(margin, tokens, len(target)) > 0
             wanted = total * target * present / max((target * present).sum(), 1e-300)
             now = np.bincount(margin, chance * tokens, len(target))
-            chance = np.minimum(1, chance * (wanted / np.maximum(now, 1e-300))[margin])
+            scaled = chance * (wanted / np.maximum(now, 1e-300))[margin]
+            chance = np.where(scaled > 0, np.clip(scaled, LEAST_CHANCE * keep, 1), 0)
         if np.abs(chance - before).max(initial=0) < TOLERANCE:
-            break
+            return chance
+    _warn_unsettled()
     return chance
 
 
@@ -127,9 +138,9 @@ def rake_stored(cells: DataFrame, weights: dict[str, DataFrame], keep: float) ->
             now = raked.groupBy(key).agg(F.sum(F.col("probability") * F.col("tokens")).alias("now"))
             factor = F.col("wanted") / F.greatest("now", F.lit(1e-300))
             factors = saved(table.join(now, key).select(key, "cells", factor.alias("factor")), "factors")
-            scaled = lookup(raked, factors, [key], "cells").withColumn(
-                "probability", F.least(F.lit(1.0), F.col("probability") * F.col("factor"))
-            ).drop("factor")
+            chance = F.col("probability") * F.col("factor")
+            chance = F.when(chance > 0, F.greatest(F.least(chance, F.lit(1.0)), F.lit(LEAST_CHANCE * keep))).otherwise(0.0)
+            scaled = lookup(raked, factors, [key], "cells").withColumn("probability", chance).drop("factor")
             last, path = path, new_run_dir(spark, "raked-cells")
             scaled.write.parquet(path)
             raked = spark.read.schema(scaled.schema).parquet(path)
@@ -139,7 +150,8 @@ def rake_stored(cells: DataFrame, weights: dict[str, DataFrame], keep: float) ->
         change = raked.agg(F.max(F.abs(F.col("probability") - F.col("before")))).first()[0] or 0
         raked = raked.drop("before")
         if change < TOLERANCE:
-            break
+            return raked
+    _warn_unsettled()
     return raked
 
 
@@ -200,6 +212,28 @@ def mix_documents(documents: DataFrame, keep: float = 0.5, topics: int = 8, powe
     return draw(rows, cells, {key: flattened_shares(cells, key, power) for key in keys}, keep, seed)
 
 
+def reached_shares(mixed: DataFrame, column: str, power: float = 0.5) -> DataFrame:
+    """Per value of a column: its share of all tokens, the one wanted (by the same ``power``) and the one to be expected.
+
+    ``mixed`` is what `mix_documents` returns; the last two differ where targets contradict each other.
+    """
+    found = saved(
+        mixed.groupBy(column).agg(
+            F.sum("tokens").alias("given"), F.sum(F.col("tokens") * F.col("probability")).alias("reached")
+        ),
+        "reached-tokens",
+    )
+    total = found.agg(F.sum("given").alias("given"), F.sum("reached").alias("reached")).first()
+    found = found.withColumn("wanted", F.pow(F.col("given") / F.lit(total["given"] or 1), F.lit(power)))
+    wanted = found.agg(F.sum("wanted")).first()[0] or 1
+    return found.select(
+        column,
+        (F.col("given") / F.lit(total["given"] or 1)).alias("given"),
+        (F.col("wanted") / F.lit(wanted)).alias("wanted"),
+        (F.col("reached") / F.lit(total["reached"] or 1)).alias("reached"),
+    )
+
+
 def sample_mixture(documents: DataFrame, keep: float = 0.5) -> DataFrame:
     """Keep the sampled documents, with all their columns.  Rows without an id stay."""
     gone = mix_documents(documents, keep).filter("NOT kept").select("doc_id").distinct()

@@ -19,6 +19,8 @@ from ridelens.sources.parquet import read_table
 
 #: Blocks per old shard.  Shards x blocks bounds what the planner sees and what is broadcast, at any input size.
 BLOCKS = 4096
+#: About so many bytes of text go to one file, and so to one task.
+FILE_BYTES = 256_000_000
 
 
 def cheapest_flow(supply: list[int], capacity: list[int], cost: list[list[int]]) -> dict[tuple[int, int], int]:
@@ -98,14 +100,23 @@ def reshard(documents: DataFrame, old_shard: Column, shares: list[float], blocks
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
     found = rows.groupBy("old_shard", "block").agg(F.sum(size).alias("size")).collect()
     target = assign_blocks({(r.old_shard, r.block): r.size for r in found}, shares)
-    plan = spark.createDataFrame([(*k, v) for k, v in target.items()], "old_shard int, block int, shard int")
+    sizes: dict[int, int] = defaultdict(int)
+    for r in found:
+        sizes[target[r.old_shard, r.block]] += r.size
+    files = {shard: -(-size // FILE_BYTES) for shard, size in sizes.items()}
+    plan = spark.createDataFrame(
+        [(*place, shard, files[shard]) for place, shard in target.items()],
+        "old_shard int, block int, shard int, files long",
+    )
     changed = sorted({x for (old, _), new in target.items() if old != new for x in (old, new)})
     placed = rows.join(F.broadcast(plan), ["old_shard", "block"])
-    # Each changed shard is written anew, a group of blocks to a file.
+    # Each changed shard is written anew, in files that its rows are dealt to.
     path = new_run_dir(spark, "shards")
-    placed.filter(F.col("shard").isin(changed)).repartition("shard", F.col("block") % 64).write.parquet(path)
-    written = spark.read.schema(placed.schema).parquet(path)
-    return placed.filter(~F.col("shard").isin(changed)).unionByName(written)
+    moved, file = placed.filter(F.col("shard").isin(changed)), F.pmod(F.xxhash64("doc_id", "text"), "files")
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), sum(files[shard] for shard in changed))
+    moved.repartition(tasks, "shard", file).drop("files").write.parquet(path)
+    rest = placed.filter(~F.col("shard").isin(changed)).drop("files")
+    return rest.unionByName(spark.read.schema(rest.schema).parquet(path))
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:

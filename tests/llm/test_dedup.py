@@ -53,6 +53,14 @@ def test_partitions_with_the_same_rows_are_copies(make_documents):
     assert sorted(r.doc_id for r in exact_dedup.drop_copies(twice).collect()) == list(range(20))
 
 
+def test_a_full_filter_changes_no_result(odd_documents, monkeypatch):
+    assert [exact_dedup._filter_digits(n) for n in (0, 10**6, 10**9)] == [5, 6, 7]
+    wanted = sorted(exact_dedup.find_copies(odd_documents).collect(), key=str)
+    monkeypatch.setattr(exact_dedup, "LEAST_DIGITS", 1)
+    monkeypatch.setattr(exact_dedup, "MOST_DIGITS", 1)
+    assert sorted(exact_dedup.find_copies(odd_documents).collect(), key=str) == wanted
+
+
 def test_one_document_of_each_text_stays(odd_documents):
     kept = exact_dedup.drop_copies(odd_documents)
     assert kept.columns == odd_documents.columns

@@ -78,6 +78,36 @@ def test_raking_meets_all_margins():
     assert chance.max() <= 1 and np.isclose((chance * tokens).sum(), 0.3 * tokens.sum(), rtol=1e-3)
 
 
+def test_contradicting_targets_starve_no_cell():
+    # Made-up cells (A, x), (A, y), (B, y): a fifth for A and four fifths for x can't both be had.
+    codes, tokens = np.array([[0, 0], [0, 1], [1, 1]]), np.full(3, 100.0)
+    chance = mixing.rake(tokens, codes, [np.array([0.2, 0.8]), np.array([0.8, 0.2])], keep=0.5)
+    assert chance.min() >= 0.05 and chance.max() <= 1
+    # A target of zero still keeps a value out.
+    assert mixing.rake(tokens, codes, [np.array([1.0, 0.0]), np.array([0.5, 0.5])], keep=0.5)[2] == 0
+
+
+def test_shares_reached_are_told(make_documents):
+    documents = make_documents([(i, "the same words", "en", "big" if i % 10 else "small") for i in range(2000)])
+    rows = mixing.reached_shares(mixing.mix_documents(documents, keep=0.3, topics=2), "source").collect()
+    assert {r.source: (round(r.given, 2), round(r.wanted, 2), round(r.reached, 2)) for r in rows} == {
+        "big": (0.9, 0.75, 0.75), "small": (0.1, 0.25, 0.25),
+    }
+
+
+def test_many_stored_cells_are_raked(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "ROUNDS", 2)
+    rows = spark.range(120_000).select(
+        F.col("id").alias("doc_id"), F.lit(5).alias("tokens"), F.col("id").cast("string").alias("source"), F.lit("en").alias("lang")
+    )
+    keys = {"source": "source_cell", "lang": "lang_cell"}
+    rows = rows.withColumns({cell: mixing.cell_name(column) for column, cell in keys.items()})
+    cells = mixing.count_cells(rows, list(keys.values()))
+    weights = {cell: mixing.flattened_shares(cells, cell, 0.5) for cell in keys.values()}
+    found = mixing.draw(rows, cells, weights, 0.5, 1).agg(F.count("*"), F.min("probability"), F.max("probability")).first()
+    assert found[0] == 120_000 and found[1] == pytest.approx(0.5) and found[2] == pytest.approx(0.5)
+
+
 def test_mixture_holds_back_large_sources(spark, make_documents, odd_documents):
     rows = [(i, f"some words {i}", ("en", "de")[i % 2], "big" if i % 10 else "small") for i in range(4000)]
     tokens = make_documents(rows).withColumn("tokens", F.lit(3))
