@@ -17,10 +17,14 @@ from ridelens.sinks.tables import write_version
 RECORD = "file string, start long, first boolean, opens boolean, line string"
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line``, ``file`` and ``start`` of the piece that holds it; large files are read in pieces."""
+def _lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """``line``, ``file`` and ``start`` of the piece that holds it; large files are read in pieces.
+
+    With ``files_per_batch``, files are read as a stream as they arrive.
+    """
+    reader = spark.read if files_per_batch is None else spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return (
-        spark.read.option("lineSep", "\n")
+        reader.option("lineSep", "\n")
         .option("recursiveFileLookup", True)
         .text(path)
         .select(
@@ -40,17 +44,30 @@ def _relative_name(spark: SparkSession, path: str) -> Column:
     return F.when(full == base, own).otherwise(F.substring(full, F.lit(len(base) + 2), F.length(full))).alias("file_name")
 
 
+def without_headers(lines: DataFrame) -> DataFrame:
+    """Leave out each file's first line: the first row of the piece that starts the file."""
+    found = lines.withColumn("row", F.monotonically_increasing_id())
+    headers = found.groupBy("file").agg(F.min(F.when(F.col("start") == 0, F.col("row"))).alias("row"))
+    return found.join(headers.select("row"), "row", "left_anti").drop("row")
+
+
 def read_text_lines(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
     """``file_name`` (relative to the folder ``path``) and ``line`` of the file ``path``, or of all files below it.
 
     Only line feeds end a line.  With ``header``, the first line of each file is
-    left out: the first row of the piece that starts the file.
+    left out.
     """
-    found = _lines(spark, path).withColumn("row", F.monotonically_increasing_id())
-    if header:
-        headers = found.groupBy("file").agg(F.min(F.when(F.col("start") == 0, F.col("row"))).alias("row"))
-        found = found.join(headers.select("row"), "row", "left_anti")
-    return found.select(_relative_name(spark, path), "line")
+    found = _lines(spark, path)
+    return (without_headers(found) if header else found).select(_relative_name(spark, path), "line")
+
+
+def stream_text_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
+    """The lines of files under ``path`` as a stream, with their ``file``, ``start`` and ``file_name``.
+
+    A file arrives whole in one batch.  Take headers out of each batch by
+    `without_headers`; a stream can't look at other rows.
+    """
+    return _lines(spark, path, files_per_batch).select("*", _relative_name(spark, path))
 
 
 def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
