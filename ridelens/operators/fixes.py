@@ -11,7 +11,7 @@ runs.  Results are new table versions; the input files are never rewritten.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ridelens.functions.keys import encode_key
 from ridelens.schema import EVENT_COLUMNS
@@ -57,14 +57,30 @@ def apply_fixes(events: DataFrame, fixes: DataFrame, ops: tuple[str, ...] = ("up
     )
 
 
-def fix_counts(events: DataFrame, fixes: DataFrame) -> DataFrame:
-    """Rows updated, rows deleted and winning requests that matched no row (one row)."""
+def fixed_rows(events: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Requests that decide with the stored rows that they match: ``op``, ``file`` of the rows and their number, ``rows``.
+
+    A request that matches none has no file.  ``events`` must be read from
+    files.  Only the key columns are read, and only for the time that the
+    requests span.
+    """
     win = winning_fixes(fixes)
+    span = win.agg(F.min("k_time").alias("first"), F.max("k_time").alias("last")).first()
+    near = events.filter(F.col("created_at").between(F.lit(span["first"]), F.lit(span["last"])))
+    keys = near.select(*FIX_KEY, F.col("_metadata.file_path").alias("file")).withColumns(_key_cols())
     # Events are cut down to those with a request before they are grouped.
-    hit = events.select(*FIX_KEY).withColumns(_key_cols()).join(win.select(*_JOIN_KEYS), _JOIN_KEYS, "left_semi")
-    j = win.join(hit.groupBy(*_JOIN_KEYS).agg(F.count(F.lit(1)).alias("_n")), _JOIN_KEYS, "left")
-    return j.agg(
-        F.sum(F.when(F.col("_op") == "update", F.col("_n")).otherwise(0)).alias("rows_updated"),
-        F.sum(F.when(F.col("_op") == "delete", F.col("_n")).otherwise(0)).alias("rows_deleted"),
-        F.sum(F.when(F.col("_n").isNull(), 1).otherwise(0)).alias("fixes_unmatched"),
+    hit = keys.join(win.select(*_JOIN_KEYS), _JOIN_KEYS, "left_semi").groupBy(*_JOIN_KEYS, "file").agg(F.count("*").alias("rows"))
+    return win.join(hit, _JOIN_KEYS, "left").select("_fix_id", F.col("_op").alias("op"), "file", "rows")
+
+
+def fix_counts(found: DataFrame) -> DataFrame:
+    """Rows updated, rows deleted and deciding requests that matched no row (one row), given `fixed_rows`."""
+
+    def total(op: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("op") == op, F.col("rows"))), F.lit(0))
+
+    return found.agg(
+        total("update").alias("rows_updated"),
+        total("delete").alias("rows_deleted"),
+        F.count_if(F.col("file").isNull()).alias("fixes_unmatched"),
     )

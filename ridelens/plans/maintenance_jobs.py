@@ -16,8 +16,8 @@ from ridelens.operators import fixes as fx
 from ridelens.operators import summaries
 from ridelens.plans import load_jobs, session_jobs
 from ridelens.runtime import new_run_dir
-from ridelens.schema import EVENT_COLUMNS, RIDE_STARTED_FAILED, RIDE_STARTED_OK
-from ridelens.sinks import session_slices, tables
+from ridelens.schema import EVENT_COLUMNS, EVENT_SCHEMA, RIDE_STARTED_FAILED, RIDE_STARTED_OK
+from ridelens.sinks import session_slices, tables, versions
 from ridelens.sources.parquet import load_events, read_table
 
 
@@ -33,12 +33,26 @@ def delete_rows(spark: SparkSession, folder: str) -> DataFrame:
     return tables.write_version(out, new_run_dir(spark, "delete_rows"))
 
 
+def fix_version(events: DataFrame, fixes: DataFrame, version: str) -> DataFrame:
+    """Write a version of a stored event table with all requests merged, the latest per event deciding; returns its rows.
+
+    Only files with a row that a request changes or deletes are written anew;
+    all others are shared with the table that ``events`` reads.  The counts of
+    rows updated and deleted and of requests without a row lie beside them.
+    """
+    spark = events.sparkSession
+    found = tables.write_version(fx.fixed_rows(events, fixes), f"{version}/matches")
+    fx.fix_counts(found).write.parquet(f"{version}/counts")
+    touched = [versions.file_path(row.file) for row in found.filter("file IS NOT NULL").select("file").distinct().collect()]
+    rows = versions.read_files(spark, touched, events.schema)
+    versions.replace_files(events, touched, fx.apply_fixes(rows, fixes), version)
+    return versions.read_version(spark, version, EVENT_SCHEMA)
+
+
 def apply_event_fixes(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored events with all requests merged, the latest per event deciding, as a new version with its counts."""
-    run = new_run_dir(spark, "apply_event_fixes")
+    """Stored events with all requests merged, as a new version of the table."""
     events, fixes = load_events(spark, folder), read_table(spark, folder, "event_fixes")
-    fx.fix_counts(events, fixes).write.parquet(f"{run}/counts")
-    return tables.write_version(fx.apply_fixes(events, fixes), f"{run}/events")
+    return fix_version(events, fixes, new_run_dir(spark, "apply_event_fixes"))
 
 
 def write_clustered_table(events: DataFrame, path: str, table: str, buckets: int) -> DataFrame:

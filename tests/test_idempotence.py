@@ -1,7 +1,7 @@
-import os
-
 from ridelens.functions.hashing import with_row_hash
-from ridelens.operators.fixes import apply_fixes, fix_counts
+from ridelens.operators.fixes import apply_fixes
+from ridelens.plans import maintenance_jobs
+from ridelens.sinks import tables
 from tests.fixtures import event, frame, ts
 
 
@@ -14,7 +14,7 @@ def test_hash_backfill_keeps_existing_and_is_stable(spark):
     assert all(len(r["col_hash"]) == 4 for r in kept.collect())
 
 
-def test_fixes_latest_wins_and_rerun_is_stable(spark):
+def test_fixes_latest_wins_and_rerun_is_stable(spark, scratch_dir):
     rows = [
         event("U1", "D1", "2020-06-01 10:00:00", "Map Viewed", zone="Berlin"),
         event("U1", "D1", "2020-06-01 10:00:00", "Map Viewed", zone="Berlin"),
@@ -39,5 +39,17 @@ def test_fixes_latest_wins_and_rerun_is_stable(spark):
     assert got == sorted([("U1", None, "9.9"), ("U1", None, "9.9"), ("U3", "Rome", "3.1.13")], key=repr)
     twice = apply_fixes(once, fixes)
     assert sorted(map(tuple, twice.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
-    counts = fix_counts(events, fixes).first()
+    # Stored in files of one user each; the fixes touch the first two.
+    stored = tables.write_version(events.repartitionByRange(3, "anonymous_id"), f"{scratch_dir}/v 0")
+    fixed = maintenance_jobs.fix_version(stored, fixes, f"{scratch_dir}/v 1")
+    assert sorted(map(tuple, fixed.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
+    before, after = set(stored.inputFiles()), set(fixed.inputFiles())
+    assert len(before) == 3 and len(before & after) == 1
+    counts = spark.read.parquet(f"{scratch_dir}/v 1/counts").first()
     assert (counts["rows_updated"], counts["rows_deleted"], counts["fixes_unmatched"]) == (2, 1, 1)
+    # The same fixes again leave the deleted row's request without a row.
+    again = maintenance_jobs.fix_version(fixed, fixes, f"{scratch_dir}/v 2")
+    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
+    assert spark.read.parquet(f"{scratch_dir}/v 2/counts").first()["fixes_unmatched"] == 2
+    nothing = maintenance_jobs.fix_version(fixed, fixes.limit(0), f"{scratch_dir}/v 3")
+    assert nothing.inputFiles() == fixed.inputFiles()
