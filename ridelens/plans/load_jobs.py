@@ -206,16 +206,14 @@ def stored_hashes(stored: DataFrame) -> DataFrame:
     return with_row_hash(stored.select(*[c for c in HASHED if c in stored.columns])).select("col_hash")
 
 
-def rows_not_stored(batch: DataFrame, hashes: DataFrame) -> DataFrame:
-    """Batch rows (with col_hash) whose hash is not in ``hashes``, those of the stored rows.
+def known_hashes(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct ``col_hash`` of ``batch`` that rows of ``stored`` have.
 
-    The stored hashes are first semi-joined with the batch's, so only the
-    (small) set of matching ones meets the batch; when the batch is small,
-    adaptive execution broadcasts it and the stored hashes are read once
-    without being shuffled.
+    Equal rows were created at the same time, so only stored rows with a
+    creation time of the batch are hashed.
     """
-    seen = hashes.join(batch.select("col_hash").distinct(), "col_hash", "left_semi").distinct()
-    return batch.join(seen, "col_hash", "left_anti")
+    near = stored.join(batch.select("created_at").distinct(), "created_at", "left_semi")
+    return stored_hashes(near).join(batch.select("col_hash").distinct(), "col_hash", "left_semi").distinct()
 
 
 def incremental_append(batch: DataFrame, stored: DataFrame, target: str, index: str | None = None) -> tuple[DataFrame, dict]:
@@ -234,7 +232,7 @@ def incremental_append(batch: DataFrame, stored: DataFrame, target: str, index:
     try:
         if index is None:
             existing = stored.select(*EVENT_COLUMNS).unionByName(tables.read_appended(spark, target, EVENT_COLUMNS))
-            seen = stored_hashes(existing).join(rows.select("col_hash").distinct(), "col_hash", "left_semi").distinct()
+            seen = known_hashes(rows, existing)
         else:
             if not tables.exists(spark, f"{index}/load_id=stored/_SUCCESS"):
                 hash_index.add_hashes(with_row_hash(stored), index, "stored")
@@ -394,7 +392,7 @@ def load_parquet_events(spark: SparkSession, folder: str) -> DataFrame:
 def new_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted export rows whose hash is not in the stored table (repeats kept)."""
     batch = with_row_hash(conform(spark, folder))
-    return rows_not_stored(batch, stored_hashes(load_events(spark, folder))).select("line_id", *HASHED)
+    return batch.join(known_hashes(batch, load_events(spark, folder)), "col_hash", "left_anti").select("line_id", *HASHED)
 
 
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -473,9 +471,7 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     parsed = parsed_export_lines(lines)
     ok, bad = validate.split_valid(parsed)
     accepted = with_row_hash(validate.typed_rows(ok, keep=("file_name",)))
-    seen = stored_hashes(load_events(spark, folder)).join(
-        accepted.select("col_hash").distinct(), "col_hash", "left_semi"
-    ).distinct().withColumn("_stored", F.lit(True))
+    seen = known_hashes(accepted, load_events(spark, folder)).withColumn("_stored", F.lit(True))
     acc = accepted.join(seen, "col_hash", "left").groupBy("file_name").agg(
         F.count(F.lit(1)).alias("accepted"),
         F.sum(F.when(F.col("_stored"), 1).otherwise(0)).cast("bigint").alias("already_stored"),
