@@ -1,17 +1,18 @@
-"""Find e-mail addresses, IP addresses, card and phone numbers in whole texts.
+"""Find e-mail addresses, IP addresses, card and phone numbers and secrets in whole texts.
 
 Fixed patterns with checks (address parts, Luhn digits, number of digits) find
 the regular forms.  A semi-Markov conditional random field adds forms that the
-patterns miss: it scores whole candidate spans by features of the complete
-span, and a dynamic program over spans of bounded length picks boundaries and
-types jointly.  It learns from what the patterns find and reject in a sample.
+patterns miss, and secrets such as access tokens: it scores whole candidate spans
+by features of the complete span and of what stands before it, and a dynamic
+program over spans of bounded length picks boundaries and types jointly.  It
+learns from what the patterns find and reject in a sample.
 """
 
 from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ridelens.sources.parquet import read_table
 
-KINDS = ("email", "ip", "card", "phone")
+#: Kinds that patterns find, and all kinds.
+PATTERN_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*PATTERN_KINDS, "secret")
 
 #: Only texts with one of these characters can hold personal data of these kinds.
 HINT = "[0-9@]"
@@ -31,8 +34,16 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 COUNTRY_CODE = re.compile(r"\+(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})")
 
+#: What comes before a secret: a word for it, then a colon or equals sign.
+ASSIGNED = re.compile(r"(?i)(key|token|secret|password|passwd|credentials?)[\"']?\s*[:=]\s*[\"']?\Z")
+#: Long words of letters mixed with digits, as keys and checksums are.
+RANDOM_WORD = r"(?=[0-9]*+[A-Za-z]++[0-9]++[A-Za-z]++[0-9])[0-9A-Za-z]{20,}"
+SECRET = re.compile(rf"(?<![0-9A-Za-z]){RANDOM_WORD}")
+#: Characters before a span that may tell what it is.
+CONTEXT = 32
+
 #: Pieces that spans are made of, and the most pieces that a span may have.
-PIECE = re.compile(r"[0-9]+|[A-Za-z]+|[^0-9A-Za-z]")
+PIECE = re.compile(rf"{RANDOM_WORD}|[0-9]+|[A-Za-z]+|[^0-9A-Za-z]")
 MAX_PIECES = 24
 #: Pieces whose spans are scored together, to bound the memory that a very long stretch takes.
 PIECES_AT_ONCE = 2000
@@ -105,9 +116,9 @@ def open_parts(text: str, taken: list[Span]) -> Iterator[tuple[int, int]]:
 
 
 def features(span: str, before: str, after: str) -> list[float]:
-    """What a candidate span looks like as a whole, and whether it cuts through a word.
+    """What a candidate span looks like as a whole, and how the text around it fits.
 
-    The second to fifth tell, in the order of `KINDS`, which kinds it can be at all.
+    The second to sixth tell, in the order of `KINDS`, which kinds it can be at all.
     """
     digits, parts = _digits(span), span.split(".")
     name, at, host = span.partition("@")
@@ -119,17 +130,19 @@ def features(span: str, before: str, after: str) -> list[float]:
         len(parts) == 4 and all(p.isdecimal() and len(p) < 4 and int(p) < 256 for p in parts),
         numbers and 12 <= len(digits) <= 19 and luhn(digits),
         numbers and 9 <= len(digits) <= 15,
+        bool(SECRET.fullmatch(span)),
+        bool(ASSIGNED.search(before)),
         span[0] == "+",
         not numbers,
         len(digits) < 9,
         "." in span,
-        before.isalnum() or before in tuple("@.+-_%"),
+        before[-1:].isalnum() or before[-1:] in tuple("@.+-_%"),
         after.isalnum() or after in tuple("@-_%"),
         len(span) / 20,
     ]
 
 
-N_FEATURES, POSSIBLE = 12, slice(1, 5)
+N_FEATURES, POSSIBLE = 14, slice(1, 6)
 
 
 def piece_starts(text: str) -> array:
@@ -142,7 +155,7 @@ def candidates(
 ) -> tuple[list[tuple[int, int, int, int]], np.ndarray]:
     """Candidate spans (first piece, end piece, start, end) that start with the given pieces, and their features.
 
-    ``before`` and ``after`` are the characters around ``text``.
+    ``before`` and ``after`` are what stands around ``text``.
     """
     spans = [
         (i, j, cuts[i], cuts[j])
@@ -151,7 +164,10 @@ def candidates(
         for j in range(i + 1, min(i + MAX_PIECES, len(cuts) - 1) + 1)
         if text[cuts[j] - 1].isalnum() and cuts[j] - cuts[i] > 5
     ]
-    rows = [features(text[a:b], text[a - 1 : a] if a else before, text[b : b + 1] or after) for _, _, a, b in spans]
+    rows = [
+        features(text[a:b], text[a - CONTEXT : a] if a >= CONTEXT else (before + text[:a])[-CONTEXT:], text[b : b + 1] or after)
+        for _, _, a, b in spans
+    ]
     x = np.array(rows, np.float64).reshape(-1, N_FEATURES)
     possible = np.flatnonzero(x[:, POSSIBLE].any(1))
     return [spans[s] for s in possible], x[possible]
@@ -165,7 +181,7 @@ def span_scores(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def decode(text: str, weights: np.ndarray, before: str = "", after: str = "") -> list[Span]:
     """The best set of spans that don't overlap; a piece outside all spans scores 0.
 
-    ``before`` and ``after`` are the characters around ``text``.
+    ``before`` and ``after`` are what stands around ``text``.
     """
     cuts = piece_starts(text)
     n = len(cuts) - 1
@@ -199,17 +215,45 @@ def national_forms(text: str, spans: list[Span]) -> set[str]:
     return {COUNTRY_CODE.sub("", phone, count=1).lstrip(" .)-") for phone in phones}
 
 
+def assigned_secrets(text: str) -> list[Span]:
+    """Random words that the text before them calls a key, token, password or the like."""
+    return [
+        (*m.span(), "secret") for m in SECRET.finditer(text) if ASSIGNED.search(text[max(m.start() - CONTEXT, 0) : m.start()])
+    ]
+
+
+def written_like(text: str, taken: list[Span], cards: Iterable[str], phones: Iterable[str]) -> list[Span]:
+    """Spans beside ``taken`` with digits and separators in the places where the given cards and phone numbers have them.
+
+    Cards must pass their check.  Phone numbers of digits alone are left out, as many other numbers look the same.
+    """
+    found = []
+    for kind, known in (("card", cards), ("phone", [phone for phone in phones if not phone.isdecimal()])):
+        forms = sorted({re.sub("[0-9]", "0", k) for k in known}, key=lambda form: (-len(form), form))
+        if forms:
+            either = "|".join(re.escape(form).replace("0", "[0-9]") for form in forms)
+            for m in re.finditer(rf"(?<![0-9A-Za-z+])(?:{either})(?![0-9A-Za-z])", text):
+                free = all(m.end() <= a or b <= m.start() for a, b, _ in taken + found)
+                if free and (kind == "phone" or luhn(_digits(m[0]))):
+                    found.append((*m.span(), kind))
+    return found
+
+
 def train(examples: list[str], rounds: int = 12, rate: float = 0.5) -> np.ndarray:
     """Weights per feature and kind that make the patterns' spans likely in the examples.
 
     Phone numbers count as examples in their national form too, which no
-    pattern finds.
+    pattern finds, and so does what is written like them or like a card.  Random words count as secrets where the text before calls
+    them so, and the same words alone as examples of what is no secret.
     Follows the gradient of the log-likelihood: observed less expected features,
     the latter from forward and backward sums over all ways to place spans.
     """
     weights, slopes = np.zeros((N_FEATURES, len(KINDS))), np.full((N_FEATURES, len(KINDS)), 1e-6)
-    prepared, known = [], [(text, pattern_spans(text)) for text in examples]
+    prepared, known = [], [(text, pattern_spans(text) + assigned_secrets(text)) for text in examples]
     national = sorted(set().union(*(national_forms(*example) for example in known)))
+    cards = {text[a:b] for text, spans in known for a, b, kind in spans if kind == "card"}
+    known = [(text, spans + written_like(text, spans, cards, national)) for text, spans in known]
+    known += [(text[a:b], []) for text, spans in known for a, b, kind in spans if kind == "secret"]
     for text, sure in known + [(phone, [(0, len(phone), "phone")]) for phone in national]:
         cuts = piece_starts(text)
         n = len(cuts) - 1
@@ -248,11 +292,18 @@ def train(examples: list[str], rounds: int = 12, rate: float = 0.5) -> np.ndarra
 
 
 def training_stretches(documents: DataFrame, limit: int = 600, longest: int = 120) -> list[str]:
-    """Up to ``limit`` different stretches of at most ``longest`` characters, picked by hash from all documents."""
+    """Up to ``limit`` different stretches of at most ``longest`` characters, picked by hash from all documents.
+
+    Those that a name for secrets precedes start with that name.
+    """
+
+    def with_name(text: str, start: int, end: int) -> str:
+        name = ASSIGNED.search(text[max(start - CONTEXT, 0) : start])
+        return (name[0] if name else "") + text[start:end]
 
     @F.pandas_udf("array<string>")
     def cut(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [t[a:b] for a, b in stretches(t) if b - a <= longest])
+        return texts.map(lambda t: [with_name(t, a, b) for a, b in stretches(t) if b - a <= longest])
 
     found = documents.filter(F.col("text").rlike(HINT)).select(F.explode(cut("text")).alias("stretch")).distinct()
     return [r.stretch for r in found.orderBy(F.xxhash64("stretch"), "stretch").limit(limit).collect()]
@@ -277,7 +328,7 @@ def find_personal_data(documents: DataFrame, weights: np.ndarray | None = None)
             sure = pattern_spans(text)
             found = [(*s, True) for s in sure]
             for start, end in open_parts(text, sure):
-                added = decode(text[start:end], weights, text[max(start - 1, 0) : start], text[end : end + 1])
+                added = decode(text[start:end], weights, text[max(start - CONTEXT, 0) : start], text[end : end + 1])
                 found += [(start + a, start + b, kind, False) for a, b, kind in added]
             found.sort(key=lambda s: (s[0], KINDS.index(s[2])))
             return [{"kind": k, "start": a, "end": b, "by_pattern": p} for a, b, k, p in found]
@@ -290,14 +341,30 @@ def find_personal_data(documents: DataFrame, weights: np.ndarray | None = None)
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's personal data: counts and a digest of the patterns' spans, and the list of all spans."""
+    """Every document's personal data: counts and a digest of the patterns' spans, and the list of all spans.
+
+    Secrets are no personal data and have a count and a list of their own.
+    """
     found = find_personal_data(read_table(spark, folder, "documents"))
 
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    def counted(kind):
-        return F.size(F.filter("sure", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-
-    sure = found.select("doc_id", "spans", F.filter("spans", lambda s: s["by_pattern"]).alias("sure"))
-    return sure.select("doc_id", *map(counted, KINDS), F.sha2(listed("sure"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    def counted(spans, kind):
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = found.withColumns(
+        {
+            "sure": F.filter("spans", lambda s: s["by_pattern"]),
+            "secrets": F.filter("spans", lambda s: s["kind"] == "secret"),
+            "spans": F.filter("spans", lambda s: s["kind"] != "secret"),
+        }
+    )
+    return found.select(
+        "doc_id",
+        *[counted("sure", kind) for kind in PATTERN_KINDS],
+        F.sha2(listed("sure"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+        counted("secrets", "secret"),
+        listed("secrets").alias("secrets"),
+    )

@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -173,3 +174,98 @@ def test_long_stretches_are_decoded_in_blocks(monkeypatch):
     assert whole
     monkeypatch.setattr(personal_data, "PIECES_AT_ONCE", 5)
     assert personal_data.decode(text, weights) == whole
+
+
+# Made-up texts with each kind of span and near misses; none of it belongs to anyone.
+MIXED = [
+    "4111111111111111", "1234567812345678", "+49 30 1234567", "030 1234567", "a.b@c.example", "10.0.0.1", "1.2.3", "x1",
+]
+
+
+def test_decoding_finds_the_best_of_all_segmentations():
+    rng = random.Random(5)
+    weights = personal_data.train(MIXED)
+    for _ in range(40):
+        text = " ".join(rng.choices(MIXED, k=rng.randint(1, 3)))
+        cuts = personal_data.piece_starts(text)
+        spans, x = personal_data.candidates(text, cuts, range(len(cuts) - 1))
+        scores = {(a, b): row for (_, _, a, b), row in zip(spans, personal_data.span_scores(x, weights), strict=True)}
+
+        def best(start):
+            """Try every set of spans from ``start`` on."""
+            here = [scores[s].max() + best(s[1]) for s in scores if s[0] >= start]
+            return max([0.0, *here])
+
+        found = personal_data.decode(text, weights)
+        assert all(a[1] <= b[0] for a, b in zip(found, found[1:], strict=False))
+        total = sum(scores[a, b][personal_data.KINDS.index(kind)] for a, b, kind in found)
+        assert total == pytest.approx(best(0))
+
+
+def test_added_spans_are_precise_and_complete(make_documents):
+    # Made-up texts: every form in braces is what a reader would mark, with its kind.
+    rng = random.Random(11)
+
+    def digits(n):
+        return "".join(rng.choices("0123456789", k=n))
+
+    def card():
+        head = digits(15)
+        return head + next(d for d in "0123456789" if personal_data.luhn(head + d))
+
+    def word():
+        return "7f3b9c" + "".join(rng.choices("0123456789abcdef", k=34))
+
+    forms = [
+        lambda: f"paid with {{card|{card()}}} {{card|{card()}}} today",
+        lambda: f"card {{card|{card()}}} expired",
+        lambda: f"call {{phone|+1 (202) 555-{digits(4)}}} soon",
+        lambda: f"call {{phone|(202) 555-{digits(4)}}} soon",
+        lambda: f'api_key = "{{secret|{word()}}}" is set',
+        lambda: f"the password: {{secret|{word()}}} was changed",
+        lambda: f"commit {word()} broke version 3.{digits(1)}",
+        lambda: f"on 2024-05-{digits(2)} some {digits(4)} people came",
+        lambda: f"mail {{email|a{digits(3)}@mail.example}} from {{ip|10.1.2.{rng.randint(0, 255)}}}",
+    ]
+    rows, wanted = [], set()
+    for i in range(450):
+        text = ""
+        for part in re.split(r"({[^}]*})", forms[i % len(forms)]()):
+            kind, bar, body = part.strip("{}").partition("|")
+            if bar:
+                wanted.add((i, len(text), len(text) + len(body), kind))
+            text += body if bar else part
+        rows.append((i, text, "en", "web"))
+    found = personal_data.find_personal_data(make_documents(rows)).collect()
+    marked = {(r.doc_id, s.start, s.end, s.kind) for r in found for s in r.spans}
+    right = len(marked & wanted)
+    assert right / len(wanted) >= 0.95 and right / len(marked) >= 0.95, (sorted(marked ^ wanted)[:20])
+
+
+def plain_spans(text):
+    """The patterns applied one after another, as a plain reading of their definition."""
+    found = [(m.start(), 0, m) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
+    ips = re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text)
+    found += [(m.start(), 1, m) for m in ips if all(int(p) <= 255 for p in m[0].split("."))]
+    for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text):
+        digits = re.sub("[^0-9]", "", m[0])
+        if 12 <= len(digits) <= 19 and personal_data.luhn(digits):
+            found.append((m.start(), 2, m))
+    phones = re.finditer(r"\+[0-9][\x20().0-9-]+[0-9]", text)
+    found += [(m.start(), 3, m) for m in phones if 9 <= len(re.sub("[^0-9]", "", m[0])) <= 15]
+    return ",".join(f"{personal_data.KINDS[k]}:{a}:{m.end()}" for a, k, m in sorted(found, key=lambda f: f[:2]))
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_personal_data_of_a_table(spark, data_root, tables):
+    folder = f"{data_root}/{tables}"
+    texts = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
+    wanted = sorted((str(r.doc_id), hashlib.sha256(plain_spans(r.text or "").encode()).hexdigest()) for r in texts)
+    found = personal_data.personal_data(spark, folder).collect()
+    assert sorted((str(r.doc_id), r.base_sha256) for r in found) == wanted
+
+
+def test_personal_data_of_odd_rows(odd_documents):
+    found = personal_data.find_personal_data(odd_documents).collect()
+    assert len(found) == 12 and all(r.spans == [] for r in found)
+    assert personal_data.find_personal_data(odd_documents.limit(0)).count() == 0
