@@ -14,6 +14,7 @@ from ridelens.functions.hashing import with_row_hash
 from ridelens.functions.keys import DEVICE_KEY, ENC_DEVICE, ENC_USER, USER_KEY, encode_key, encoded_keys, entity_keys
 from ridelens.operators import fixes as fx
 from ridelens.operators import summaries
+from ridelens.operators.clustered_sessions import sessionize_clustered
 from ridelens.plans import load_jobs, session_jobs
 from ridelens.runtime import new_run_dir
 from ridelens.schema import EVENT_COLUMNS, EVENT_SCHEMA, RIDE_STARTED_FAILED, RIDE_STARTED_OK
@@ -78,13 +79,22 @@ def write_clustered_table(events: DataFrame, path: str, table: str, buckets: int
     return events.sparkSession.table(table)
 
 
-def write_clustered(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored events written in the clustered layout and read back."""
-    run = new_run_dir(spark, "write_clustered")
+def _clustered_events(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """The stored events as a new clustered table."""
+    run = new_run_dir(spark, job)
     name = "ridelens_clustered_" + run.rsplit("-", 1)[-1]
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    t = write_clustered_table(load_events(spark, folder), f"{run}/table", name, buckets)
-    return t.select(*EVENT_COLUMNS, "col_hash", "event_date")
+    return write_clustered_table(load_events(spark, folder), f"{run}/table", name, buckets)
+
+
+def write_clustered(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored events written in the clustered layout and read back."""
+    return _clustered_events(spark, folder, "write_clustered").select(*EVENT_COLUMNS, "col_hash", "event_date")
+
+
+def clustered_booking_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Booking sessions read from the clustered event table, whose rows are not shuffled again."""
+    return sessionize_clustered(_clustered_events(spark, folder, "clustered_booking_sessions"))
 
 
 def _new_export_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -445,6 +445,7 @@ FROM mobile_events GROUP BY ALL HAVING count(*) >= 2
 # Query name -> SQL, for the reports that SQL can state exactly.
 REPORT_SQL = {
     "booking_sessions": BOOKING_SESSIONS_SQL,
+    "clustered_booking_sessions": BOOKING_SESSIONS_SQL,
     "stream_booking_sessions": STREAM_BOOKING_SESSIONS_SQL,
     "booking_timeline": BOOKING_TIMELINE_SQL,
     "session_summary": SESSION_SUMMARY_SQL,
