@@ -25,8 +25,8 @@ SYMBOL[ord("a") : ord("z") + 1] = SYMBOL[ord("A") : ord("Z") + 1] = np.arange(1,
 SYMBOL[128:] = np.arange(27, SYMBOLS)
 #: A context of two or three symbols has its own node once seen this often.
 NODE_COUNT = 20
-#: Symbols scored at a time, to bound the memory that a very long text takes.
-AT_ONCE = 1 << 20
+#: Costs looked up at a time (symbols times languages), to bound the memory that a very long text takes.
+AT_ONCE = 1 << 22
 UNKNOWN = "und"
 
 
@@ -42,18 +42,28 @@ def _contexts(s: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """``node``: the deepest node of every context; ``cost``: nats of each symbol at each node, per language."""
+    """Code lengths of symbols, in nats; those of all languages side by side.
+
+    ``node`` is the deepest node of every context.  A symbol costs what its row
+    of ``cost`` says plus the node's ``escape``.  Only symbols seen at a node have
+    a row of their own; ``row`` sends others to that of the next shorter context.
+    """
 
     languages: list[str]
     node: np.ndarray
+    row: np.ndarray
     cost: np.ndarray
+    escape: np.ndarray
 
     def lengths(self, text: bytes) -> np.ndarray:
         """The text's code length in each language, in nats."""
         symbols, total = _symbols(text), np.zeros(len(self.languages))
-        for i in range(0, len(text), AT_ONCE):
-            part = symbols[i : i + AT_ONCE + 3]
-            total += self.cost[self.node[_contexts(part)] * SYMBOLS + part[3:]].sum(0, dtype=np.float64)
+        step = max(AT_ONCE // len(self.languages), 1)
+        for i in range(0, len(text), step):
+            part = symbols[i : i + step + 3]
+            nodes = self.node[_contexts(part)]
+            rows = self.row.ravel().take(nodes * SYMBOLS + part[3:])
+            total += (self.cost.take(rows, 0) + self.escape.take(nodes, 0)).sum(0, dtype=np.float64)
         return total
 
     def predict(self, text: str | None) -> tuple[str, float]:
@@ -72,30 +82,30 @@ def build_model(counts: pd.DataFrame) -> LanguageModel:
     gram, n = counts["gram"].to_numpy(np.int64), counts["n"].to_numpy(np.float64)
     context, symbol = np.divmod(gram, SYMBOLS)
     node = np.zeros(SYMBOLS**3, np.int32)
-    # The root's own escape leads to equal chances for all symbols.
-    tables = [np.full((1, SYMBOLS, max(1, len(languages))), 1 / SYMBOLS)]
-    nodes = 0
+    # The shortest context escapes to node 0, where all symbols are equally likely.
+    row = np.zeros((1, SYMBOLS), np.int32)
+    cost, escape = np.full((1, len(languages)), np.log(SYMBOLS)), np.zeros((1, len(languages)))
     for depth in range(4):
-        own = context % SYMBOLS**depth
-        seen, where = np.unique(own, return_inverse=True)
+        seen, where = np.unique(context % SYMBOLS**depth, return_inverse=True)
         often = np.bincount(where, n, len(seen)) >= (NODE_COUNT if depth > 1 else 0)
-        table = np.zeros((len(seen), SYMBOLS, max(1, len(languages))))
-        np.add.at(table, (where, symbol, lang), n)
-        total, kinds = table.sum(1, keepdims=True), (table > 0).sum(1, keepdims=True)
+        kept, number = often[where], np.cumsum(often) - 1
+        runs, at = np.unique(number[where[kept]] * SYMBOLS + symbol[kept], return_inverse=True)
+        new, following = np.divmod(runs, SYMBOLS)
+        times = np.zeros((len(runs), len(languages)))
+        np.add.at(times, (at, lang[kept]), n[kept])
+        total, kinds = np.zeros((2, often.sum(), len(languages)))
+        np.add.at(total, new, times)
+        np.add.at(kinds, new, times > 0)
+        shorter = node[seen[often]]
         # A context that a language has never seen costs nothing to escape.
-        escape = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1.0)
-        shorter = np.concatenate(tables)[node[seen] if depth else np.zeros(len(seen), int)]
-        table = table / np.maximum(total + kinds, 1) + escape * shorter * (table == 0)
-        if depth == 0:
-            tables = []
-        tables.append(table[often])
-        numbers = nodes + np.arange(often.sum(), dtype=np.int32)
-        if depth:
-            by_end = node.reshape(-1, SYMBOLS**depth)
-            by_end[:, seen[often]] = numbers
-        nodes += len(numbers)
-    cost = -np.log(np.concatenate(tables)).reshape(-1, max(1, len(languages)))
-    return LanguageModel(languages, node, cost.astype(np.float32))
+        escapes = escape[shorter] - np.log(np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1))
+        known = -np.log(np.maximum(times, 1) / np.maximum(total + kinds, 1)[new]) - escapes[new]
+        rows = row[shorter]
+        costs = np.where(times > 0, known, cost[rows[new, following]])
+        rows[new, following] = len(cost) + np.arange(len(runs))
+        node.reshape(-1, SYMBOLS**depth)[:, seen[often]] = len(row) + np.arange(often.sum())
+        row, cost, escape = np.concatenate([row, rows]), np.concatenate([cost, costs]), np.concatenate([escape, escapes])
+    return LanguageModel(languages, node, row, cost.astype(np.float32), escape.astype(np.float32))
 
 
 def learn(labelled: DataFrame, documents_per_language: int = 2000) -> LanguageModel:

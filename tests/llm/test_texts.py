@@ -62,7 +62,10 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert sum(r.lang == r.lang_pred for r in rows) / len(rows) > 0.97
 
 
-def test_language_code_length_matches_plain_escapes(spark):
+@pytest.mark.parametrize(("node_count", "longest"), [(20, 1), (1, 3)])
+def test_language_code_length_matches_plain_escapes(monkeypatch, node_count, longest):
+    # With the first count, contexts are too rare here for nodes of two or three symbols.
+    monkeypatch.setattr(language_id, "NODE_COUNT", node_count)
     counts = {}
     texts = {"aa": "abab ba abba", "bb": "bbbb bb b"}
     for lang, text in texts.items():
@@ -88,8 +91,7 @@ def test_language_code_length_matches_plain_escapes(spark):
 
     s = language_id._symbols(b"abcab")
     for lang, length in zip(model.languages, model.lengths(b"abcab"), strict=True):
-        # Contexts are too rare here for nodes of two or three symbols.
-        wanted = -sum(np.log(chance(lang, (int(s[i - 1]),), int(s[i]))) for i in range(3, len(s)))
+        wanted = -sum(np.log(chance(lang, tuple(s[i - longest : i].tolist()), int(s[i]))) for i in range(3, len(s)))
         assert length == pytest.approx(wanted, rel=1e-5)
 
 
