@@ -97,7 +97,8 @@ def near_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     )
     a, b = a.alias("x"), b.alias("y")
     same = (F.col("x.bit") == F.col("y.bit")) & (F.col("x.rest") == F.col("y.rest"))
-    return a.join(b, same & near).select("src", "dst")
+    # Spark judges the index by the values that it is made from, a 64th of its rows, and would broadcast it.
+    return a.join(b.hint("merge"), same & near).select("src", "dst")
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from ridelens.llm import exact_dedup, line_dedup, simhash
 from tests.llm.compare import assert_same_as_sql
@@ -110,6 +111,12 @@ def test_each_near_pair_comes_out_once(spark, max_bits):
     assert sorted((r.src, r.dst) for r in pairs) == near
 
 
+def test_fingerprint_index_is_not_broadcast(spark):
+    prints = spark.range(50).select(F.xxhash64("id").alias("fingerprint"))
+    plan = simhash.near_pairs(prints, 4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_odd_rows_near_dedup(odd_documents):
     kept = {r.doc_id for r in simhash.drop_near_duplicates(odd_documents).collect()}
     assert 1 in kept and None in kept and not {2, 5, 6} & kept
