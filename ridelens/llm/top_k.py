@@ -1,7 +1,7 @@
 """Exact top-k search by inner product, for many queries at once.
 
 Vectors are packed into blocks, and every block of queries meets every block of
-candidates.  Rather than sorting scores, each round counts them in a histogram
+candidates, both read from storage and neither shuffled nor broadcast.  Rather than sorting scores, each round counts them in a histogram
 per query and narrows the range that holds the k-th best, until that score is
 known exactly.  A last round keeps what reaches it and settles ties by id.
 Scores are computed anew in each round and never stored.
@@ -20,6 +20,8 @@ from ridelens.sources.parquet import read_table
 
 #: A histogram has 2**BIN_BITS bins.
 BIN_BITS = 10
+#: A task holds this many blocks of queries at a time.
+BLOCKS_AT_ONCE = 16
 #: Marks a query's own row among the candidates.
 OWN = np.int64(-(2**62))
 
@@ -130,24 +132,23 @@ def top_k(
     result is empty; other columns are left out.
     """
     spark = queries.sparkSession
-    lanes = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     asked = _blocks(queries, scale, query_rows).select(
         "size", F.col("ids").alias("query_ids"), F.col("v").alias("query_v"), F.col("longest").alias("query_longest")
     )
     asked = saved(asked.withColumn("block", F.expr("uuid()")), "query-blocks")
-    stored = saved(_blocks(candidates, scale, rows), "candidate-blocks")
-    longest = asked.agg(F.max("query_longest")).first()[0] or 0.0
-    reach = (stored.agg(F.max("longest")).first()[0] or 0.0) * longest
-    # Every query block goes to every lane, every candidate block to one: queries are the smaller side.
-    dealt = stored.withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes)).cast("int"))
+    stored = saved(_blocks(candidates, scale, rows).repartition(tasks), "candidate-blocks")
+    longest, blocks = asked.agg(F.max("query_longest"), F.count("*")).first()
+    reach = (stored.agg(F.max("longest")).first()[0] or 0.0) * (longest or 0.0)
     bits = max(BIN_BITS, int(2 * reach + 2).bit_length())
     bottom = max(int(-reach) - 1, int(OWN) + 1)
     n = (F.octet_length("query_ids") / 8).cast("int")
     asked = asked.withColumn("low", F.array_repeat(F.lit(bottom).cast("long"), n))
 
     def pairs(state: DataFrame) -> DataFrame:
-        lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane")
-        return state.select("*", lane).join(dealt, ["size", "lane"]).withColumn("reach", F.lit(reach))
+        # Each task reads its candidates and a share of the queries, which are the smaller side.
+        shares = state.coalesce(-(-blocks // BLOCKS_AT_ONCE) or 1).hint("shuffle_replicate_nl")
+        return stored.join(shares, "size").withColumn("reach", F.lit(reach))
 
     query = Window.partitionBy("block", "row")
     while bits > 0:

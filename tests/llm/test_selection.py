@@ -32,6 +32,12 @@ def test_top_k_with_ties_and_odd_vectors(spark):
     assert top_k.top_k(vectors.limit(0), vectors, 3).count() == top_k.top_k(vectors, vectors.limit(0), 3).count() == 0
 
 
+def test_queries_are_not_broadcast(spark):
+    vectors = spark.range(40).select("id", F.array(F.col("id").cast("float"), F.lit(1.0).cast("float")).alias("v"))
+    plan = top_k.top_k(vectors.filter("id < 4"), vectors, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Broadcast" not in plan
+
+
 def test_cheapest_flow_matches_brute_force():
     rng = np.random.default_rng(1)
     for _ in range(20):
