@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from ridelens.sources.payloads import KIND_JSON_ARRAY, KIND_JSON_OBJECT, classify, latest_responses
 
 FIELDS = "array<struct<name string, kind string, value string>>"
+#: Bodies parsed at a time, by their number of characters, to bound the memory that their fields take.
+CHARS_AT_ONCE = 1_000_000
 KINDS = {str: "string", bool: "boolean", int: "number", float: "number", list: "array"}
 
 
@@ -41,9 +43,15 @@ def flat_fields(event: object, path: str = "") -> Iterator[tuple[str, str | None
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([(name, pa.string()) for name in ("name", "kind", "value")]))
+    names = ["request_id", "fields"]
     for batch in batches:
-        ids, rows = [], []
-        for request, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+        ids, rows, chars = [], [], 0
+        for request, body in zip(*batch.columns, strict=True):
+            request, body = request.as_py(), body.as_py()
+            if chars and chars + len(body) > CHARS_AT_ONCE:
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(rows, kind)], names)
+                ids, rows, chars = [], [], 0
+            chars += len(body)
             for event in events_of(body):
                 # A name can come up twice, as a key with a dot and as a path: the last value that isn't null counts.
                 fields = {}
@@ -52,7 +60,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         fields[name] = {"name": name, "kind": found, "value": value}
                 ids.append(request)
                 rows.append(list(fields.values()))
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(rows, kind)], ["request_id", "fields"])
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(rows, kind)], names)
 
 
 def event_fields(responses: DataFrame) -> DataFrame:

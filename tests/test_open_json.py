@@ -1,7 +1,10 @@
 import datetime as dt
 import json
 
+import pyarrow as pa
+
 from ridelens.plans import load_jobs
+from ridelens.sources import open_json
 
 SCHEMA = "request_id long, url string, status int, content_type string, body string, fetched_at timestamp_ntz"
 
@@ -52,3 +55,11 @@ def test_unforeseen_fields_become_columns(spark, scratch_dir):
 
 def test_no_events_give_no_columns(spark, scratch_dir):
     assert load_jobs.load_open_json(_responses(spark, ["[]"]), f"{scratch_dir}/flat").count() == 0
+
+
+def test_few_bodies_are_parsed_at_a_time(monkeypatch):
+    monkeypatch.setattr(open_json, "CHARS_AT_ONCE", 20)
+    bodies = pa.record_batch([pa.array(range(9)), pa.array(['{"a": 1}'] * 9)], ["request_id", "_body"])
+    parsed = list(open_json._parse(iter([bodies])))
+    assert [len(batch) for batch in parsed] == [2, 2, 2, 2, 1]
+    assert [i for batch in parsed for i in batch.column(0).to_pylist()] == list(range(9))
