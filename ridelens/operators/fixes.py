@@ -4,9 +4,9 @@ A request names an event by install id, device id, event name and creation
 time, compared exactly with NULL equal to NULL.  Requests are reduced to one
 winner per key (latest ``issued_at``, then greatest ``fix_id``) with a
 grouping, then joined to the stored rows.  The request table is small next to
-the event table, so adaptive execution broadcasts it when its measured size
-allows and the event table is never shuffled; otherwise a sort-merge join
-runs.  Results are new table versions; the input files are never rewritten.
+the event table, so only the events that a request can match are joined; all
+others stay where they are.  Results are new table versions; the input files
+are never rewritten.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ridelens.functions.keys import encode_key
+from ridelens.operators.key_filter import mark_matches
 from ridelens.schema import EVENT_COLUMNS
 
 FIX_KEY = ["anonymous_id", "context_device_id", "event_name", "created_at"]
@@ -46,15 +47,17 @@ def winning_fixes(fixes: DataFrame, ops: tuple[str, ...] = ("update", "delete"))
 def apply_fixes(events: DataFrame, fixes: DataFrame, ops: tuple[str, ...] = ("update", "delete")) -> DataFrame:
     """Stored rows after the winning request per key: delete drops them, update replaces three fields."""
     win = winning_fixes(fixes, ops)
-    x = events.select(*EVENT_COLUMNS).withColumns(_key_cols()).join(win, _JOIN_KEYS, "left")
+    rows = mark_matches(events.select(*EVENT_COLUMNS), fixes.filter(F.col("op").isin(*ops)), FIX_KEY)
+    x = rows.filter("_may_match").withColumns(_key_cols()).join(win, _JOIN_KEYS, "left")
     x = x.filter(F.col("_op").isNull() | (F.col("_op") != "delete"))
     upd = F.col("_op") == "update"
-    return x.select(
+    changed = x.select(
         *[
             F.when(upd, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in UPDATED else F.col(c)
             for c in EVENT_COLUMNS
         ]
     )
+    return rows.filter("NOT _may_match").select(*EVENT_COLUMNS).unionByName(changed)
 
 
 def fixed_rows(events: DataFrame, fixes: DataFrame) -> DataFrame:
@@ -67,7 +70,8 @@ def fixed_rows(events: DataFrame, fixes: DataFrame) -> DataFrame:
     win = winning_fixes(fixes)
     span = win.agg(F.min("k_time").alias("first"), F.max("k_time").alias("last")).first()
     near = events.filter(F.col("created_at").between(F.lit(span["first"]), F.lit(span["last"])))
-    keys = near.select(*FIX_KEY, F.col("_metadata.file_path").alias("file")).withColumns(_key_cols())
+    near = near.select(*FIX_KEY, F.col("_metadata.file_path").alias("file"))
+    keys = mark_matches(near, fixes, FIX_KEY).filter("_may_match").withColumns(_key_cols())
     # Events are cut down to those with a request before they are grouped.
     hit = keys.join(win.select(*_JOIN_KEYS), _JOIN_KEYS, "left_semi").groupBy(*_JOIN_KEYS, "file").agg(F.count("*").alias("rows"))
     return win.join(hit, _JOIN_KEYS, "left").select("_fix_id", F.col("_op").alias("op"), "file", "rows")
