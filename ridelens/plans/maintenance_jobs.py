@@ -15,6 +15,7 @@ from ridelens.functions.keys import DEVICE_KEY, ENC_DEVICE, ENC_USER, USER_KEY,
 from ridelens.operators import fixes as fx
 from ridelens.operators import summaries
 from ridelens.operators.clustered_sessions import sessionize_clustered
+from ridelens.operators.key_filter import mark_matches
 from ridelens.plans import load_jobs, session_jobs
 from ridelens.runtime import new_run_dir
 from ridelens.schema import EVENT_COLUMNS, EVENT_SCHEMA, RIDE_STARTED_FAILED, RIDE_STARTED_OK
@@ -61,16 +62,19 @@ def write_clustered_table(events: DataFrame, path: str, table: str, buckets: int
 
     Rows are dealt to tasks by event date and bucket; the rebalance hint lets
     Spark split what outgrows a task, such as a very active entity's day, over
-    several files.  A Parquet Bloom filter on ``col_hash`` serves point lookups
-    by hash.
+    several files.  A Parquet Bloom filter on ``col_hash``, as large as the
+    file's rows need, serves point lookups by hash.
     """
-    x = entity_keys(with_row_hash(events.select(*EVENT_COLUMNS))).withColumn("event_date", F.to_date("created_at"))
-    x = x.withColumn("_bucket", F.expr(f"pmod(hash({USER_KEY}, {DEVICE_KEY}), {buckets})"))
-    x = x.hint("rebalance", "event_date", "_bucket").drop("_bucket")
+    bucket = F.pmod(F.hash(F.lower("anonymous_id"), F.lower("context_device_id")), F.lit(buckets))
+    x = events.select(*EVENT_COLUMNS, F.to_date("created_at").alias("event_date"), bucket.alias("_bucket"))
+    x = x.hint("rebalance", "event_date", "_bucket")
+    # Hash and keys follow from the row, so they are added once it has been shuffled.
+    x = entity_keys(with_row_hash(x)).select(*EVENT_COLUMNS, "col_hash", USER_KEY, DEVICE_KEY, "event_date")
     (
         x.write.mode("errorifexists")
         .option("path", path)
         .option("parquet.bloom.filter.enabled#col_hash", "true")
+        .option("parquet.bloom.filter.adaptive.enabled", "true")
         .partitionBy("event_date")
         .bucketBy(buckets, USER_KEY, DEVICE_KEY)
         .sortBy(USER_KEY, DEVICE_KEY, "created_at")
@@ -106,8 +110,8 @@ def touched_history(stored: DataFrame, new: DataFrame) -> tuple[DataFrame, DataF
     """(entities of ``new``, full history of those entities over stored + new rows)."""
     touched = encoded_keys(entity_keys(new)).select(ENC_USER, ENC_DEVICE).distinct()
     allrows = stored.select(*EVENT_COLUMNS).unionByName(new.select(*EVENT_COLUMNS))
-    hist = encoded_keys(entity_keys(allrows)).join(touched, [ENC_USER, ENC_DEVICE], "left_semi")
-    return touched, hist.select(*EVENT_COLUMNS)
+    near = mark_matches(encoded_keys(entity_keys(allrows)), touched, [ENC_USER, ENC_DEVICE]).filter("_may_match")
+    return touched, near.join(touched, [ENC_USER, ENC_DEVICE], "left_semi").select(*EVENT_COLUMNS)
 
 
 def refresh_sessions(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -119,8 +123,10 @@ def refresh_sessions(stored: DataFrame, new: DataFrame) -> DataFrame:
 def replace_sessions(sessions: DataFrame, new: DataFrame, fresh: DataFrame) -> DataFrame:
     """Stored session rows with those of the entities touched by ``new`` replaced by ``fresh``."""
     touched = encoded_keys(entity_keys(new)).select(ENC_USER, ENC_DEVICE).distinct()
-    kept = encoded_keys(entity_keys(sessions)).join(touched, [ENC_USER, ENC_DEVICE], "left_anti")
-    return kept.select(*sessions.columns).unionByName(fresh.select(*sessions.columns))
+    marked = mark_matches(encoded_keys(entity_keys(sessions)), touched, [ENC_USER, ENC_DEVICE])
+    kept = marked.filter("_may_match").join(touched, [ENC_USER, ENC_DEVICE], "left_anti")
+    kept = kept.select(*sessions.columns).unionByName(marked.filter("NOT _may_match").select(*sessions.columns))
+    return kept.unionByName(fresh.select(*sessions.columns))
 
 
 def incremental_sessions(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,3 +34,6 @@ def test_clustered_table_is_bucketed(spark, scratch_dir):
     joined = t.alias("a").join(t.alias("b"), ["anonymous_key", "device_key"])
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan.split("== Initial Plan ==")[-1], plan
+    # A file's Bloom filter is as large as its few rows need, not a megabyte.
+    files = glob.glob(os.path.join(scratch_dir, "t", "*", "*.parquet"))
+    assert files and max(map(os.path.getsize, files)) < 100_000
