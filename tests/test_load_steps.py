@@ -120,3 +120,19 @@ def test_copies_fill_each_others_gaps(spark):
     found = load_jobs.merge_copies(hashed).orderBy("created_at").collect()
     assert [(r.business_zoned, r.context_app_version, r.copies, r.sources) for r in found] == [
         ("Rome", "1", 2, ["api", "stored"]), ("Hamburg", "3.1.13", 1, ["stored"])]
+
+
+def _shuffles(df):
+    return [x for x in df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].split("\n") if "Exchange" in x]
+
+
+def test_sources_are_unified_in_one_shuffle_without_hashes(spark):
+    rows = [event("U", "D", "2020-06-01 10:00:00", "Map Viewed"), event(None, None, "2020-06-01 10:00:00", "Map Viewed")]
+    given = frame(spark, [*rows, rows[0]]).withColumn("source", F.lit("stored"))
+    given = given.unionByName(frame(spark, rows[:1]).withColumn("source", F.lit("api")))
+    unified = load_jobs.unify_sources(given)
+    found = {r.anonymous_id: (r.sources, r.col_hash) for r in unified.collect()}
+    hashes = {r.anonymous_id: r.col_hash for r in load_jobs.with_row_hash(frame(spark, rows)).collect()}
+    assert unified.count() == 2
+    assert found == {"U": (["api", "stored"], hashes["U"]), None: (["stored"], hashes[None])}
+    assert len(_shuffles(unified)) == 1 and "lower(anonymous_id" in _shuffles(unified)[0]
