@@ -136,3 +136,10 @@ def test_sources_are_unified_in_one_shuffle_without_hashes(spark):
     assert unified.count() == 2
     assert found == {"U": (["api", "stored"], hashes["U"]), None: (["stored"], hashes[None])}
     assert len(_shuffles(unified)) == 1 and "lower(anonymous_id" in _shuffles(unified)[0]
+
+
+def test_copies_are_merged_where_their_rows_were_dealt(spark):
+    rows = frame(spark, [event("U", "D", "2020-06-01 10:00:00", "Map Viewed")]).withColumn("source", F.lit("stored"))
+    merged = load_jobs.merge_copies(rows.unionByName(rows))
+    assert [r.copies for r in merged.collect()] == [2]
+    assert len(_shuffles(merged)) == 1 and "lower(anonymous_id" in _shuffles(merged)[0]
