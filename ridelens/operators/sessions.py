@@ -117,14 +117,17 @@ def sessionize(
     in_order = F.struct(*order)
 
     part = [*_EK, CHUNK]
-    keyed = events.withColumns(
-        {
-            ENC_USER: encode_key(F.lower(F.col("anonymous_id"))),
-            ENC_DEVICE: encode_key(F.lower(F.col("context_device_id"))),
-            CHUNK: time_chunk(F.col(ts), slice_seconds(gap_minutes, chunk_seconds)),
-        }
-    )
-    rows = keyed.repartition(*part)
+    places = {
+        ENC_USER: encode_key(F.lower(F.col("anonymous_id"))),
+        ENC_DEVICE: encode_key(F.lower(F.col("context_device_id"))),
+        CHUNK: time_chunk(F.col(ts), slice_seconds(gap_minutes, chunk_seconds)),
+    }
+    keyed = events.withColumns(places)
+    # The keys follow from the row, so rows that are read once from their shuffle get them after it.
+    if previous or timeline:
+        rows = keyed.repartition(*part)
+    else:
+        rows = events.repartition(*places.values()).withColumns(places)
 
     # What each slice passes on to the entity's later slices.
     aggs = [F.sum(flag).alias(f"c_count{i}") for i, flag in enumerate(flags)]

@@ -39,3 +39,11 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     ev = load_events(spark, os.path.join(data_root, "sf0.001"))
     plan = ev.groupBy("business_zoned").count()._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<business_zoned:string>" in plan, plan
+
+
+def test_event_rows_are_shuffled_without_keys_that_follow_from_them(spark, data_root):
+    ev = load_events(spark, os.path.join(data_root, "sf0.001"))
+    plan = sessionize(ev)._jdf.queryExecution().optimizedPlan().toString()
+    dealt = plan.split("RepartitionByExpression")
+    assert len(dealt) == 2 and "lower(anonymous_id" in dealt[0] + dealt[1].split("\n")[0]
+    assert "_ek_user" not in dealt[1], plan
