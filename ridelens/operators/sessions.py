@@ -95,6 +95,7 @@ def sessionize(
     positions: bool = False,
     previous: bool = False,
     running_counts: dict[str, Column] | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Label every event row with its gap, session, ride count and booking flag.
 
@@ -108,6 +109,8 @@ def sessionize(
     of the same session, NULL on a session's first row) with ``has_previous``.
     ``running_counts`` maps output names to boolean columns; each output counts
     the entity's rows so far (this one included) where the column is true.
+    ``only`` holds the encoded keys of the entities whose rows are returned;
+    those of others are left out by their slices, without another shuffle.
     """
     order = entity_order(events, ts, tiebreak)
     name = F.col("event_name")
@@ -162,6 +165,8 @@ def sessionize(
         F.max("c_book").over(session).alias("c_booked"),
         F.min("c_rows_before").over(session).alias("c_session_start"),
     )
+    if only is not None:
+        slices = slices.join(only, _EK, "left_semi")
 
     w = Window.partitionBy(*part).orderBy(*order)
     until, before = (w.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))

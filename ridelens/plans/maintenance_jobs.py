@@ -106,25 +106,39 @@ def _new_export_rows(spark: SparkSession, folder: str) -> DataFrame:
     return load_jobs.incremental_load(spark, folder).select(*EVENT_COLUMNS)
 
 
+def _touched_entities(new: DataFrame) -> DataFrame:
+    return encoded_keys(entity_keys(new)).select(ENC_USER, ENC_DEVICE).distinct()
+
+
+def _near_history(stored: DataFrame, new: DataFrame, touched: DataFrame) -> DataFrame:
+    """All rows of the entities ``touched``, and those of a few others."""
+    allrows = stored.select(*EVENT_COLUMNS).unionByName(new.select(*EVENT_COLUMNS))
+    return mark_matches(encoded_keys(entity_keys(allrows)), touched, [ENC_USER, ENC_DEVICE]).filter("_may_match")
+
+
 def touched_history(stored: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(entities of ``new``, full history of those entities over stored + new rows)."""
-    touched = encoded_keys(entity_keys(new)).select(ENC_USER, ENC_DEVICE).distinct()
-    allrows = stored.select(*EVENT_COLUMNS).unionByName(new.select(*EVENT_COLUMNS))
-    near = mark_matches(encoded_keys(entity_keys(allrows)), touched, [ENC_USER, ENC_DEVICE]).filter("_may_match")
+    touched = _touched_entities(new)
+    near = _near_history(stored, new, touched)
     return touched, near.join(touched, [ENC_USER, ENC_DEVICE], "left_semi").select(*EVENT_COLUMNS)
 
 
 def refresh_sessions(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Booking-session rows of the entities touched by ``new``, recomputed over their whole history."""
-    _, hist = touched_history(stored, new)
-    return session_jobs.booking_sessions_of(hist, ordered=False)
+    touched = _touched_entities(new)
+    history = _near_history(stored, new, touched).select(*EVENT_COLUMNS)
+    return session_jobs.booking_sessions_of(history, ordered=False, only=touched)
 
 
 def replace_sessions(sessions: DataFrame, new: DataFrame, fresh: DataFrame) -> DataFrame:
     """Stored session rows with those of the entities touched by ``new`` replaced by ``fresh``."""
-    touched = encoded_keys(entity_keys(new)).select(ENC_USER, ENC_DEVICE).distinct()
-    marked = mark_matches(encoded_keys(entity_keys(sessions)), touched, [ENC_USER, ENC_DEVICE])
-    kept = marked.filter("_may_match").join(touched, [ENC_USER, ENC_DEVICE], "left_anti")
+    keys, touched = [ENC_USER, ENC_DEVICE], _touched_entities(new)
+    marked = mark_matches(encoded_keys(entity_keys(sessions)), touched, keys)
+    near = marked.filter("_may_match")
+    # Entities that are near the touched ones but not among them are few, so only rows near these are shuffled.
+    spared = near.select(*keys).distinct().join(touched, keys, "left_anti")
+    spared = tables.write_version(spared, new_run_dir(sessions.sparkSession, "untouched-entities"))
+    kept = mark_matches(near, spared, keys, "_may_stay").filter("_may_stay").join(spared, keys, "left_semi")
     kept = kept.select(*sessions.columns).unionByName(marked.filter("NOT _may_match").select(*sessions.columns))
     return kept.unionByName(fresh.select(*sessions.columns))
 

@@ -49,9 +49,9 @@ def report_order(df: DataFrame) -> DataFrame:
 
 
 def booking_sessions_of(events: DataFrame, tiebreak: list[str] | None = None, ordered: bool = True,
-                        extra: tuple[str, ...] = ()) -> DataFrame:
-    """Each event with its gap, ride count, session number and booking flag."""
-    out = sessionize(events, tiebreak=tiebreak).select(*extra, *BOOKING_SESSION_COLUMNS)
+                        extra: tuple[str, ...] = (), only: DataFrame | None = None) -> DataFrame:
+    """Each event with its gap, ride count, session number and booking flag; of the entities ``only``, if given."""
+    out = sessionize(events, tiebreak=tiebreak, only=only).select(*extra, *BOOKING_SESSION_COLUMNS)
     return report_order(out) if ordered else out
 
 

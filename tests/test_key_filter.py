@@ -43,3 +43,13 @@ def test_sessions_of_untouched_entities_stay(spark):
     assert "getbit" in history._jdf.queryExecution().optimizedPlan().toString()
     kept = maintenance_jobs.replace_sessions(old, new, history)
     assert sorted(r.anonymous_id for r in kept.collect()) == sorted([f"U{i}" for i in range(30)] + ["u3"])
+
+
+def test_only_slices_tell_whose_sessions_are_recomputed(spark):
+    old = frame(spark, [event(f"U{i}", None, f"2020-06-01 10:{i:02d}:00", "Map Viewed") for i in range(30)])
+    new = frame(spark, [event("u3", None, "2020-06-01 10:05:00", "Map Viewed")])
+    fresh = maintenance_jobs.refresh_sessions(old, new)
+    assert sorted(r.anonymous_id for r in fresh.collect()) == ["U3", "u3"]
+    semi_joins = [x for x in fresh._jdf.queryExecution().optimizedPlan().toString().split("Join ")[1:] if x.startswith("LeftSemi")]
+    # The kept side of the join is a window over slices, not the events themselves.
+    assert len(semi_joins) == 1 and "c_session" in semi_joins[0].split("\n")[1]
