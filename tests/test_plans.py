@@ -43,7 +43,8 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 
 def test_event_rows_are_shuffled_without_keys_that_follow_from_them(spark, data_root):
     ev = load_events(spark, os.path.join(data_root, "sf0.001"))
-    plan = sessionize(ev)._jdf.queryExecution().optimizedPlan().toString()
-    dealt = plan.split("RepartitionByExpression")
-    assert len(dealt) == 2 and "lower(anonymous_id" in dealt[0] + dealt[1].split("\n")[0]
-    assert "_ek_user" not in dealt[1], plan
+    plan = sessionize(ev)._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    dealt = [i for i, line in enumerate(plan) if "RepartitionByExpression" in line]
+    assert len(dealt) == 1, plan
+    # The rows come from just below the shuffle.
+    assert "lower(anonymous_id" in plan[dealt[0]] and "_ek_user" not in plan[dealt[0]] + plan[dealt[0] + 1], plan
