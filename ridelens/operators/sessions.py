@@ -69,6 +69,20 @@ def slice_totals(rows: DataFrame, keys: list[str], ts: str, *aggs: Column) -> Da
     )
 
 
+def merge_slices(parts: DataFrame, keys: list[str], *aggs: Column) -> DataFrame:
+    """`slice_totals` put together from ``parts`` of them.
+
+    Parts are dealt by entity, as `number_slices` needs the slices, and so are shuffled once.
+    """
+    return parts.repartition(*keys).groupBy(*keys, CHUNK).agg(
+        F.min("c_start").alias("c_start"),
+        F.max("c_end").alias("c_end"),
+        F.sum("c_rows").alias("c_rows"),
+        F.max("c_book").alias("c_book"),
+        *aggs,
+    )
+
+
 def number_slices(slices: DataFrame, keys: list[str], gap_minutes: int) -> DataFrame:
     """Add the number of the session that each slice belongs to, ``c_session``.
 

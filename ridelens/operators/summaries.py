@@ -6,11 +6,13 @@ so a large session or entity never has to sit in one task.
 
 from __future__ import annotations
 
+from itertools import takewhile
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ridelens.functions.keys import DEVICE_KEY, USER_KEY, entity_keys, entity_order
-from ridelens.functions.timeutil import seconds_double, time_chunk
-from ridelens.operators.sessions import CHUNK, number_slices, slice_seconds, slice_totals
+from ridelens.functions.timeutil import seconds_double, time_chunk, times_in_order
+from ridelens.operators.sessions import CHUNK, merge_slices, number_slices, slice_seconds, slice_totals
 from ridelens.schema import SESSION_GAP_MINUTES
 
 SESSION_KEY = [USER_KEY, DEVICE_KEY, "sess_count"]
@@ -36,13 +38,31 @@ def session_summary(
     """
     keys = [USER_KEY, DEVICE_KEY]
     rows = entity_keys(events).withColumn(CHUNK, time_chunk(F.col("created_at"), slice_seconds(gap_minutes)))
-    firsts = []
     if first_row_cols:
-        firsts = [F.min_by(F.struct(*first_row_cols), order_struct(events, tiebreak=tiebreak)).alias("first_row")]
-    slices = slice_totals(rows, keys, "created_at", *firsts)
+        slices = slices_with_first_row(rows, keys, first_row_cols, entity_order(events, tiebreak=tiebreak))
+    else:
+        slices = slice_totals(rows, keys, "created_at")
     return sessions_of_slices(slices, gap_minutes, first_row_cols)
 
 
+def slices_with_first_row(rows: DataFrame, keys: list[str], columns: tuple[str, ...], order: list[str]) -> DataFrame:
+    """The `slice_totals` of ``rows`` with ``columns`` of each slice's first row in ``order`` as ``first_row``.
+
+    Spark aggregates numbers in a hash table but has to sort all rows of a task
+    to find the least text.  So rows are first grouped by the texts that may
+    decide, which seldom change within a slice, and only their times compared.
+    """
+    order = list(dict.fromkeys([*order, *columns]))
+    # Rows that agree up to the last of the columns give the same first row.
+    order = order[: max(order.index(c) for c in columns) + 1]
+    times = list(takewhile(lambda c: c in ("created_at", "received_at") and c not in columns, order))
+    others = order[len(times) :]
+    first = [F.min(times_in_order(*map(F.col, times))).alias("_at")] if times else []
+    parts = slice_totals(rows, [*keys, *others], "created_at", *first)
+    place = F.struct(*["_at" for _ in first], *others)
+    return merge_slices(parts, keys, F.min_by(F.struct(*columns), place).alias("first_row"))
+
+
 def sessions_of_slices(
     slices: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES, first_row_cols: tuple[str, ...] = ()
 ) -> DataFrame:

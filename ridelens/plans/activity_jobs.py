@@ -207,7 +207,8 @@ def approx_daily_entities(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_events(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct stored rows: exact repeats kept once."""
-    return load_events(spark, folder).select(*EVENT_COLUMNS).distinct()
+    # Rows are dealt first: most are distinct, so looking for repeats in what a task reads would only fill its memory.
+    return load_events(spark, folder).select(*EVENT_COLUMNS).repartition(*EVENT_COLUMNS).distinct()
 
 
 def duplicate_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ridelens.functions.keys import DEVICE_KEY, ENC_DEVICE, ENC_USER, USER_KEY, encoded_keys, entity_keys
 from ridelens.functions.timeutil import time_chunk
-from ridelens.operators.sessions import CHUNK, slice_seconds, slice_totals
+from ridelens.operators.key_filter import mark_matches
+from ridelens.operators.sessions import CHUNK, merge_slices, slice_seconds, slice_totals
 from ridelens.operators.summaries import sessions_of_slices
 from ridelens.schema import SESSION_GAP_MINUTES
 
@@ -40,13 +41,7 @@ def read_slices(spark: SparkSession, path: str, load_id: str | None = None) -> D
 
 def sessions_from(slices: DataFrame) -> DataFrame:
     """The session summary that follows from ``slices``, of which several may be parts of the same one."""
-    merged = slices.groupBy(USER_KEY, DEVICE_KEY, CHUNK).agg(
-        F.min("c_start").alias("c_start"),
-        F.max("c_end").alias("c_end"),
-        F.sum("c_rows").alias("c_rows"),
-        F.max("c_book").alias("c_book"),
-    )
-    return sessions_of_slices(merged)
+    return sessions_of_slices(merge_slices(slices, [USER_KEY, DEVICE_KEY]))
 
 
 def replace_touched_sessions(sessions: DataFrame, path: str, load_id: str) -> DataFrame:
@@ -54,6 +49,10 @@ def replace_touched_sessions(sessions: DataFrame, path: str, load_id: str) -> Da
     slices = read_slices(sessions.sparkSession, path)
     keys = [ENC_USER, ENC_DEVICE]
     touched = encoded_keys(slices.filter(F.col("load_id") == load_id)).select(*keys).distinct()
-    fresh = sessions_from(encoded_keys(slices).join(touched, keys, "left_semi"))
-    kept = encoded_keys(sessions).join(touched, keys, "left_anti")
-    return kept.select(*sessions.columns).unionByName(fresh.select(*sessions.columns))
+    # Only rows of entities that may be touched are shuffled.
+    near = mark_matches(encoded_keys(slices), touched, keys).filter("_may_match")
+    fresh = sessions_from(near.join(touched, keys, "left_semi"))
+    marked = mark_matches(encoded_keys(sessions), touched, keys)
+    kept = marked.filter("_may_match").join(touched, keys, "left_anti").select(*sessions.columns)
+    kept = kept.unionByName(marked.filter("NOT _may_match").select(*sessions.columns))
+    return kept.unionByName(fresh.select(*sessions.columns))
