@@ -12,6 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ridelens.operators.key_filter import mark_matches
+
 #: Hashes are stored as 16 bytes each, not as 32 hex digits.
 SCHEMA = "digest binary, load_id string, day date"
 
@@ -38,6 +40,8 @@ def known_hashes(batch: DataFrame, path: str, without_load: str | None = None) -
     own = _digests(batch).distinct()
     # As many as there are calendar days in the batch.
     days = [row.day for row in own.select("day").distinct().collect()]
-    stored = stored_days(batch.sparkSession, path, days, without_load)
-    known = stored.select("digest").join(own.select("digest"), "digest", "left_semi").distinct()
+    stored, own = stored_days(batch.sparkSession, path, days, without_load).select("digest"), own.select("digest")
+    # Only hashes that may match are shuffled.  Those of the batch never are broadcast: over many batches, all would pass the driver.
+    near = mark_matches(stored, own, ["digest"]).filter("_may_match")
+    known = near.select("digest").join(own.hint("merge"), "digest", "left_semi").distinct()
     return known.select(F.lower(F.hex("digest")).alias("col_hash"))

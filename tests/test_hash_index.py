@@ -32,3 +32,12 @@ def test_a_small_batch_reads_few_stored_hashes(spark, scratch_dir):
     read = hash_index.stored_days(spark, index, [r.created_at.date() for r in batch.collect()])
     assert read.count() == 5
     assert hash_index.known_hashes(batch, index, without_load="stored").count() == 0
+
+
+def test_hashes_of_a_batch_are_not_broadcast(spark, scratch_dir):
+    stored, index = with_row_hash(frame(spark, [event("U", "D", "2020-06-01 10:00:00", "Map Viewed")])), f"{scratch_dir}/index"
+    hash_index.add_hashes(stored, index, "stored")
+    found = hash_index.known_hashes(stored, index)
+    assert _hashes(found) == _hashes(stored)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [digest" in plan and "BroadcastHashJoin [digest" not in plan, plan
